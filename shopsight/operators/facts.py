@@ -18,7 +18,7 @@ splits (``spark.sql.adaptive.skewJoin.enabled``).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopsight.functions import calendar, commerce
@@ -39,32 +39,48 @@ ITEM_COLUMNS = (
 
 # --- filters --------------------------------------------------------------
 
+def is_delivered(status: str = SALES_STATUS) -> Column:
+    """Status equals ``status`` exactly (case and spaces matter); NULL fails."""
+    return F.col("order_status") == status
+
+
+def is_payable(statuses=PAYABLE_STATUSES) -> Column:
+    return F.col("order_status").isin(*statuses)
+
+
+def is_complete_item() -> Column:
+    """The line names an order, a product and a price; freight may be NULL."""
+    return F.col("order_id").isNotNull() & F.col("product_id").isNotNull() & F.col("price").isNotNull()
+
+
+def is_categorized() -> Column:
+    return F.col("product_category_name").isNotNull()
+
+
+def is_positive_payment() -> Column:
+    """Value above zero; instalments are not checked."""
+    return F.col("payment_value") > 0
+
+
 def delivered_orders(orders: DataFrame, status: str = SALES_STATUS) -> DataFrame:
-    """Orders whose status equals ``status`` exactly (case and spaces matter)."""
-    return orders.where(F.col("order_status") == status)
+    return orders.where(is_delivered(status))
 
 
 def payable_orders(orders: DataFrame, statuses=PAYABLE_STATUSES) -> DataFrame:
     """Orders accepted for payment analysis."""
-    return orders.where(F.col("order_status").isin(*statuses))
+    return orders.where(is_payable(statuses))
 
 
 def complete_items(items: DataFrame) -> DataFrame:
-    """Item lines naming an order, a product and a price; freight may be NULL."""
-    return items.where(
-        F.col("order_id").isNotNull()
-        & F.col("product_id").isNotNull()
-        & F.col("price").isNotNull()
-    )
+    return items.where(is_complete_item())
 
 
 def categorized_products(products: DataFrame) -> DataFrame:
-    return products.where(F.col("product_category_name").isNotNull())
+    return products.where(is_categorized())
 
 
 def positive_payments(payments: DataFrame) -> DataFrame:
-    """Payments with a value above zero; instalments are not checked."""
-    return payments.where(F.col("payment_value") > 0)
+    return payments.where(is_positive_payment())
 
 
 # --- joins ----------------------------------------------------------------
