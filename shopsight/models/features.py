@@ -50,12 +50,12 @@ def split_bucket(key: str | Column, seed: int = SEED) -> Column:
     return F.conv(F.substring(digest, 1, 8), 16, 10).cast("long") % 100
 
 
-def holdout_split(df: DataFrame, key: str = "patient_id", seed: int = SEED) -> Column:
+def holdout_split(key: str = "patient_id", seed: int = SEED) -> Column:
     """'test' for about a fifth of the keys, else 'train'. Not stratified."""
     return F.when(split_bucket(key, seed) < TEST_BUCKETS, "test").otherwise("train")
 
 
-def validation_split(df: DataFrame, key: str = "patient_id", seed: int = SEED) -> Column:
+def validation_split(key: str = "patient_id", seed: int = SEED) -> Column:
     """'test' as in :func:`holdout_split`; a fifth of its 'train' rows become 'validation'."""
     b = split_bucket(key, seed)
     return (

@@ -112,33 +112,38 @@ def payment_cash_flow(pay: DataFrame) -> DataFrame:
 
 # --- approximate variants for very large inputs ------------------------------
 
-# Relative standard deviation asked of HyperLogLog++. 0.01 selects 2^14
-# registers; the 5% error budget of the approximate reports is then five
-# standard deviations, and small groups are counted exactly by the sparse
-# representation.
-APPROX_RSD = 0.01
+# log2 of the number of HLL buckets of the DataSketches sketches. Small groups
+# are counted exactly in the sketch's list and set modes; large ones have a
+# relative standard error of 1.04 / sqrt(2^14), about 0.8%, so the 5% error
+# budget of these reports is six standard errors.
+SKETCH_LG_K = 14
 
 
-def approx_monthly_category_sales(sales: DataFrame, rsd: float = APPROX_RSD) -> DataFrame:
-    """Monthly category sales with HyperLogLog distinct counts instead of exact ones.
+def approx_distinct(col: str, lg_k: int = SKETCH_LG_K) -> F.Column:
+    """Approximate distinct count of non-null values from a fixed-size sketch."""
+    return F.hll_sketch_estimate(F.hll_sketch_agg(col, lg_k))
+
+
+def approx_monthly_category_sales(sales: DataFrame, lg_k: int = SKETCH_LG_K) -> DataFrame:
+    """Monthly category sales with sketch-based distinct counts instead of exact ones.
 
     Avoids the ``Expand`` of exact distinct counts: each map task keeps one
-    fixed-size sketch per group, so the shuffle does not grow with the number
-    of distinct orders.
+    bounded sketch per group and the sketches merge after the shuffle, so the
+    shuffle does not grow with the number of distinct orders or products.
     """
     return sales.groupBy("year_month", "category_final").agg(
         _sum_money("total_revenue").alias("total_revenue"),
         F.count("order_id").alias("total_orders"),
         _mean_money("price").alias("avg_price"),
-        F.approx_count_distinct("order_id", rsd).alias("approx_unique_orders"),
-        F.approx_count_distinct("product_id", rsd).alias("approx_unique_products"),
+        approx_distinct("order_id", lg_k).alias("approx_unique_orders"),
+        approx_distinct("product_id", lg_k).alias("approx_unique_products"),
     )
 
 
-def approx_payment_type_summary(pay: DataFrame, rsd: float = APPROX_RSD) -> DataFrame:
+def approx_payment_type_summary(pay: DataFrame, lg_k: int = SKETCH_LG_K) -> DataFrame:
     agg = pay.groupBy("payment_type").agg(
         F.count(F.lit(1)).alias("transaction_count"),
-        F.approx_count_distinct("order_id", rsd).alias("approx_unique_orders"),
+        approx_distinct("order_id", lg_k).alias("approx_unique_orders"),
         _sum_money("payment_value").alias("total_value"),
         _mean_money("payment_value").alias("avg_value"),
         F.min("payment_value").alias("min_value"),

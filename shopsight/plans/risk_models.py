@@ -29,7 +29,7 @@ def _records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _with_split(spark: SparkSession, data_dir: str, three_way: bool = False) -> DataFrame:
     rows = _records(spark, data_dir)
-    split = fe.validation_split(rows) if three_way else fe.holdout_split(rows)
+    split = fe.validation_split() if three_way else fe.holdout_split()
     return rows.withColumn("split", split)
 
 
@@ -144,7 +144,7 @@ def promote(spark: SparkSession, records: DataFrame, registry_path: str, model_r
 
     Returns ``(holdout accuracies, publication)``.
     """
-    rows = fe.complete_records(records).withColumn("split", fe.validation_split(records)).cache()
+    rows = fe.complete_records(records).withColumn("split", fe.validation_split()).cache()
     try:
         models = _fit_split_models(rows)
         scores = _holdout_scores(rows, models).cache()
