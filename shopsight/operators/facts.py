@@ -5,15 +5,16 @@ exactly as they occur. Filters are plain Column predicates, so Catalyst pushes
 them into the Parquet scan, and each join keeps only the columns it needs.
 
 Join strategy. ``order_items`` and ``shop_orders`` both grow with the data and
-meet in a shuffled sort-merge join on ``order_id`` (an order has a handful of
-lines, so that key is not skewed). The product dimension (products with their
-translation) is bounded - the catalogue stops growing - and is joined last.
-Spark broadcasts it when its measured size is under
-``spark.sql.autoBroadcastJoinThreshold`` and AQE re-plans at run time from the
-real size; either way the one product that holds a tenth of all lines never
-lands in a single shuffle partition. If the catalogue ever outgrows the
-threshold the join falls back to a sort-merge join whose skewed partitions AQE
-splits (``spark.sql.adaptive.skewJoin.enabled``).
+meet on ``order_id``; Spark broadcasts the orders side while its measured size
+is under ``spark.sql.autoBroadcastJoinThreshold`` and uses a sort-merge join
+beyond that (an order has a handful of lines, so the key is not skewed). The
+product dimension (products with their translation) is bounded - the
+catalogue stops growing - but it is joined on ``product_id``, where one
+product can hold a large share of all lines. A shuffle on that key would put
+the hot product in one task, so the dimension is broadcast whenever a bounded
+row count proves it small (:func:`broadcast_if_small`); only a catalogue
+beyond that bound falls back to a sort-merge join, whose skewed partitions
+AQE splits (``spark.sql.adaptive.skewJoin.enabled``).
 """
 
 from __future__ import annotations
@@ -85,10 +86,26 @@ def positive_payments(payments: DataFrame) -> DataFrame:
 
 # --- joins ----------------------------------------------------------------
 
+# Largest dimension broadcast to every task: a few string columns per row, so
+# this bounds the broadcast at some tens of MB.
+BROADCAST_MAX_ROWS = 500_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """``df`` with a broadcast hint when it holds at most ``max_rows`` rows.
+
+    The check reads at most ``max_rows + 1`` rows, so it stays cheap even when
+    the table turns out to be large; a large table is returned unhinted and
+    joined by shuffle.
+    """
+    small = df.limit(max_rows + 1).count() <= max_rows
+    return F.broadcast(df) if small else df
+
+
 def items_with_products(items: DataFrame, products: DataFrame) -> DataFrame:
     """Complete lines with their product's category; unknown products keep NULL."""
     cats = categorized_products(products).select("product_id", "product_category_name")
-    joined = complete_items(items).join(cats, "product_id", "left")
+    joined = complete_items(items).join(broadcast_if_small(cats), "product_id", "left")
     return joined.select(*ITEM_COLUMNS, "product_category_name")
 
 
@@ -98,21 +115,25 @@ def items_with_translation(
     """Lines with products plus the English category name where one exists."""
     english = translation.select("product_category_name", "product_category_name_english")
     joined = items_with_products(items, products).join(
-        english, "product_category_name", "left"
+        broadcast_if_small(english), "product_category_name", "left"
     )
     return joined.select(*ITEM_COLUMNS, "product_category_name", "product_category_name_english")
 
 
 def product_dimension(products: DataFrame, translation: DataFrame) -> DataFrame:
-    """product_id -> original and English category, for categorized products."""
+    """product_id -> original and English category, for categorized products.
+
+    Broadcast-hinted when a bounded count proves it small.
+    """
     english = translation.select(
         "product_category_name", F.col("product_category_name_english").alias("category")
     )
-    return (
+    dim = (
         categorized_products(products)
         .select("product_id", "product_category_name")
-        .join(english, "product_category_name", "left")
+        .join(broadcast_if_small(english), "product_category_name", "left")
     )
+    return broadcast_if_small(dim)
 
 
 def items_of_delivered_orders(
