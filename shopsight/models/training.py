@@ -1,6 +1,8 @@
 """Training and scoring the two risk classifiers with Spark MLlib.
 
 * Boosted trees: ``GBTClassifier`` with 100 trees of depth 5, step 0.1, seed 42.
+  Node ids are not cached: at depth 5 routing a row through the current tree
+  is cheaper than keeping and checkpointing a node-id table per level.
   MLlib's gradient boosting uses first-order logistic-loss boosting, not
   XGBoost's regularized second-order objective, so scores differ from an
   XGBoost model trained on the same rows while the capability is the same.
@@ -45,6 +47,9 @@ HIDDEN_LAYERS = (24, 16, 8)
 MAX_PASSES = 150
 # Cumulative pass counts at which the validation accuracy is checked.
 PASS_CHECKPOINTS = (10, 20, 40, 80, 150)
+# Rows stacked into one matrix per forward/backward pass; the full-batch
+# gradient is the same for any block size, larger blocks just use BLAS better.
+BLOCK_ROWS = 1024
 
 
 @dataclass(frozen=True)
@@ -88,7 +93,7 @@ def fit_boosted_trees(
         stages = _preprocessing(data, scale, features)
         gbt = GBTClassifier(
             featuresCol=VECTOR, labelCol=LABEL_COL, maxIter=trees, maxDepth=depth,
-            stepSize=rate, seed=seed, cacheNodeIds=True,
+            stepSize=rate, seed=seed, cacheNodeIds=False,
         )
         return Pipeline(stages=[*stages, gbt]).fit(data)
     finally:
@@ -98,12 +103,25 @@ def fit_boosted_trees(
 def _mlp(layers: list[int], passes: int, seed: int, initial=None) -> MultilayerPerceptronClassifier:
     mlp = MultilayerPerceptronClassifier(
         featuresCol=VECTOR, labelCol=LABEL_COL, layers=layers, maxIter=passes, seed=seed,
+        blockSize=BLOCK_ROWS,
     )
     if initial is not None:
         mlp.setInitialWeights(initial)
     return mlp
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """``df`` with at least one partition per core.
+
+    The optimizer makes one pass over the cached rows per iteration, so every
+    core should hold a share of them. Inputs that already have that many
+    partitions are left alone; smaller ones are shuffled once, before the
+    passes start.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 def fit_mlp(
     train: DataFrame,
     validation: DataFrame | None = None,
@@ -118,7 +136,7 @@ def fit_mlp(
     data = _labelled(fe.complete_records(train, features, label), label)
     stages = _preprocessing(data, scale, features)
     prep = Pipeline(stages=stages).fit(data)
-    vectors = prep.transform(data).select(VECTOR, LABEL_COL).cache()
+    vectors = spread(prep.transform(data).select(VECTOR, LABEL_COL)).cache()
     layers = [len(features), *hidden, 2]
     try:
         if validation is None:

@@ -86,20 +86,41 @@ def positive_payments(payments: DataFrame) -> DataFrame:
 
 # --- joins ----------------------------------------------------------------
 
-# Largest dimension broadcast to every task: a few string columns per row, so
-# this bounds the broadcast at some tens of MB.
+# Largest dimension broadcast to every task, bounded both in rows and in the
+# bytes of its values; anything larger is joined by shuffle.
 BROADCAST_MAX_ROWS = 500_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``df`` with a broadcast hint when it holds at most ``max_rows`` rows.
+BROADCAST_MAX_BYTES = 64 * 1024 * 1024
+# Bytes counted for a value of a fixed-width type (numbers, dates, booleans).
+FIXED_WIDTH_BYTES = 16
+
+
+def _value_bytes(df: DataFrame) -> Column:
+    """Bytes of one row's values: string and binary lengths, a fixed width otherwise."""
+    sizes = [
+        F.coalesce(F.octet_length(F.col(f.name)), F.lit(0))
+        if f.dataType.typeName() in ("string", "binary") else F.lit(FIXED_WIDTH_BYTES)
+        for f in df.schema.fields
+    ]
+    total = sizes[0]
+    for size in sizes[1:]:
+        total = total + size
+    return total.cast("long")
+
+
+def broadcast_if_small(
+    df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, max_bytes: int = BROADCAST_MAX_BYTES
+) -> DataFrame:
+    """``df`` with a broadcast hint when it holds at most ``max_rows`` rows
+    whose values take at most ``max_bytes``.
 
     The check reads at most ``max_rows + 1`` rows, so it stays cheap even when
     the table turns out to be large; a large table is returned unhinted and
     joined by shuffle.
     """
-    small = df.limit(max_rows + 1).count() <= max_rows
-    return F.broadcast(df) if small else df
+    rows, size = df.limit(max_rows + 1).agg(
+        F.count(F.lit(1)), F.coalesce(F.sum(_value_bytes(df)), F.lit(0))
+    ).first()
+    return F.broadcast(df) if rows <= max_rows and size <= max_bytes else df
 
 
 def items_with_products(items: DataFrame, products: DataFrame) -> DataFrame:
