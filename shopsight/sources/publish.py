@@ -57,14 +57,18 @@ def latest_version_path(target: str) -> str | None:
 
 
 def publish_table(
-    df: DataFrame, target: str, fmt: str = "parquet", **options
+    df: DataFrame, target: str, fmt: str = "parquet", partition_by: tuple[str, ...] = (), **options
 ) -> str:
-    """Write ``df`` as the new current version of the table at ``target``.
+    """Write ``df`` as the new current version of the table at ``target``,
+    in one folder per value of the ``partition_by`` columns if any.
 
     Returns the folder of the new version.
     """
     path = f"{target.rstrip('/')}/{new_version_name()}"
-    df.write.format(fmt).options(**options).mode("errorifexists").save(path)
+    writer = df.write.format(fmt).options(**options).mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.save(path)
     return path
 
 

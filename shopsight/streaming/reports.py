@@ -11,7 +11,9 @@ report-sized snapshot, never a pass over history.
 
 Exact distinct counts are not additive, so the sales job also keeps the
 distinct (month, category, order) and (month, category, product) pairs seen
-so far; a batch adds only pairs absent from earlier batches.
+so far, in one folder per month; a batch adds only pairs absent from earlier
+batches and reads back only the months it touches, so its cost follows the
+months it brings, not the whole history.
 
 Progress is kept in the checkpoint folder and every output is written per
 batch id (``streaming.state``), so a job stopped at any point resumes where
@@ -20,7 +22,7 @@ it was and a replayed batch counts nothing twice.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -28,7 +30,7 @@ from shopsight.functions.commerce import mean_of_decimal
 from shopsight.operators import facts
 from shopsight.functions import calendar, commerce
 from shopsight.sources.schemas import ORDER_ITEMS, PAYMENTS, SHOP_ORDERS
-from shopsight.streaming.state import latest_batch, read_batches, stream_source, write_batch
+from shopsight.streaming.state import latest_batch, read_partitioned_batches, stream_source, write_batch
 
 TOTAL = "decimal(38,2)"
 
@@ -122,10 +124,24 @@ def read_payment_trends(spark: SparkSession, root: str) -> DataFrame:
 
 # --- category sales ----------------------------------------------------------------
 
-def _new_pairs(spark: SparkSession, rows: DataFrame, col: str, root: str, batch_id: int, schema: str) -> DataFrame:
+def _batch_months(rows: DataFrame) -> list[str | None]:
+    """Purchase months present in a micro-batch: at most one per calendar month."""
+    return [r[0] for r in rows.select("year_month").distinct().collect()]
+
+
+def months_filter(months: list[str | None]) -> Column:
+    known = [m for m in months if m is not None]
+    cond = F.col("year_month").isin(*known) if known else F.lit(False)
+    return cond | F.col("year_month").isNull() if None in months else cond
+
+
+def _new_pairs(
+    spark: SparkSession, rows: DataFrame, col: str, root: str, batch_id: int, schema: str,
+    months: list[str | None],
+) -> DataFrame:
     """Distinct (month, category, value) pairs of this batch not seen in earlier batches."""
     pairs = rows.select("year_month", "category_final", col).where(F.col(col).isNotNull()).dropDuplicates()
-    seen = read_batches(spark, root, schema, before=batch_id).select(
+    seen = read_partitioned_batches(spark, root, schema, months_filter(months), before=batch_id).select(
         F.col("year_month").alias("seen_month"),
         F.col("category_final").alias("seen_category"),
         F.col(col).alias("seen_value"),
@@ -181,11 +197,12 @@ def category_sales_stream(
             F.count("price").alias("count_price"),
             F.sum("freight_value").cast(TOTAL).alias("total_freight"),
         )
-        new_orders = _new_pairs(spark, rows, "order_id", order_root, batch_id, ORDER_PAIRS)
-        new_products = _new_pairs(spark, rows, "product_id", product_root, batch_id, PRODUCT_PAIRS)
+        months = _batch_months(rows)
+        new_orders = _new_pairs(spark, rows, "order_id", order_root, batch_id, ORDER_PAIRS, months)
+        new_products = _new_pairs(spark, rows, "product_id", product_root, batch_id, PRODUCT_PAIRS, months)
         # Read the new pairs back from storage so the anti-join runs once.
-        order_path = write_batch(new_orders, order_root, batch_id)
-        product_path = write_batch(new_products, product_root, batch_id)
+        order_path = write_batch(new_orders, order_root, batch_id, partition_by=("year_month",))
+        product_path = write_batch(new_products, product_root, batch_id, partition_by=("year_month",))
         order_incr = spark.read.schema(ORDER_PAIRS).parquet(order_path).groupBy(*keys).agg(
             F.count(F.lit(1)).alias("unique_orders"))
         product_incr = spark.read.schema(PRODUCT_PAIRS).parquet(product_path).groupBy(*keys).agg(

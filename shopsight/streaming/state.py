@@ -13,7 +13,7 @@ from __future__ import annotations
 import os
 
 import pyarrow.fs as pafs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from shopsight.sources.publish import _filesystem, latest_version_path, publish_table
@@ -38,8 +38,8 @@ def batch_folder(root: str, batch_id: int) -> str:
     return f"{root.rstrip('/')}/{BATCH_PREFIX}{batch_id:012d}"
 
 
-def write_batch(df: DataFrame, root: str, batch_id: int) -> str:
-    return publish_table(df, batch_folder(root, batch_id))
+def write_batch(df: DataFrame, root: str, batch_id: int, partition_by: tuple[str, ...] = ()) -> str:
+    return publish_table(df, batch_folder(root, batch_id), partition_by=partition_by)
 
 
 def committed_batches(root: str) -> dict[int, str]:
@@ -67,6 +67,26 @@ def read_batches(
     return spark.read.schema(schema).parquet(*paths)
 
 
+def read_partitioned_batches(
+    spark: SparkSession, root: str, schema: str, partitions: Column, before: int | None = None
+) -> DataFrame:
+    """Committed outputs written with ``write_batch(..., partition_by=...)``, reading
+    only the partition folders that ``partitions`` selects.
+
+    ``schema`` is a DDL string naming the columns to return, partition columns
+    included; the filter must use partition columns only, so Spark prunes
+    folders before it opens a file.
+    """
+    empty = spark.createDataFrame([], schema)
+    paths = [p for b, p in sorted(committed_batches(root).items()) if before is None or b < before]
+    if not paths:
+        return empty
+    # With ``root`` as the base path the batch and version folders become extra
+    # partition columns; only the declared columns are kept.
+    found = spark.read.option("basePath", root).schema(empty.schema).parquet(*paths)
+    return found.where(partitions).select(*empty.columns)
+
+
 def latest_batch(root: str, before: int | None = None) -> str | None:
     """Folder of the newest committed batch output (below ``before``)."""
     found = [b for b in committed_batches(root) if before is None or b < before]

@@ -9,6 +9,7 @@ from shopsight.plans import payments, sales, screening
 from shopsight.sources.readers import load_source
 from shopsight.streaming import records as srec
 from shopsight.streaming import reports as srep
+from shopsight.streaming.state import read_partitioned_batches, write_batch
 from tests.conftest import rows_of
 
 
@@ -54,3 +55,18 @@ def test_screening_stream_ignores_redelivered_forms(spark, odd, scratch):
     srec.screening_triage_stream(spark, f"{scratch}/forms", root).awaitTermination()
     expected = screening.screening_form_triage(spark, odd)
     assert rows_of(srec.read_screening_triage(spark, root).collect()) == rows_of(expected.collect())
+
+
+def test_pair_history_reads_only_the_months_of_a_batch(spark, scratch):
+    schema = "year_month string, category_final string, order_id string"
+    first = spark.createDataFrame([("2021-01", "a", "o1"), (None, "a", "o2")], schema)
+    second = spark.createDataFrame([("2021-02", "a", "o3")], schema)
+    write_batch(first, f"{scratch}/pairs", 0, partition_by=("year_month",))
+    write_batch(second, f"{scratch}/pairs", 1, partition_by=("year_month",))
+    wanted = srep.months_filter(["2021-02", None])
+    seen = read_partitioned_batches(spark, f"{scratch}/pairs", schema, wanted)
+    assert seen.columns == ["year_month", "category_final", "order_id"]
+    assert sorted(r.order_id for r in seen.collect()) == ["o2", "o3"]
+    plan = seen._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [" in plan and "year_month" in plan.split("PartitionFilters: [")[1].split("]")[0]
+    assert read_partitioned_batches(spark, f"{scratch}/pairs", schema, wanted, before=0).count() == 0
