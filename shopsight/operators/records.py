@@ -148,6 +148,22 @@ def unscorable_records(records: DataFrame) -> DataFrame:
     )
 
 
+def scoring_quarantine(parsed: DataFrame) -> DataFrame:
+    """Everything batch scoring sets aside, one row per unparsable batch or
+    unscorable record: ``record_index`` and ``missing_fields`` are NULL for a
+    whole batch."""
+    batches = unparsable_batches(parsed).select(
+        "batch_id",
+        F.lit(None).cast("int").alias("record_index"),
+        "reason",
+        F.lit(None).cast("array<string>").alias("missing_fields"),
+    )
+    records = unscorable_records(expand_batches(parsed)).select(
+        "batch_id", "record_index", "reason", "missing_fields"
+    )
+    return batches.unionByName(records)
+
+
 def scorable_records(records: DataFrame) -> DataFrame:
     complete = None
     for name in FEATURES:

@@ -27,6 +27,11 @@ def screening_form_triage(spark: SparkSession, data_dir: str) -> DataFrame:
     return triaged
 
 
+def screening_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The invalid forms the triage sets aside, with the fields that failed."""
+    return ops.invalid_forms(ops.triage_forms(load_source(spark, data_dir, "screening_forms")))
+
+
 def check_feature_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     records = load_source(spark, data_dir, "heart_records")
     return records.select("patient_id", rx.range_violations().alias("range_violations"))
@@ -45,6 +50,12 @@ def expand_scoring_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.expand_batches(parsed)
 
 
+def scoring_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The batches and records that batch scoring cannot score, with the reason:
+    payloads that are not a JSON array, and records missing a usable feature."""
+    return ops.scoring_quarantine(ops.parse_batches(load_source(spark, data_dir, "scoring_batches")))
+
+
 # --- the same results in SQL ---------------------------------------------------------
 
 _BLANKS = "' ' || chr(9)"
@@ -128,3 +139,20 @@ SELECT batch_id, CAST(i AS INTEGER) AS record_index,
        {', '.join(f'{_json_feature(n)} AS {n}' for n in FEATURES)}
 FROM el WHERE json_type(e) = 'OBJECT'
 """
+
+SCREENING_QUARANTINE_SQL = f"""
+SELECT form_id, submitted_at, invalid_fields FROM ({SCREENING_FORM_TRIAGE_SQL}) t WHERE NOT is_valid
+"""
+
+_MISSING = _named_list([(n, f"{n} IS NULL") for n in FEATURES])
+
+SCORING_QUARANTINE_SQL = f"""
+SELECT batch_id, CAST(NULL AS INTEGER) AS record_index, 'payload is not a valid JSON array' AS reason,
+       CAST(NULL AS VARCHAR[]) AS missing_fields
+FROM (SELECT DISTINCT batch_id, payload FROM scoring_batches) b
+WHERE NOT coalesce(CASE WHEN json_valid(payload) THEN json_type(payload) = 'ARRAY' END, false)
+UNION ALL
+SELECT batch_id, record_index, 'missing or malformed features', {_MISSING}
+FROM ({EXPAND_SCORING_BATCHES_SQL}) r
+WHERE len({_MISSING}) > 0
+"""

@@ -119,3 +119,21 @@ def test_batches_bind_by_name_and_quarantine(spark):
     odd_row = got[(2, 0)]
     assert (odd_row.age, odd_row.sex, odd_row.ca, odd_row.thal, odd_row.chol) == (70, None, None, None, None)
     assert sorted(r.batch_id for r in ops.unparsable_batches(parsed).collect()) == [4, 5]
+
+
+def test_scoring_quarantine_names_batches_and_fields(spark):
+    record = {n: int(v) if n != "oldpeak" else float(v) for n, v in VALID.items()}
+    partial = {**record, "ca": "2.0", "thal": None}
+    partial.pop("sex")
+    rows = [
+        _batch(1, json.dumps([record, partial])),
+        _batch(1, json.dumps([record, partial])),
+        _batch(2, json.dumps([record])[:-5]),
+        _batch(3, "null"),
+        _batch(4, "[]"),
+    ]
+    parsed = ops.parse_batches(spark.createDataFrame(rows, schemas.SCORING_BATCHES))
+    got = sorted(ops.scoring_quarantine(parsed).collect(), key=lambda r: (r.batch_id, r.record_index or 0))
+    assert [(r.batch_id, r.record_index) for r in got] == [(1, 1), (2, None), (3, None)]
+    assert got[0].missing_fields == ["sex", "ca", "thal"]
+    assert got[1].missing_fields is None and got[1].reason == got[2].reason
