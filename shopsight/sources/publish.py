@@ -23,10 +23,22 @@ VERSION_PREFIX = "v="
 COMMIT_MARKER = "_SUCCESS"
 
 
+# Hadoop's names for object stores, mapped to the schemes pyarrow knows.
+HADOOP_SCHEMES = {"s3a": "s3", "s3n": "s3", "abfss": "abfs", "wasbs": "abfs"}
+
+
 def _filesystem(target: str) -> tuple[pafs.FileSystem, str]:
+    """The file system and path that list ``target``'s version folders.
+
+    Local paths, HDFS and the object stores pyarrow supports (S3, GCS, Azure)
+    are listed directly; Hadoop's scheme names for them are accepted too.
+    """
     parsed = urlparse(target)
     if parsed.scheme in ("", "file"):
         return pafs.LocalFileSystem(), parsed.path or target
+    scheme = HADOOP_SCHEMES.get(parsed.scheme)
+    if scheme:
+        target = f"{scheme}://{target.split('://', 1)[1]}"
     return pafs.FileSystem.from_uri(target)
 
 
