@@ -17,6 +17,15 @@ from shopsight.functions.commerce import mean_of_decimal
 
 TOTAL = "decimal(38,2)"
 
+# Group keys of the reports: each report has one row per distinct key tuple.
+MONTHLY_CATEGORY_KEYS = ("year_month", "category_final")
+CATEGORY_KEYS = ("category_final",)
+QUARTERLY_CATEGORY_KEYS = ("year", "quarter", "category_final")
+PAYMENT_TYPE_KEYS = ("payment_type",)
+MONTHLY_PAYMENT_KEYS = ("year_month", "payment_type")
+INSTALLMENT_PATTERN_KEYS = ("payment_range", "installment_category")
+HOURLY_PAYMENT_KEYS = ("hour", "payment_type")
+
 
 def _sum_money(col: str) -> F.Column:
     return F.sum(col).cast(TOTAL)
@@ -31,7 +40,7 @@ def _mean_money(col: str) -> F.Column:
 def monthly_category_sales(sales: DataFrame) -> DataFrame:
     """Per (year_month, category_final): revenue, item lines, mean price, freight,
     distinct orders and products. ``total_orders`` counts lines, not orders."""
-    return sales.groupBy("year_month", "category_final").agg(
+    return sales.groupBy(*MONTHLY_CATEGORY_KEYS).agg(
         _sum_money("total_revenue").alias("total_revenue"),
         F.count("order_id").alias("total_orders"),
         _mean_money("price").alias("avg_price"),
@@ -43,7 +52,7 @@ def monthly_category_sales(sales: DataFrame) -> DataFrame:
 
 def category_overall_performance(sales: DataFrame) -> DataFrame:
     """All-time sales per category; every category, NULL included, is kept."""
-    return sales.groupBy("category_final").agg(
+    return sales.groupBy(*CATEGORY_KEYS).agg(
         _sum_money("total_revenue").alias("total_revenue"),
         F.count(F.lit(1)).alias("total_items_sold"),
         F.countDistinct("order_id").alias("unique_orders"),
@@ -53,7 +62,7 @@ def category_overall_performance(sales: DataFrame) -> DataFrame:
 
 
 def category_quarterly_sales(sales: DataFrame) -> DataFrame:
-    return sales.groupBy("year", "quarter", "category_final").agg(
+    return sales.groupBy(*QUARTERLY_CATEGORY_KEYS).agg(
         _sum_money("total_revenue").alias("total_revenue"),
         F.count("order_id").alias("total_orders"),
         _mean_money("price").alias("avg_price"),
@@ -63,7 +72,7 @@ def category_quarterly_sales(sales: DataFrame) -> DataFrame:
 # --- payments -------------------------------------------------------------
 
 def payment_type_summary(pay: DataFrame) -> DataFrame:
-    return pay.groupBy("payment_type").agg(
+    return pay.groupBy(*PAYMENT_TYPE_KEYS).agg(
         F.count(F.lit(1)).alias("transaction_count"),
         F.countDistinct("order_id").alias("unique_orders"),
         _sum_money("payment_value").alias("total_value"),
@@ -75,7 +84,7 @@ def payment_type_summary(pay: DataFrame) -> DataFrame:
 
 
 def payment_monthly_trends(pay: DataFrame) -> DataFrame:
-    return pay.groupBy("year_month", "payment_type").agg(
+    return pay.groupBy(*MONTHLY_PAYMENT_KEYS).agg(
         F.count(F.lit(1)).alias("transaction_count"),
         _sum_money("payment_value").alias("total_value"),
         _mean_money("payment_value").alias("avg_value"),
@@ -84,7 +93,7 @@ def payment_monthly_trends(pay: DataFrame) -> DataFrame:
 
 
 def installment_patterns(pay: DataFrame) -> DataFrame:
-    return pay.groupBy("payment_range", "installment_category").agg(
+    return pay.groupBy(*INSTALLMENT_PATTERN_KEYS).agg(
         F.count(F.lit(1)).alias("transaction_count"),
         F.avg("payment_installments").alias("avg_installments"),
         _sum_money("payment_value").alias("total_value"),
@@ -93,7 +102,7 @@ def installment_patterns(pay: DataFrame) -> DataFrame:
 
 
 def hourly_payment_patterns(pay: DataFrame) -> DataFrame:
-    return pay.groupBy("hour", "payment_type").agg(
+    return pay.groupBy(*HOURLY_PAYMENT_KEYS).agg(
         F.count(F.lit(1)).alias("transaction_count"),
         _mean_money("payment_value").alias("avg_value"),
     )
@@ -102,7 +111,7 @@ def hourly_payment_patterns(pay: DataFrame) -> DataFrame:
 def payment_cash_flow(pay: DataFrame) -> DataFrame:
     """Value ordered and first-month cash inflow: each payment books exactly one
     instalment in its purchase month and nothing later."""
-    return pay.groupBy("year_month", "payment_type").agg(
+    return pay.groupBy(*MONTHLY_PAYMENT_KEYS).agg(
         _sum_money("payment_value").alias("total_order_value"),
         F.sum("monthly_installment_amount").alias("estimated_monthly_cash_inflow"),
         F.count(F.lit(1)).alias("transaction_count"),
@@ -110,6 +119,21 @@ def payment_cash_flow(pay: DataFrame) -> DataFrame:
     )
 
 
+def count_groups(fact: DataFrame, reports: dict[str, tuple[str, ...]], rows: str | None = None) -> DataFrame:
+    """(stage, row_count) rows: for each report, the number of groups its keys
+    form over ``fact`` - the report's row count - plus all rows as ``rows``.
+
+    One pass over the fact. Key tuples are counted as structs, so a NULL key
+    is a group of its own as in the reports.
+    """
+    counts = {name: F.countDistinct(F.struct(*keys)) for name, keys in reports.items()}
+    if rows:
+        counts = {rows: F.count(F.lit(1)), **counts}
+    agg = fact.agg(*[c.alias(name) for name, c in counts.items()])
+    pairs = ", ".join(f"'{name}', `{name}`" for name in counts)
+    return agg.selectExpr(f"stack({len(counts)}, {pairs}) AS (stage, row_count)")
+
+
 # --- approximate variants for very large inputs ------------------------------
 
 # log2 of the number of HLL buckets of the DataSketches sketches. Small groups
@@ -131,7 +155,7 @@ def approx_monthly_category_sales(sales: DataFrame, lg_k: int = SKETCH_LG_K) ->
     bounded sketch per group and the sketches merge after the shuffle, so the
     shuffle does not grow with the number of distinct orders or products.
     """
-    return sales.groupBy("year_month", "category_final").agg(
+    return sales.groupBy(*MONTHLY_CATEGORY_KEYS).agg(
         _sum_money("total_revenue").alias("total_revenue"),
         F.count("order_id").alias("total_orders"),
         _mean_money("price").alias("avg_price"),

@@ -62,32 +62,27 @@ def source_stage_counts(c: Commerce) -> DataFrame:
     return out
 
 
-def _count_rows(name: str, df: DataFrame) -> DataFrame:
-    return df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("stage"), "row_count")
-
-
 def stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Row counts after load, clean, join and aggregate of both commerce jobs."""
+    """Row counts after load, clean, join and aggregate of both commerce jobs.
+
+    Each source and each fact is read once: a report's row count is the number
+    of distinct group keys it has over its fact, so the reports themselves are
+    not built.
+    """
     c = load_commerce(spark, data_dir)
-    sales, pay = c.sales_fact(), c.payment_fact()
-    monthly = reports.monthly_category_sales(sales)
-    pay_monthly = reports.payment_monthly_trends(pay)
-    derived = {
-        "sales_fact": sales,
-        "payment_fact": pay,
-        "category_monthly": monthly,
-        "category_overall": reports.category_overall_performance(sales),
-        "category_quarterly": reports.category_quarterly_sales(sales),
-        "payment_type_summary": reports.payment_type_summary(pay),
-        "payment_monthly": pay_monthly,
-        "installment_patterns": reports.installment_patterns(pay),
-        "hourly_payment": reports.hourly_payment_patterns(pay),
-        "payment_cash_flow": reports.payment_cash_flow(pay),
-    }
-    out = source_stage_counts(c)
-    for name, df in derived.items():
-        out = out.unionByName(_count_rows(name, df))
-    return out
+    sales = reports.count_groups(c.sales_fact(), {
+        "category_monthly": reports.MONTHLY_CATEGORY_KEYS,
+        "category_overall": reports.CATEGORY_KEYS,
+        "category_quarterly": reports.QUARTERLY_CATEGORY_KEYS,
+    }, rows="sales_fact")
+    pay = reports.count_groups(c.payment_fact(), {
+        "payment_type_summary": reports.PAYMENT_TYPE_KEYS,
+        "payment_monthly": reports.MONTHLY_PAYMENT_KEYS,
+        "installment_patterns": reports.INSTALLMENT_PATTERN_KEYS,
+        "hourly_payment": reports.HOURLY_PAYMENT_KEYS,
+        "payment_cash_flow": reports.MONTHLY_PAYMENT_KEYS,
+    }, rows="payment_fact")
+    return source_stage_counts(c).unionByName(sales).unionByName(pay)
 
 
 def _publish_counted(df: DataFrame, target: str, name: str) -> tuple[str, int]:

@@ -66,6 +66,19 @@ def test_stage_counts(spark, sf001):
     assert counts["hourly_payment"] == payments.hourly_payment_patterns(spark, sf001).count()
 
 
+def test_stage_counts_of_reports_match_the_reports(spark, odd):
+    counts = {r.stage: r.row_count for r in jobs.stage_counts(spark, odd).collect()}
+    built = {
+        "sales_fact": sales.sales_fact, "category_monthly": sales.category_monthly_performance,
+        "category_overall": sales.category_overall_performance, "category_quarterly": sales.category_quarterly_sales,
+        "payment_type_summary": payments.payment_type_summary, "payment_monthly": payments.payment_monthly_trends,
+        "installment_patterns": payments.installment_patterns, "hourly_payment": payments.hourly_payment_patterns,
+        "payment_cash_flow": payments.payment_cash_flow, "payment_fact": payments.payment_fact,
+    }
+    for stage, query in built.items():
+        assert counts[stage] == query(spark, odd).count(), stage
+
+
 def test_ingest_counts_equal_written_rows(spark, scratch, sf001):
     rows = {r.source_table: r.row_count for r in jobs.commerce_ingest(spark, sf001, scratch).collect()}
     for name, count in rows.items():
