@@ -2,7 +2,9 @@
 
 ``build_session`` returns a session with the settings the jobs are planned
 for: adaptive query execution with partition coalescing and skew-join
-splitting, ANSI SQL, UTC session time and no web UI. On a cluster, pass the
+splitting, ANSI SQL, UTC session time, no web UI, and the RocksDB state store
+for streams, whose join and de-duplication state is kept for the life of a
+job (nothing is dropped as late) and so must live on disk, not on the heap. On a cluster, pass the
 number of shuffle partitions that keeps a partition around 128-256 MB at the
 target scale; AQE coalesces the small ones.
 
@@ -21,6 +23,7 @@ import uuid
 from pyspark.sql import SparkSession
 
 WORKSPACE_SUBDIR = "shopsight"
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def build_session(
@@ -42,6 +45,8 @@ def build_session(
         "spark.sql.ansi.enabled": "true",
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
+        "spark.sql.streaming.stateStore.providerClass": ROCKSDB_STATE_STORE,
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     }
     settings.update(extra or {})
     for key, value in settings.items():
