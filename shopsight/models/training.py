@@ -31,6 +31,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopsight.models import features as fe
+from shopsight.session import checkpoint_root
 from shopsight.sources.schemas import FEATURES, LABEL
 
 VECTOR = "features_vector"
@@ -88,12 +89,16 @@ def fit_boosted_trees(
     rate: float = LEARNING_RATE,
     seed: int = SEED,
 ) -> PipelineModel:
+    # Boosting checkpoints its running predictions every 10 trees, which keeps
+    # the lineage short if an executor is lost late in the fit; it only does so
+    # when the context has a checkpoint folder.
+    checkpoint_root(train.sparkSession)
     data = _labelled(fe.complete_records(train, features, label), label).cache()
     try:
         stages = _preprocessing(data, scale, features)
         gbt = GBTClassifier(
             featuresCol=VECTOR, labelCol=LABEL_COL, maxIter=trees, maxDepth=depth,
-            stepSize=rate, seed=seed, cacheNodeIds=False,
+            stepSize=rate, seed=seed, cacheNodeIds=False, checkpointInterval=10,
         )
         return Pipeline(stages=[*stages, gbt]).fit(data)
     finally:
