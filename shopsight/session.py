@@ -10,9 +10,9 @@ target scale; AQE coalesces the small ones.
 
 ``workspace`` names the folder for published tables, models and stream
 progress: the session's ``spark.checkpoint.dir``, which on a cluster must be
-shared storage that outlives executors. When a session has none (a local
-test), a fresh local folder is created and registered as the checkpoint
-folder.
+shared storage that outlives executors. Only a local-mode session without one
+(a local test) gets a fresh local folder registered as its checkpoint folder;
+a cluster session without one is an error.
 """
 
 from __future__ import annotations
@@ -54,8 +54,18 @@ def build_session(
     return builder.getOrCreate()
 
 
+class CheckpointFolderMissing(RuntimeError):
+    """A cluster session has no shared ``spark.checkpoint.dir``."""
+
+
 def checkpoint_root(spark: SparkSession) -> str:
-    """The session's checkpoint folder, creating a local one only when unset."""
+    """The session's checkpoint folder.
+
+    It is the folder already set on the context, else ``spark.checkpoint.dir``.
+    Only a local-mode session with neither (a test or a laptop run) gets a
+    fresh local folder; a cluster session must name shared storage, because
+    executors and restarted drivers read what is written there.
+    """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
@@ -63,8 +73,12 @@ def checkpoint_root(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
         sc.setCheckpointDir(configured)
-    else:
+    elif sc.master.startswith("local"):
         sc.setCheckpointDir(tempfile.mkdtemp(prefix="shopsight-checkpoints-"))
+    else:
+        raise CheckpointFolderMissing(
+            "set spark.checkpoint.dir to a folder on shared storage (HDFS, S3, ...)"
+        )
     return sc.getCheckpointDir()
 
 
