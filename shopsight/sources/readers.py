@@ -59,10 +59,17 @@ def read_csv(
 ) -> DataFrame:
     """Read headered CSV. With a schema, the header must name the same columns.
 
-    Without one the types are inferred, which costs an extra pass over the
-    files; pass a schema for anything large.
+    Values keep their outer spaces: a category with a stray space is a
+    different value, not a cleaned one. Without a schema the types are
+    inferred, which costs an extra pass over the files; pass a schema for
+    anything large.
     """
-    reader = spark.read.option("header", "true").options(**options)
+    reader = (
+        spark.read.option("header", "true")
+        .option("ignoreLeadingWhiteSpace", "false")
+        .option("ignoreTrailingWhiteSpace", "false")
+        .options(**options)
+    )
     if schema is None:
         return reader.option("inferSchema", "true").csv(path)
     return reader.option("enforceSchema", "false").schema(schema).csv(path)
