@@ -5,7 +5,10 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from shopsight.models import training as tr
+from shopsight.models.features import complete_records
 from shopsight.plans import payments, sales, screening
+from shopsight.plans.risk_models import score_batches
 from shopsight.sources.readers import load_source
 from shopsight.streaming import records as srec
 from shopsight.streaming import reports as srep
@@ -70,3 +73,20 @@ def test_pair_history_reads_only_the_months_of_a_batch(spark, scratch):
     plan = seen._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [" in plan and "year_month" in plan.split("PartitionFilters: [")[1].split("]")[0]
     assert read_partitioned_batches(spark, f"{scratch}/pairs", schema, wanted, before=0).count() == 0
+
+
+def test_batch_scoring_stream_matches_batch_scoring(spark, odd, scratch):
+    records = complete_records(load_source(spark, odd, "heart_records"))
+    model = tr.fit_boosted_trees(records, trees=5, depth=3)
+    batches = load_source(spark, odd, "scoring_batches")
+    root = f"{scratch}/job"
+    for part in range(2):
+        _deliver(batches, f"{scratch}/batches", part, 2)
+        srec.batch_scoring_stream(spark, f"{scratch}/batches", model, root).awaitTermination()
+    # Every batch delivered again adds nothing.
+    batches.coalesce(1).write.mode("append").parquet(f"{scratch}/batches")
+    srec.batch_scoring_stream(spark, f"{scratch}/batches", model, root).awaitTermination()
+    expected = score_batches(model, batches, f"{scratch}/batch-quarantine")
+    got = srec.read_batch_scores(spark, root)
+    assert got.columns == expected.columns
+    assert rows_of(got.collect()) == rows_of(expected.collect())
