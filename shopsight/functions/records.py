@@ -12,10 +12,12 @@ from pyspark.sql import functions as F
 
 from shopsight.sources.schemas import FEATURES, FRACTIONAL_FEATURES
 
+# Patterns end in \z, the very end of the text: Java's $ would also accept a
+# trailing line break, which the cast would then trim away.
 # A plain integer: optional sign, then ASCII digits only.
-PLAIN_INTEGER = r"^[+-]?[0-9]+$"
+PLAIN_INTEGER = r"^[+-]?[0-9]+\z"
 # A plain decimal: optional sign, ASCII digits with at most one '.', at least one digit.
-PLAIN_DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$"
+PLAIN_DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)\z"
 
 # Documented inclusive domain of every feature.
 FEATURE_RANGES = {
@@ -40,7 +42,7 @@ UNLIKELY_MESSAGE = "It is unlikely that you have heart disease."
 
 def strip_blanks(text: Column) -> Column:
     """Remove surrounding spaces and tabs."""
-    return F.regexp_replace(text, r"^[ \t]+|[ \t]+$", "")
+    return F.regexp_replace(text, r"^[ \t]+|[ \t]+\z", "")
 
 
 def parse_integer_text(text: Column) -> Column:
