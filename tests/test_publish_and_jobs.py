@@ -7,6 +7,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from shopsight.operators import reports
 from shopsight.plans import jobs, payments, sales
 from shopsight.sources.publish import committed_versions, publish_table, read_published
 from shopsight.sources.readers import SchemaMismatch, load_table
@@ -108,3 +109,10 @@ def test_approximate_counts_within_budget(spark, sf001):
         e = summary[r.payment_type]
         assert abs(r.approx_unique_orders - e.unique_orders) <= 0.05 * e.unique_orders
         assert r.approx_unique_orders <= r.transaction_count
+
+
+def test_sketch_error_on_a_group_far_above_exact_mode(spark):
+    values = spark.range(500_000).select(F.lit("g").alias("k"), F.sha2(F.col("id").cast("string"), 256).alias("v"))
+    copies = values.unionByName(values.limit(100_000))
+    estimate = copies.groupBy("k").agg(reports.approx_distinct("v").alias("n")).first().n
+    assert abs(estimate - 500_000) <= 0.05 * 500_000
