@@ -161,14 +161,19 @@ def promote(spark: SparkSession, records: DataFrame, registry_path: str, model_r
 
 
 def _promotion_run(spark: SparkSession, data_dir: str):
+    """One train-and-promote run against a copy of the registry history.
+
+    Returns ``(holdout accuracies, publication, registry path)``.
+    """
     folder = run_folder(spark, "promotion")
     registry_path = f"{folder}/model_registry"
     reg.seed_registry(load_source(spark, data_dir, "model_registry"), registry_path)
-    return promote(spark, load_source(spark, data_dir, "heart_records"), registry_path, f"{folder}/models")
+    acc, pub = promote(spark, load_source(spark, data_dir, "heart_records"), registry_path, f"{folder}/models")
+    return acc, pub, registry_path
 
 
 def train_and_promote(spark: SparkSession, data_dir: str) -> DataFrame:
-    acc, pub = _promotion_run(spark, data_dir)
+    acc, pub, _ = _promotion_run(spark, data_dir)
     return spark.createDataFrame(
         [(r["model"], r["holdout_accuracy"], pub.decision) for r in acc],
         "model string, holdout_accuracy double, decision string",
@@ -176,13 +181,21 @@ def train_and_promote(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def publish_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    _, pub = _promotion_run(spark, data_dir)
+    _, pub, _ = _promotion_run(spark, data_dir)
     return spark.createDataFrame(
         [(pub.decision, pub.published, pub.version_id)],
         "decision string, published boolean, version_id bigint",
     )
 
 
+def model_registry_after_promotion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The registry history after one train-and-promote run: the earlier rows
+    unchanged, plus a new newest (production) row when the winner beat
+    production."""
+    _, _, registry_path = _promotion_run(spark, data_dir)
+    return reg.read_registry(spark, registry_path)
+
+
 # --- batch scoring ---------------------------------------------------------------------
 
 def score_batches(model: PipelineModel, batches: DataFrame, quarantine_root: str) -> DataFrame:

@@ -94,3 +94,17 @@ def test_publish_appends_after_saving(spark, sf001, scratch):
     assert pub.published and pub.version_id == 1
     newest = reg.read_registry(spark, registry_path).first()
     assert newest.model_path == pub.model_path and reg.load_model(pub.model_path) is not None
+
+
+def test_registry_after_promotion_keeps_history(spark, sf001):
+    history = load_source(spark, sf001, "model_registry").collect()
+    after = risk_models.model_registry_after_promotion(spark, sf001).collect()
+    old_ids = {r.version_id for r in history}
+    assert sorted(tuple(r) for r in history) == sorted(tuple(r) for r in after if r.version_id in old_ids)
+    added = [r for r in after if r.version_id not in old_ids]
+    decision = risk_models.train_and_promote(spark, sf001).first().decision
+    if decision == "KEEP_CURRENT":
+        assert added == []
+    else:
+        assert len(added) == 1 and added[0].version_id == max(old_ids) + 1 and added[0].model == decision
+        assert reg.load_model(added[0].model_path) is not None
