@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from shopsight.operators import facts, reports, trends
+from shopsight.plans import inputs
 from shopsight.plans.inputs import Commerce, load_commerce
 from shopsight.session import workspace
 from shopsight.sources.publish import publish_table, read_published
@@ -43,19 +44,35 @@ def _stacked_counts(df: DataFrame, stages: dict[str, Column | None]) -> DataFram
     return agg.selectExpr(f"stack({len(stages)}, {pairs}) AS (stage, row_count)")
 
 
-def source_stage_counts(c: Commerce) -> DataFrame:
-    """Loaded and cleaned row counts, one scan per source."""
-    parts = [
-        _stacked_counts(c.orders, {
+SALES_SOURCES = (inputs.ORDERS, inputs.ITEMS, inputs.PRODUCTS, inputs.TRANSLATION)
+PAYMENT_SOURCES = (inputs.ORDERS, inputs.PAYMENTS)
+
+
+def _source_stages(source: str) -> dict[str, Column | None]:
+    """Stages counted on one source: all rows as loaded, then the rows each filter keeps."""
+    return {
+        inputs.ORDERS: {
             "orders_loaded": None,
             "delivered_orders": facts.is_delivered(),
             "payable_orders": facts.is_payable(),
-        }),
-        _stacked_counts(c.items, {"items_loaded": None, "complete_items": facts.is_complete_item()}),
-        _stacked_counts(c.products, {"products_loaded": None, "categorized_products": facts.is_categorized()}),
-        _stacked_counts(c.translation, {"translations_loaded": None}),
-        _stacked_counts(c.payments, {"payments_loaded": None, "positive_payments": facts.is_positive_payment()}),
-    ]
+        },
+        inputs.ITEMS: {"items_loaded": None, "complete_items": facts.is_complete_item()},
+        inputs.PRODUCTS: {"products_loaded": None, "categorized_products": facts.is_categorized()},
+        inputs.TRANSLATION: {"translations_loaded": None},
+        inputs.PAYMENTS: {"payments_loaded": None, "positive_payments": facts.is_positive_payment()},
+    }[source]
+
+
+def source_stage_counts(
+    c: Commerce, sources: tuple[str, ...] = (*SALES_SOURCES, inputs.PAYMENTS), keep: tuple[str, ...] | None = None
+) -> DataFrame:
+    """Loaded and cleaned row counts of ``sources``, one scan per source;
+    only the ``keep`` stages when given."""
+    parts = []
+    for source in sources:
+        stages = {k: v for k, v in _source_stages(source).items() if keep is None or k in keep}
+        if stages:
+            parts.append(_stacked_counts(c.table(source), stages))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -121,10 +138,10 @@ def run_category_sales(c: Commerce, out_root: str) -> dict[str, str]:
         counts["sales_fact"] = fact.count()
     finally:
         fact.unpersist()
-    sources = source_stage_counts(c).where(
-        F.col("stage").isin("orders_loaded", "items_loaded", "products_loaded", "translations_loaded",
-                            "delivered_orders", "complete_items", "categorized_products")
-    )
+    sources = source_stage_counts(c, SALES_SOURCES, keep=(
+        "orders_loaded", "items_loaded", "products_loaded", "translations_loaded",
+        "delivered_orders", "complete_items", "categorized_products",
+    ))
     paths["stage_counts"] = publish_table(
         sources.unionByName(_counts_frame(spark, counts)), f"{out_root}/category_sales_stage_counts"
     )
@@ -158,9 +175,9 @@ def run_payment_analysis(c: Commerce, out_root: str) -> dict[str, str]:
         counts["payment_fact"] = fact.count()
     finally:
         fact.unpersist()
-    sources = source_stage_counts(c).where(
-        F.col("stage").isin("orders_loaded", "payments_loaded", "payable_orders", "positive_payments")
-    )
+    sources = source_stage_counts(c, PAYMENT_SOURCES, keep=(
+        "orders_loaded", "payments_loaded", "payable_orders", "positive_payments",
+    ))
     paths["stage_counts"] = publish_table(
         sources.unionByName(_counts_frame(spark, counts)), f"{out_root}/payment_analysis_stage_counts"
     )

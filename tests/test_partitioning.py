@@ -27,7 +27,7 @@ def _reports(c: Commerce) -> dict:
 
 
 def _repartitioned(c: Commerce, n: int) -> Commerce:
-    return Commerce(*[df.repartition(n) for df in (c.orders, c.items, c.products, c.translation, c.payments)])
+    return Commerce.of(*[df.repartition(n) for df in (c.orders, c.items, c.products, c.translation, c.payments)])
 
 
 @pytest.fixture(scope="module")

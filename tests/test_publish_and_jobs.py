@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from shopsight.operators import reports
 from shopsight.plans import jobs, payments, sales
+from shopsight.plans.inputs import Commerce
 from shopsight.sources.publish import committed_versions, publish_table, read_published
-from shopsight.sources.readers import SchemaMismatch, load_table
+from shopsight.sources.readers import SchemaMismatch, load_source, load_table
 from shopsight.sources.schemas import PAYMENTS
 from tests.conftest import rows_of
 
@@ -116,3 +117,19 @@ def test_sketch_error_on_a_group_far_above_exact_mode(spark):
     copies = values.unionByName(values.limit(100_000))
     estimate = copies.groupBy("k").agg(reports.approx_distinct("v").alias("n")).first().n
     assert abs(estimate - 500_000) <= 0.05 * 500_000
+
+
+def test_each_job_reads_only_its_own_sources(spark, sf001, scratch):
+    def only(*allowed):
+        def load(name):
+            assert name in allowed, f"{name} was read"
+            return load_source(spark, sf001, name)
+        return load
+
+    jobs.run_payment_analysis(Commerce(only("shop_orders", "payments")), f"{scratch}/pay")
+    jobs.run_category_sales(
+        Commerce(only("shop_orders", "order_items", "products", "category_translation")), f"{scratch}/sales"
+    )
+    stages = {r.stage for r in read_published(spark, f"{scratch}/pay/payment_analysis_stage_counts").collect()}
+    assert {"orders_loaded", "payments_loaded", "payable_orders", "positive_payments"} <= stages
+    assert not stages & {"items_loaded", "complete_items", "products_loaded"}
