@@ -214,10 +214,13 @@ def score_batches(model: PipelineModel, batches: DataFrame, quarantine_root: str
 
 
 def batch_risk_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score the received JSON batches with a boosted-tree model fitted on the labelled records."""
+    """Score the received JSON batches with a boosted-tree model fitted on the
+    labelled records; publish the scored rows and return them as written."""
     model = tr.fit_boosted_trees(_records(spark, data_dir))
     batches = load_source(spark, data_dir, "scoring_batches")
-    return score_batches(model, batches, f"{run_folder(spark, 'batch-scoring')}/quarantine")
+    folder = run_folder(spark, "batch-scoring")
+    scored = score_batches(model, batches, f"{folder}/quarantine")
+    return spark.read.parquet(publish_table(scored, f"{folder}/scored"))
 
 
 # --- the same results in SQL ---------------------------------------------------------

@@ -21,10 +21,14 @@ def parse_screening_forms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def screening_form_triage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Triage every distinct form; invalid ones are also published to a quarantine table."""
+    """Triage every distinct form and publish the result; the invalid forms are
+    published again, as a quarantine table, from the written result, so the
+    forms are parsed once."""
+    folder = run_folder(spark, "screening")
     triaged = ops.triage_forms(load_source(spark, data_dir, "screening_forms"))
-    publish_table(ops.invalid_forms(triaged), f"{run_folder(spark, 'screening')}/quarantine")
-    return triaged
+    result = spark.read.parquet(publish_table(triaged, f"{folder}/triaged"))
+    publish_table(ops.invalid_forms(result), f"{folder}/quarantine")
+    return result
 
 
 def screening_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
