@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from shopsight.operators import facts
-from shopsight.plans import sales
+from shopsight.plans import payments, sales
 
 
 def _physical(df) -> str:
@@ -51,3 +51,12 @@ def test_sales_fact_scan_is_pruned_and_filtered(spark, sf001):
         assert "seller_id" not in line and "shipping_limit_date" not in line
     orders_scan = [line for line in plan.splitlines() if "shop_orders.parquet" in line]
     assert orders_scan and all("EqualTo(order_status,delivered)" in line for line in orders_scan)
+
+
+def test_payment_fact_scan_is_pruned_and_filtered(spark, sf001):
+    plan = _physical(payments.payment_fact(spark, sf001))
+    pays = [line for line in plan.splitlines() if "payments.parquet" in line]
+    assert pays and all("GreaterThan(payment_value" in line for line in pays)
+    orders = [line for line in plan.splitlines() if "shop_orders.parquet" in line]
+    assert orders and all("In(order_status, [delivered,invoiced,shipped])" in line for line in orders)
+    assert all("customer_id" not in line for line in orders)
