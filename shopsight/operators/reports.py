@@ -165,7 +165,7 @@ def approx_monthly_category_sales(sales: DataFrame, lg_k: int = SKETCH_LG_K) ->
 
 
 def approx_payment_type_summary(pay: DataFrame, lg_k: int = SKETCH_LG_K) -> DataFrame:
-    agg = pay.groupBy("payment_type").agg(
+    agg = pay.groupBy(*PAYMENT_TYPE_KEYS).agg(
         F.count(F.lit(1)).alias("transaction_count"),
         approx_distinct("order_id", lg_k).alias("approx_unique_orders"),
         _sum_money("payment_value").alias("total_value"),
