@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from shopsight.llm.stored import stored
 
+EDGES_A_PARTITION = 500_000
+
 
 def components(edges: DataFrame) -> DataFrame:
     """``node`` and ``root`` (smallest node of its component) of every node in ``edges`` (``a``, ``b``: long).
@@ -20,14 +22,17 @@ def components(edges: DataFrame) -> DataFrame:
     edges = stored(_downwards(edges.select("a", "b")))
     before = _state(edges)
     while before[0]:
+        # Few edges need few partitions, whatever the session's number for large tables is.
+        parts = 1 + before[0] // EDGES_A_PARTITION
+        edges = edges.coalesce(parts)
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        least = stored(both.groupBy("a").agg(F.min("b").alias("least")))
+        least = stored(both.groupBy("a").agg(F.min("b").alias("least")).coalesce(parts))
         least = least.withColumn("least", F.least("a", "least"))
         larger = both.where(F.col("b") > F.col("a")).join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b"))
-        edges = stored(_downwards(larger))
-        least = stored(edges.groupBy("a").agg(F.min("b").alias("least")))
+        edges = stored(_downwards(larger).coalesce(parts))
+        least = stored(edges.groupBy("a").agg(F.min("b").alias("least")).coalesce(parts))
         smaller = edges.join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b"))
-        edges = stored(_downwards(smaller.unionByName(least.select("a", F.col("least").alias("b")))))
+        edges = stored(_downwards(smaller.unionByName(least.select("a", F.col("least").alias("b")))).coalesce(parts))
         after = _state(edges)
         if after == before:
             break

@@ -33,7 +33,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopsight.llm.components import components
@@ -52,6 +52,8 @@ COUNTED_AT_ONCE = 4_000_000
 #: Shingles on either side of one tile of comparisons.
 TILE_SHINGLES = 1_000_000
 
+_MEMBER = ["cell", "rows", "columns", "left", "label", "set_id", "size"]
+
 
 def shingle_sets(column: pa.Array) -> Iterator[np.ndarray]:
     """Each text's distinct shingles, in the order of their hashes."""
@@ -152,35 +154,35 @@ def index_entries(shingles: np.ndarray, frequency: np.ndarray) -> np.ndarray:
     """The entries under which a set is indexed.
 
     ``frequency`` is 0 for a rare shingle, 1 for a frequent and 2 for a very
-    frequent one. Sets are indexed by band of size (powers of two), those near
-    the end of a band in the next one too.
+    frequent one. Pairs of frequent shingles are indexed by band of size (powers
+    of two), for sets near the end of a band in the next one too.
     """
     size = len(shingles)
     if size < 6:
         return shingles[:0]  # different sets of this size are never linked
     needed = _fewest_different(size)
     rare = shingles[frequency == 0][:needed]
+    if len(rare) == needed:
+        return rare
     band = size.bit_length() - 1
-    entries = []
+    entries = [rare]
     for own in (band, band + 1):
         if own > band and PERCENT << own > 100 * size:
             break
         salt = np.uint64(own * 0x9E3779B97F4A7C15 & (1 << 64) - 1)
-        entries.append(mix(rare + salt))
-        if len(rare) < needed:
-            rest, often = shingles[frequency > 0], frequency[frequency > 0].astype(np.uint64)
-            groups = np.uint64(max(1, (1 << own) // 8))
-            group = often * groups + mix(rest) % groups
-            order = np.argsort(group, kind="stable")
-            rest, group = rest[order], group[order]
-            # The first of a group may meet alone; every further one makes a pair or differs.
-            further = np.append(False, group[1:] == group[:-1])
-            last = int(np.searchsorted(np.cumsum(further), needed - len(rare)))
-            rest, group = mix(rest[: last + 1] + salt), group[: last + 1]
-            bounds = np.flatnonzero(np.append(True, group[1:] != group[:-1]))
-            for begin, end in zip(bounds, np.append(bounds[1:], len(group)), strict=True):
-                one, other = np.triu_indices(end - begin, 1)
-                entries.append(mix(rest[begin + one] * np.uint64(3) + rest[begin + other]))
+        rest, often = shingles[frequency > 0], frequency[frequency > 0].astype(np.uint64)
+        groups = np.uint64(max(1, (1 << own) // 8))
+        group = often * groups + mix(rest) % groups
+        order = np.argsort(group, kind="stable")
+        rest, group = rest[order], group[order]
+        # The first of a group may meet alone; every further one makes a pair or differs.
+        further = np.append(False, group[1:] == group[:-1])
+        last = int(np.searchsorted(np.cumsum(further), needed - len(rare)))
+        rest, group = mix(rest[: last + 1] + salt), group[: last + 1]
+        bounds = np.flatnonzero(np.append(True, group[1:] != group[:-1]))
+        for begin, end in zip(bounds, np.append(bounds[1:], len(group)), strict=True):
+            one, other = np.triu_indices(end - begin, 1)
+            entries.append(mix(rest[begin + one] * np.uint64(3) + rest[begin + other]))
     return np.concatenate(entries)
 
 
@@ -253,10 +255,10 @@ def _tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(waiting)
 
 
-def _folded(bitmap: bytes, width: int) -> np.ndarray:
-    words = np.frombuffer(bitmap, np.uint64)
-    while len(words) > width:
-        words = words[: len(words) // 2] ^ words[len(words) // 2 :]
+def _folded(words: np.ndarray, width: int) -> np.ndarray:
+    while words.shape[1] > width:
+        half = words.shape[1] // 2
+        words = words[:, :half] ^ words[:, half:]
     return words
 
 
@@ -265,20 +267,25 @@ def _may_link(tiles: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for tile in _tiles(tiles):
         left = tile["left"].to_numpy()
         labels, sizes = tile["label"].to_numpy(), tile["size"].to_numpy()
-        bitmaps = tile["bitmap"].to_pylist()
-        width = min(map(len, bitmaps)) // 8
-        words = np.stack([_folded(b, width) for b in bitmaps])
-        one, other = np.flatnonzero(left), np.flatnonzero(~left)
+        bitmaps = [np.frombuffer(b, np.uint64) for b in tile["bitmap"].to_pylist()]
+        widths = np.array([len(b) for b in bitmaps])
         possible = np.zeros(len(left), bool)
-        for k in other:
-            apart = np.bitwise_count(words[one] ^ words[k]).sum(axis=1, dtype=np.int64)
-            # Of two sets with d different shingles, (sizes - d) / (sizes + d) is the similarity.
-            both = sizes[one] + sizes[k]
-            near = (100 * (both - apart) >= PERCENT * (both + apart)) & (labels[one] != labels[k])
-            possible[one[near]] = True
-            possible[k] = near.any()
+        for width in np.unique(widths[left]):
+            one = np.flatnonzero(left & (widths == width))
+            words = np.stack([bitmaps[i] for i in one])
+            # Linked sets are of nearly the same size, so their widths are at most one step apart.
+            for k in np.flatnonzero(~left & (widths >= width // 2) & (widths <= width * 2)):
+                own = bitmaps[k][None, :]
+                narrow = min(width, widths[k])
+                apart = np.bitwise_count(_folded(words, narrow) ^ _folded(own, narrow)).sum(axis=1, dtype=np.int64)
+                # Of two sets with d different shingles, (sizes - d) / (sizes + d) is the similarity.
+                both = sizes[one] + sizes[k]
+                apart = np.maximum(apart, np.abs(sizes[one] - sizes[k]))
+                near = (100 * (both - apart) >= PERCENT * (both + apart)) & (labels[one] != labels[k])
+                possible[one[near]] = True
+                possible[k] |= near.any()
         yield pa.RecordBatch.from_arrays(
-            [tile[c].combine_chunks().filter(pa.array(possible)) for c in ("cell", "set_id", "left")], ["cell", "set_id", "left"]
+            [tile[c].combine_chunks().filter(pa.array(possible)) for c in _MEMBER], names=_MEMBER
         )
 
 
@@ -326,21 +333,23 @@ def _compare(tiles: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _tiled(left: DataFrame, right: DataFrame) -> DataFrame:
     """Members of the two sides of each cell, every pair of which meets in one tile of bounded size."""
+    both = left.withColumn("left", F.lit(True)).unionByName(right.withColumn("left", F.lit(False)))
 
-    def cuts(rows: DataFrame, name: str) -> DataFrame:
-        return rows.groupBy("cell").agg(F.ceil(F.sum("size") / TILE_SHINGLES).cast("int").alias(name))
-
-    counts = stored(cuts(left, "rows").join(cuts(right, "columns"), "cell"))
-
-    def placed(members: DataFrame, own: str, other: str, is_left: bool) -> DataFrame:
-        return (
-            members.join(counts, "cell")
-            .withColumn(own, F.pmod(F.xxhash64("set_id"), F.col(own)).cast("int"))
-            .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
-            .select("cell", "rows", "columns", F.lit(is_left).alias("left"), "label", "set_id", "size")
-        )
+    def cuts(is_left: bool) -> Column:
+        return F.ceil(F.sum(F.when(F.col("left") == is_left, F.col("size"))) / TILE_SHINGLES).cast("int")
 
-    return placed(left, "rows", "columns", True).unionByName(placed(right, "columns", "rows", False))
+    counts = stored(
+        both.groupBy("cell").agg(cuts(True).alias("n_rows"), cuts(False).alias("n_columns")).dropna()
+    )
+    place = F.xxhash64("set_id")
+    every = F.sequence(F.lit(0), F.when(F.col("left"), F.col("n_columns")).otherwise(F.col("n_rows")) - 1)
+    return (
+        both.join(counts, "cell")
+        .withColumn("other", F.explode(every))
+        .withColumn("rows", F.when(F.col("left"), F.pmod(place, "n_rows").cast("int")).otherwise(F.col("other")))
+        .withColumn("columns", F.when(F.col("left"), F.col("other")).otherwise(F.pmod(place, "n_columns").cast("int")))
+        .select(_MEMBER)
+    )
 
 
 def _by_tile(rows: DataFrame) -> DataFrame:
@@ -350,12 +359,11 @@ def _by_tile(rows: DataFrame) -> DataFrame:
 
 def _links(left: DataFrame, right: DataFrame, docs: DataFrame, sets: DataFrame) -> DataFrame:
     """Edges between labels of linked sets, comparing ``left`` with ``right`` (cell, set_id, label, size) in each cell."""
-    bitmaps = _by_tile(_tiled(left, right).join(sets.select("set_id", "bitmap"), "set_id"))
-    possible = stored(bitmaps.mapInArrow(_may_link, "cell long, set_id long, left boolean").distinct())
-    left = stored(left.join(possible.where("left"), ["cell", "set_id"], "left_semi"))
-    right = stored(right.join(possible.where("not left"), ["cell", "set_id"], "left_semi"))
-    wanted = stored(sets.join(possible, "set_id", "left_semi").select("doc_id", "set_id"))
-    return _by_tile(_tiled(left, right).join(_sets(docs, wanted), "set_id")).mapInArrow(_compare, "a long, b long")
+    drawn = _by_tile(_tiled(left, right).join(sets.select("set_id", "bitmap"), "set_id"))
+    kinds = "cell long, rows int, columns int, left boolean, label long, set_id long, size long"
+    possible = stored(drawn.mapInArrow(_may_link, kinds))
+    wanted = stored(sets.select("doc_id", "set_id").join(possible, "set_id", "left_semi"))
+    return _by_tile(possible.join(_sets(docs, wanted), "set_id")).mapInArrow(_compare, "a long, b long")
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -379,9 +387,13 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         .select("entry", "cell")
     )
     members = stored(_entries(docs, *often, HashFilter(met, "entry")).join(met, "entry").select("cell", "set_id").distinct())
-    in_cells = documents.join(members.select("set_id").distinct(), "set_id", "left_semi")
-    representatives = in_cells.groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
-    sets = stored(in_cells.join(representatives, ["set_id", "doc_id"], "left_semi").dropDuplicates(["set_id"]))
+    representatives = (
+        documents.select("doc_id", "set_id")
+        .join(members.select("set_id").distinct(), "set_id", "left_semi")
+        .groupBy("set_id")
+        .agg(F.min("doc_id").alias("doc_id"))
+    )
+    sets = stored(documents.join(representatives, ["set_id", "doc_id"], "left_semi").dropDuplicates(["set_id"]))
     cells = stored(members.join(sets.select("set_id", "size"), "set_id"))
 
     centre = F.col("cell") == F.col("set_id")
