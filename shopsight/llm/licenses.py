@@ -11,8 +11,8 @@ shingles. The steps are all DataFrame expressions:
 3. Each window and template gets one MinHash for each of ``BANDS`` bands. A
    notice makes up at least the share s = ``LEAST_CONTAINED`` / templates in a
    window of the window's kept shingles, so it misses all bands with
-   probability (1 - s) ** BANDS: 2e-22 where it stands alone, 4e-5 beside three
-   others.
+   probability (1 - s) ** BANDS: 4e-27 where it stands alone, 5e-4 beside three
+   others of its length.
 4. Windows that meet a template in a band are compared with it exactly.
 
 The templates are a short list of constants, which bounds what is broadcast. A
@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from shopsight.llm.stored import stored
 
-LEAST_CONTAINED = 0.8
+LEAST_CONTAINED = 0.85
 BANDS = 32
 SHINGLE_WORDS = 3
 

@@ -66,12 +66,9 @@ _LEAST_WORD = 0.001
 
 
 def _kinds(name: str, more: str) -> tuple[str, ...]:
-    found = [name]
-    if more:
-        for values in _NAMING.findall(more):
-            for part in "".join(values).lower().split():
-                found.append(f"{name}.{'-'.join(_PART.findall(part))}")
-    return tuple(found)
+    """The name with each class, id and role, or the name alone if there are none."""
+    naming = [part for values in _NAMING.findall(more or "") for part in "".join(values).lower().split()]
+    return tuple(f"{name}.{'-'.join(_PART.findall(part))}" for part in naming) or (name,)
 
 
 def _pieces(page: str) -> Iterator[tuple[str, str, tuple[str, ...], bool]]:

@@ -23,7 +23,7 @@ from shopsight.llm.stored import stored
 
 SHARDS = 8
 SEED = 20240229
-BUCKET_ROWS = 200_000
+BUCKET_ROWS = 20_000
 
 
 def _ranked(rows: DataFrame, group: list[str], bucket: Column, order: list[str], name: str) -> DataFrame:
