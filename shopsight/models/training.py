@@ -137,10 +137,17 @@ def fit_mlp(
     max_passes: int = MAX_PASSES,
     seed: int = SEED,
 ) -> PipelineModel:
-    """Fit the network; with ``validation`` rows, keep the best checkpoint by validation accuracy."""
+    """Fit the network; with ``validation`` rows, keep the best checkpoint by validation accuracy.
+
+    The validation rows are withheld from the network but are training rows all
+    the same, so the features are scaled by the statistics of both.
+    """
     data = _labelled(fe.complete_records(train, features, label), label)
-    stages = _preprocessing(data, scale, features)
-    prep = Pipeline(stages=stages).fit(data)
+    every = data
+    if validation is not None:
+        every = data.unionByName(_labelled(fe.complete_records(validation, features, label), label))
+    stages = _preprocessing(every, scale, features)
+    prep = Pipeline(stages=stages).fit(every)
     vectors = spread(prep.transform(data).select(VECTOR, LABEL_COL)).cache()
     layers = [len(features), *hidden, 2]
     try:

@@ -113,13 +113,11 @@ def broadcast_if_small(
     """``df`` with a broadcast hint when it holds at most ``max_rows`` rows
     whose values take at most ``max_bytes``.
 
-    The check reads at most ``max_rows + 1`` rows, so it stays cheap even when
-    the table turns out to be large; a large table is returned unhinted and
-    joined by shuffle.
+    The check adds up row counts and sizes in every task, so one row per task
+    is gathered however large the table is. It runs when the query is built. A
+    large table is returned unhinted and joined by shuffle.
     """
-    rows, size = df.limit(max_rows + 1).agg(
-        F.count(F.lit(1)), F.coalesce(F.sum(_value_bytes(df)), F.lit(0))
-    ).first()
+    rows, size = df.agg(F.count(F.lit(1)), F.coalesce(F.sum(_value_bytes(df)), F.lit(0))).first()
     return F.broadcast(df) if rows <= max_rows and size <= max_bytes else df
 
 

@@ -79,37 +79,41 @@ def _variant_field(element: Column, name: str) -> Column:
 def _feature_from_variant(name: str, value: Column) -> Column:
     """Bind one JSON value to a feature.
 
-    JSON numbers give their value, except that an integer feature written with
-    a fraction or exponent is NULL; a JSON string counts when it is a plain
+    JSON numbers give their value, except that an integer feature with a
+    fraction is NULL; a JSON string counts when it is a plain
     number of the feature's kind. Anything else is NULL.
     """
     kind = F.schema_of_variant(value)
     text = F.try_variant_get(value, "$", "string")
+    numeric = kind.isin(*INTEGER_KINDS) | kind.startswith("DECIMAL") | kind.isin("DOUBLE", "FLOAT")
+    number = F.try_variant_get(value, "$", "double")
     if name in FRACTIONAL_FEATURES:
-        numeric = kind.isin(*INTEGER_KINDS) | kind.startswith("DECIMAL") | kind.isin("DOUBLE", "FLOAT")
-        number = F.try_variant_get(value, "$", "double")
         return (
             F.when(numeric & (F.abs(number) < F.lit(float("inf"))), number)
             .when(kind == "STRING", rx.parse_decimal_text(text))
         )
     return (
         F.when(kind.isin(*INTEGER_KINDS), F.try_variant_get(value, "$", "int"))
+        .when(numeric & (number == F.floor(number)), number.try_cast("int"))
         .when(kind == "STRING", rx.parse_integer_text(text))
     )
 
 
 def parse_batches(batches: DataFrame) -> DataFrame:
-    """Distinct batches with their payload parsed to an array of variants.
+    """Distinct batches with their payload split into an array of JSON texts.
 
     ``elements`` is NULL when the payload is not valid JSON or not an array.
+    The payload is read inside an outer array that must end up with one
+    element, so anything before or after it makes it invalid. Records are parsed
+    one by one later; their number and size are not limited.
     """
     distinct = batches.dropDuplicates(["batch_id"])
-    parsed = F.try_parse_json(F.col("payload"))
+    outer = F.from_json(F.concat(F.lit("["), "payload", F.lit("]")), "array<array<string>>")
     return distinct.select(
         "batch_id",
         "received_at",
         "source",
-        F.try_variant_get(parsed, "$", "array<variant>").alias("elements"),
+        F.when(F.size(outer) == 1, F.get(outer, F.lit(0))).alias("elements"),
     )
 
 
@@ -125,11 +129,12 @@ def expand_batches(parsed: DataFrame) -> DataFrame:
 
     ``record_index`` is the 0-based position in the array. Missing keys and
     JSON null give NULL; extra keys are ignored; an empty array gives no rows.
+    An object that repeats a key has no defined values: all its fields are NULL.
     """
     exploded = parsed.where(F.col("elements").isNotNull()).select(
         "batch_id", F.posexplode("elements").alias("record_index", "element")
     )
-    objects = exploded.where(F.schema_of_variant("element").startswith("OBJECT"))
+    objects = exploded.where(F.col("element").startswith("{")).withColumn("element", F.try_parse_json("element"))
     return objects.select(
         "batch_id",
         F.col("record_index").cast("int").alias("record_index"),

@@ -110,10 +110,15 @@ def hourly_payment_patterns(pay: DataFrame) -> DataFrame:
 
 def payment_cash_flow(pay: DataFrame) -> DataFrame:
     """Value ordered and first-month cash inflow: each payment books exactly one
-    instalment in its purchase month and nothing later."""
+    instalment in its purchase month and nothing later.
+
+    The instalments are added as decimals, so the sum does not depend on the
+    order in which tasks finish."""
     return pay.groupBy(*MONTHLY_PAYMENT_KEYS).agg(
         _sum_money("payment_value").alias("total_order_value"),
-        F.sum("monthly_installment_amount").alias("estimated_monthly_cash_inflow"),
+        F.sum(F.col("monthly_installment_amount").cast("decimal(38,18)")).cast("double").alias(
+            "estimated_monthly_cash_inflow"
+        ),
         F.count(F.lit(1)).alias("transaction_count"),
         F.avg("payment_installments").alias("avg_installments"),
     )

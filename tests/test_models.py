@@ -108,3 +108,13 @@ def test_registry_after_promotion_keeps_history(spark, sf001):
     else:
         assert len(added) == 1 and added[0].version_id == max(old_ids) + 1 and added[0].model == decision
         assert reg.load_model(added[0].model_path) is not None
+
+
+def test_the_network_is_scaled_by_all_training_rows(spark, sf001):
+    records = fe.complete_records(load_source(spark, sf001, "heart_records")).where("patient_id % 6 = 0")
+    train, validation = records.where("patient_id % 4 > 0"), records.where("patient_id % 4 = 0")
+    inputs = []
+    for model in (tr.fit_mlp(train, validation, max_passes=2), tr.fit_mlp(records, max_passes=2)):
+        row = model.transform(records.orderBy("patient_id").limit(1)).first()
+        inputs.append(list(row[tr.VECTOR].toArray()))
+    assert inputs[0] == pytest.approx(inputs[1])

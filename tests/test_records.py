@@ -137,3 +137,20 @@ def test_scoring_quarantine_names_batches_and_fields(spark):
     assert [(r.batch_id, r.record_index) for r in got] == [(1, 1), (2, None), (3, None)]
     assert got[0].missing_fields == ["sex", "ca", "thal"]
     assert got[1].missing_fields is None and got[1].reason == got[2].reason
+
+
+def test_batches_with_more_than_one_array_or_a_repeated_key(spark):
+    record = {n: 1 for n in FEATURES}
+    text = json.dumps(record)
+    rows = [
+        _batch(1, f"[{text}][{text}]"),
+        _batch(2, f"[{text}],[{text}]"),
+        _batch(3, f"[{text}] and more"),
+        _batch(4, f'[{text}, {text[:-1]}, "age": 2}}]'),
+        _batch(5, f"[{text.replace('"age": 1', '"age": 6e1')}]"),
+        _batch(6, f"[{text.replace('"age": 1', '"age": 6.5')}]"),
+    ]
+    parsed = ops.parse_batches(spark.createDataFrame(rows, schemas.SCORING_BATCHES))
+    assert sorted(r.batch_id for r in ops.unparsable_batches(parsed).collect()) == [1, 2, 3]
+    ages = {(r.batch_id, r.record_index): r.age for r in ops.expand_batches(parsed).collect()}
+    assert ages == {(4, 0): 1, (4, 1): None, (5, 0): 60, (6, 0): None}
