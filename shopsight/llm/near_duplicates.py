@@ -38,6 +38,7 @@ from pyspark.sql import functions as F
 
 from shopsight.llm.components import components
 from shopsight.llm.hash_filter import HashFilter
+from shopsight.llm.selection import split_by_id
 from shopsight.llm.stored import stored
 from shopsight.llm.texts import FOLDED_SPACED_WORDS, mix, sequence_hashes, text_blocks, words_of
 
@@ -92,12 +93,12 @@ def _unique_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.nd
 
 
 def bitmap(shingles: np.ndarray) -> np.ndarray:
-    """Parity of the shingles in each of at least twice as many slots as there are shingles, as bytes.
+    """Parity of the shingles in each of at least as many slots as there are shingles, as bytes.
 
     Two bitmaps of one width differ in no more slots than their sets differ in
     shingles, which rules most unlinked pairs out. A wider bitmap folds in half.
     """
-    width = 64 << (4 * len(shingles) >> 6).bit_length()
+    width = 64 << (len(shingles) >> 6).bit_length()
     slots = np.bincount((shingles & np.uint64(width - 1)).view(np.int64), minlength=width)
     return np.packbits(slots & 1 == 1, bitorder="little")
 
@@ -437,8 +438,13 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
 def one_of_each(docs: DataFrame) -> DataFrame:
     """The document with the smallest id of every group, unchanged; rows that repeat its id go too."""
-    kept = near_duplicates(docs).where(F.col("doc_id") == F.col("component_id")).select(F.col("doc_id").alias("_kept_id"))
-    return docs.join(kept.distinct(), F.col("doc_id") == F.col("_kept_id"), "left_semi").dropDuplicates(["doc_id"])
+    groups = stored(near_duplicates(docs))
+    gone = groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id").distinct()
+    repeated = groups.where(F.col("doc_id").isNotNull()).groupBy("doc_id").count().where(F.col("count") > 1).select("doc_id")
+    others, touched = split_by_id(docs, stored(gone.unionByName(repeated)))
+    gone = gone.select(F.col("doc_id").alias("_gone_id"))
+    left = touched.join(gone, F.col("doc_id") == F.col("_gone_id"), "left_anti")
+    return others.unionByName(left.dropDuplicates(["doc_id"]))
 
 
 def document_groups(spark, data_dir: str) -> DataFrame:

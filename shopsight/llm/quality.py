@@ -31,6 +31,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shopsight.llm.selection import without_ids
 from shopsight.llm.stored import stored
 from shopsight.llm.texts import (
     LINES,
@@ -291,9 +292,8 @@ def quality_rules(docs: DataFrame) -> DataFrame:
 
 
 def kept_documents(docs: DataFrame) -> DataFrame:
-    """The documents that ``quality_rules`` keeps, unchanged."""
-    kept = quality_rules(docs).where("kept").select(F.col("doc_id").alias("_kept_id"))
-    return docs.join(kept, F.col("doc_id") == F.col("_kept_id"), "left_semi")
+    """The documents that ``quality_rules`` keeps, unchanged; of repeated ids none if one is rejected."""
+    return without_ids(docs, quality_rules(docs).where(~F.col("kept")))
 
 
 def document_quality(spark, data_dir: str) -> DataFrame:
