@@ -29,8 +29,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Pages at most that the weights are learned from.
-LABELLED_PAGES = 2000
+#: Pages at most that the weights are learned from; the driver reads them.
+LABELLED_PAGES = 500
 
 #: Words in element names, classes, ids and roles that stand for anything but the main text.
 USUAL_CLUTTER = frozenset(
@@ -156,21 +156,12 @@ def extract(page: str, weights: PageWeights) -> str:
 def learn_weights(pages: DataFrame, most_pages: int = LABELLED_PAGES) -> PageWeights:
     """Weights from up to ``most_pages`` pages that have an ``article`` element."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        inside, every = Counter(), Counter()
-        for batch in batches:
-            for page in batch["html"]:
-                for total, own in zip((inside, every), count_words(page.as_py()), strict=True):
-                    total.update(own)
-        kinds = list(every)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(kinds, pa.string()), pa.array([inside[k] for k in kinds], pa.int64()), pa.array([every[k] for k in kinds], pa.int64())],
-            ["kind", "inside", "words"],
-        )
-
-    labelled = pages.select(F.col("html").cast("string")).where(F.col("html").rlike("(?i)<article[\\s>]")).limit(most_pages)
-    counts = labelled.mapInArrow(count, "kind string, inside long, words long").groupBy("kind").sum("inside", "words").collect()
-    return PageWeights({kind: inside / words for kind, inside, words in counts if words >= 20})
+    labelled = pages.select(F.col("html").cast("string")).where(F.col("html").rlike("(?i)<article[\\s>]"))
+    inside, every = Counter(), Counter()
+    for page in labelled.take(most_pages):
+        for total, own in zip((inside, every), count_words(page.html), strict=True):
+            total.update(own)
+    return PageWeights({kind: inside[kind] / words for kind, words in every.items() if words >= 20})
 
 
 def main_texts(pages: DataFrame, weights: PageWeights) -> DataFrame:
