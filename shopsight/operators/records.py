@@ -27,12 +27,13 @@ def parse_forms(forms: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     number (integers within 32 bits; ``oldpeak`` a finite plain decimal).
     NULL, empty and malformed fields are invalid and parse to NULL.
     """
-    distinct = forms.dropDuplicates(["form_id"])
-    parsed = distinct.select(
+    typed = forms.select(
         "form_id",
         *keep,
         *[rx.parse_feature_text(name, rx.strip_blanks(F.col(name))).alias(name) for name in FEATURES],
     )
+    # Copies go once the values are numbers, which Spark groups by hash; texts it would sort.
+    parsed = typed.dropDuplicates(["form_id"])
     invalid = rx.named_list((name, F.col(name).isNull()) for name in FEATURES)
     return parsed.select(
         "form_id",
@@ -100,47 +101,45 @@ def _feature_from_variant(name: str, value: Column) -> Column:
 
 
 def parse_batches(batches: DataFrame) -> DataFrame:
-    """Distinct batches with their payload split into an array of JSON texts.
+    """One typed row per JSON object of every distinct batch, and one row with
+    ``parsable`` false for a batch whose payload is not a valid JSON array.
 
-    ``elements`` is NULL when the payload is not valid JSON or not an array.
     The payload is read inside an outer array that must end up with one
-    element, so anything before or after it makes it invalid. Records are parsed
-    one by one later; their number and size are not limited.
+    element, so anything before or after it makes it invalid. It is split into JSON
+    texts that are parsed one by one; their number and size are not limited.
+    ``record_index`` is the 0-based position in the array. Missing keys and
+    JSON null give NULL; extra keys are ignored; an empty array gives no rows.
+    An object that repeats a key has no defined values: all its fields are NULL.
     """
     distinct = batches.dropDuplicates(["batch_id"])
     outer = F.from_json(F.concat(F.lit("["), "payload", F.lit("]")), "array<array<string>>")
-    return distinct.select(
-        "batch_id",
-        "received_at",
-        "source",
-        F.when(F.size(outer) == 1, F.get(outer, F.lit(0))).alias("elements"),
+    batch = ["batch_id", "received_at", "source"]
+    split = distinct.select(*batch, F.when(F.size(outer) == 1, F.get(outer, F.lit(0))).alias("elements"))
+    elements = split.select(
+        *batch,
+        F.col("elements").isNotNull().alias("parsable"),
+        F.posexplode_outer("elements").alias("record_index", "element"),
+    )
+    kept = elements.where(~F.col("parsable") | F.col("element").startswith("{"))
+    return kept.withColumn("element", F.try_parse_json("element")).select(
+        *batch,
+        "parsable",
+        F.col("record_index").cast("int").alias("record_index"),
+        *[_feature_from_variant(name, _variant_field(F.col("element"), name)).alias(name)
+          for name in FEATURES],
     )
 
 
 def unparsable_batches(parsed: DataFrame) -> DataFrame:
     """Quarantine: batches whose payload is not a valid JSON array."""
-    return parsed.where(F.col("elements").isNull()).select(
+    return parsed.where(~F.col("parsable")).select(
         "batch_id", "received_at", "source", F.lit("payload is not a valid JSON array").alias("reason")
     )
 
 
 def expand_batches(parsed: DataFrame) -> DataFrame:
-    """One typed row per JSON object of every valid batch, fields bound by name.
-
-    ``record_index`` is the 0-based position in the array. Missing keys and
-    JSON null give NULL; extra keys are ignored; an empty array gives no rows.
-    An object that repeats a key has no defined values: all its fields are NULL.
-    """
-    exploded = parsed.where(F.col("elements").isNotNull()).select(
-        "batch_id", F.posexplode("elements").alias("record_index", "element")
-    )
-    objects = exploded.where(F.col("element").startswith("{")).withColumn("element", F.try_parse_json("element"))
-    return objects.select(
-        "batch_id",
-        F.col("record_index").cast("int").alias("record_index"),
-        *[_feature_from_variant(name, _variant_field(F.col("element"), name)).alias(name)
-          for name in FEATURES],
-    )
+    """The records of the valid batches."""
+    return parsed.where("parsable").select("batch_id", "record_index", *FEATURES)
 
 
 def unscorable_records(records: DataFrame) -> DataFrame:

@@ -47,17 +47,24 @@ def rule_risk_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     return records.select("patient_id", risk.alias("risk"), rx.verdict_text(risk).alias("result"))
 
 
-def expand_scoring_batches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed records of every valid batch; unparsable batches go to quarantine."""
+def _parsed_batches(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
+    """The parsed scoring batches as written to ``folder``, so each payload is parsed once."""
     parsed = ops.parse_batches(load_source(spark, data_dir, "scoring_batches"))
-    publish_table(ops.unparsable_batches(parsed), f"{run_folder(spark, 'batches')}/quarantine")
+    return spark.read.parquet(publish_table(parsed, f"{folder}/parsed_records"))
+
+
+def expand_scoring_batches(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
+    """Typed records of every valid batch; unparsable batches go to ``quarantine`` in ``out_root``."""
+    folder = out_root or run_folder(spark, "batches")
+    parsed = _parsed_batches(spark, data_dir, folder)
+    publish_table(ops.unparsable_batches(parsed), f"{folder}/quarantine")
     return ops.expand_batches(parsed)
 
 
 def scoring_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """The batches and records that batch scoring cannot score, with the reason:
     payloads that are not a JSON array, and records missing a usable feature."""
-    return ops.scoring_quarantine(ops.parse_batches(load_source(spark, data_dir, "scoring_batches")))
+    return ops.scoring_quarantine(_parsed_batches(spark, data_dir, run_folder(spark, "batches")))
 
 
 # --- the same results in SQL ---------------------------------------------------------
