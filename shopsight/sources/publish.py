@@ -1,17 +1,22 @@
-"""Publishing report tables so that each run replaces the previous one whole.
-
-A report is never overwritten in place: every run writes a complete new
-version into its own folder ``<target>/v=<utc time>-<random>``. Spark's
-output committer moves the files into that folder and writes the ``_SUCCESS``
-marker only when the whole job has committed, so a failed run leaves a folder
-without a marker. Readers pick the newest folder that has the marker, which
-makes the switch from old to new contents atomic: nobody sees half a table or
-a mix of two runs. Earlier versions stay on storage for rollback; removing
-them is an operator's retention decision, not part of a run.
+"""Publishing tables whole: a run's output appears when it is complete, or not at all.
+
+``write_table`` replaces the table at a lasting path, which any reader opens as
+plain files. The new content is written beside it, in a folder that readers
+skip, and takes its place by renaming once it is complete; the former content
+moves to ``_former`` next to the table and stays there until an operator removes
+it. Between the two renames a reader finds no table, never a mix of two. On
+object stores renaming copies files, which makes that gap longer. One writer
+at a time is assumed.
+
+``publish_table`` keeps every version in a folder of its own,
+``<target>/v=<utc time>-<random>``, for outputs that may be written twice, like a
+stream's micro-batches. Spark writes the ``_SUCCESS`` marker when the whole job
+has committed, and ``read_published`` takes the newest folder that has it.
 """
 
 from __future__ import annotations
 
+import os
 import time
 import uuid
 from urllib.parse import urlparse
@@ -19,6 +24,8 @@ from urllib.parse import urlparse
 import pyarrow.fs as pafs
 from pyspark.sql import DataFrame, SparkSession
 
+from shopsight.sources.files import exists, move
+
 VERSION_PREFIX = "v="
 COMMIT_MARKER = "_SUCCESS"
 
@@ -93,5 +100,19 @@ def read_published(spark: SparkSession, target: str, fmt: str = "parquet") -> Da
 
 
 def write_table(df: DataFrame, target: str, fmt: str = "parquet", **options) -> str:
-    """Replace a report table whole; an alias of :func:`publish_table`."""
-    return publish_table(df, target, fmt, **options)
+    """Replace the table at ``target`` by the rows of ``df``; returns ``target``."""
+    spark = df.sparkSession
+    folder, name = os.path.split(target.rstrip("/"))
+    version = new_version_name()
+    written, former = f"{folder}/_new/{name}/{version}", f"{folder}/_former/{name}/{version}"
+    df.write.format(fmt).options(**options).mode("errorifexists").save(written)
+    replaces = exists(spark, target)
+    if replaces:
+        move(spark, target, former)
+    try:
+        move(spark, written, target)
+    except Exception:
+        if replaces:
+            move(spark, former, target)
+        raise
+    return target

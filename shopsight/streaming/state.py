@@ -89,5 +89,5 @@ def read_partitioned_batches(
 
 def latest_batch(root: str, before: int | None = None) -> str | None:
     """Folder of the newest committed batch output (below ``before``)."""
-    found = [b for b in committed_batches(root) if before is None or b < before]
-    return committed_batches(root)[max(found)] if found else None
+    found = {b: path for b, path in committed_batches(root).items() if before is None or b < before}
+    return found[max(found)] if found else None
