@@ -47,6 +47,14 @@ def load_model(path: str) -> PipelineModel:
     return PipelineModel.load(path)
 
 
+def production_model(spark: SparkSession, registry_path: str) -> PipelineModel:
+    """The saved model of the registry's newest version."""
+    newest = read_registry(spark, registry_path).agg(F.max_by("model_path", "version_id").alias("path")).first()
+    if newest["path"] is None:
+        raise LookupError(f"no published model in {registry_path}")
+    return load_model(newest["path"])
+
+
 def publish_model(
     spark: SparkSession,
     decision: str,

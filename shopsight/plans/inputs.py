@@ -64,6 +64,6 @@ class Commerce:
         return facts.payment_fact(self.orders, self.payments)
 
 
-def load_commerce(spark: SparkSession, data_dir: str) -> Commerce:
+def load_commerce(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> Commerce:
     """The commerce sources of ``data_dir``, read with their declared schemas on first use."""
-    return Commerce(lambda name: load_source(spark, data_dir, name))
+    return Commerce(lambda name: load_source(spark, data_dir, name, fmt))

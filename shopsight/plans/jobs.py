@@ -2,11 +2,12 @@
 category sales and payment behaviour reports.
 
 Each job reads its sources with declared schemas, builds one shared fact,
-keeps it (memory, spilling to disk) while several reports read it, publishes
-every report as a new atomic version (see ``sources.publish``) and reports
+keeps the columns its reports use (memory, spilling to disk) while they read it,
+replaces every report table whole (see ``sources.publish``) and reports
 row counts per stage. A rerun on the same input publishes identical contents.
-Published tables live under the session's shared checkpoint folder unless an
-output folder is given.
+Published tables live below ``spark.checkpoint.dir``, where the next session
+replaces them, unless an output folder is given. ``source_format`` is ``parquet``
+or ``csv``.
 """
 
 from __future__ import annotations
@@ -18,8 +19,8 @@ from pyspark.sql import functions as F
 from shopsight.operators import facts, reports, trends
 from shopsight.plans import inputs
 from shopsight.plans.inputs import Commerce, load_commerce
-from shopsight.session import workspace
-from shopsight.sources.publish import publish_table, read_published
+from shopsight.session import output_folder
+from shopsight.sources.publish import write_table
 from shopsight.sources.readers import load_source
 from shopsight.sources.schemas import COMMERCE_SOURCES
 
@@ -44,6 +45,16 @@ def _stacked_counts(df: DataFrame, stages: dict[str, Column | None]) -> DataFram
     return agg.selectExpr(f"stack({len(stages)}, {pairs}) AS (stage, row_count)")
 
 
+# What the reports read of each fact.
+SALES_REPORT_COLUMNS = (
+    "order_id", "product_id", "price", "freight_value", "total_revenue",
+    "year_month", "year", "quarter", "category_final",
+)
+PAYMENT_REPORT_COLUMNS = (
+    "order_id", "payment_type", "payment_installments", "payment_value", "year_month", "hour",
+    "payment_range", "installment_category", "monthly_installment_amount",
+)
+
 SALES_SOURCES = (inputs.ORDERS, inputs.ITEMS, inputs.PRODUCTS, inputs.TRANSLATION)
 PAYMENT_SOURCES = (inputs.ORDERS, inputs.PAYMENTS)
 
@@ -105,7 +116,7 @@ def stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def _publish_counted(df: DataFrame, target: str, name: str) -> tuple[str, int]:
     """Publish ``df`` and count its rows in the same pass."""
     obs = Observation(name)
-    path = publish_table(df.observe(obs, F.count(F.lit(1)).alias("rows")), target)
+    path = write_table(df.observe(obs, F.count(F.lit(1)).alias("rows")), target)
     return path, obs.get["rows"]
 
 
@@ -116,10 +127,10 @@ def _counts_frame(spark: SparkSession, counts: dict[str, int]) -> DataFrame:
 def run_category_sales(c: Commerce, out_root: str) -> dict[str, str]:
     """Build the sales fact once, publish the three category reports and the stage counts.
 
-    Returns the published folder of every table.
+    Returns the path of every table.
     """
     spark = c.orders.sparkSession
-    fact = c.sales_fact().persist(StorageLevel.MEMORY_AND_DISK)
+    fact = c.sales_fact().select(*SALES_REPORT_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         monthly = reports.monthly_category_sales(fact)
         outputs = {
@@ -142,7 +153,7 @@ def run_category_sales(c: Commerce, out_root: str) -> dict[str, str]:
         "orders_loaded", "items_loaded", "products_loaded", "translations_loaded",
         "delivered_orders", "complete_items", "categorized_products",
     ))
-    paths["stage_counts"] = publish_table(
+    paths["stage_counts"] = write_table(
         sources.unionByName(_counts_frame(spark, counts)), f"{out_root}/category_sales_stage_counts"
     )
     return paths
@@ -150,7 +161,7 @@ def run_category_sales(c: Commerce, out_root: str) -> dict[str, str]:
 
 def run_payment_analysis(c: Commerce, out_root: str) -> dict[str, str]:
     spark = c.orders.sparkSession
-    fact = c.payment_fact().persist(StorageLevel.MEMORY_AND_DISK)
+    fact = c.payment_fact().select(*PAYMENT_REPORT_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         monthly = reports.payment_monthly_trends(fact)
         outputs = {
@@ -178,33 +189,45 @@ def run_payment_analysis(c: Commerce, out_root: str) -> dict[str, str]:
     sources = source_stage_counts(c, PAYMENT_SOURCES, keep=(
         "orders_loaded", "payments_loaded", "payable_orders", "positive_payments",
     ))
-    paths["stage_counts"] = publish_table(
+    paths["stage_counts"] = write_table(
         sources.unionByName(_counts_frame(spark, counts)), f"{out_root}/payment_analysis_stage_counts"
     )
     return paths
 
 
-def category_sales_job(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
+def category_sales_job(
+    spark: SparkSession, data_dir: str, out_root: str | None = None, source_format: str = "parquet"
+) -> DataFrame:
     """Publish the three category reports; returns the published monthly performance table."""
-    out_root = out_root or workspace(spark, "reports")
-    paths = run_category_sales(load_commerce(spark, data_dir), out_root)
+    out_root = out_root or output_folder(spark, "reports")
+    paths = run_category_sales(load_commerce(spark, data_dir, source_format), out_root)
     return spark.read.parquet(paths["category_monthly_performance"])
 
 
-def payment_analysis_job(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
+def category_sales_stage_counts(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
+    """Run the category sales job and return the row counts it publishes beside its reports."""
+    out_root = out_root or output_folder(spark, "reports")
+    return spark.read.parquet(run_category_sales(load_commerce(spark, data_dir), out_root)["stage_counts"])
+
+
+def payment_analysis_job(
+    spark: SparkSession, data_dir: str, out_root: str | None = None, source_format: str = "parquet"
+) -> DataFrame:
     """Publish the six payment reports; returns the published growth trends table."""
-    out_root = out_root or workspace(spark, "reports")
-    paths = run_payment_analysis(load_commerce(spark, data_dir), out_root)
+    out_root = out_root or output_folder(spark, "reports")
+    paths = run_payment_analysis(load_commerce(spark, data_dir, source_format), out_root)
     return spark.read.parquet(paths["payment_growth_trends"])
 
 
-def commerce_ingest(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
+def commerce_ingest(
+    spark: SparkSession, data_dir: str, out_root: str | None = None, source_format: str = "parquet"
+) -> DataFrame:
     """Copy the five commerce sources, checked against their declared schemas,
     into typed tables and report how many rows each held."""
-    out_root = out_root or workspace(spark, "typed")
+    out_root = out_root or output_folder(spark, "typed")
     counts = []
     for name in COMMERCE_SOURCES:
-        df = load_source(spark, data_dir, name)
+        df = load_source(spark, data_dir, name, source_format)
         _, rows = _publish_counted(df, f"{out_root}/{name}", f"ingest_{name}")
         counts.append((name, rows))
     return spark.createDataFrame(counts, "source_table string, row_count bigint")
@@ -212,8 +235,6 @@ def commerce_ingest(spark: SparkSession, data_dir: str, out_root: str | None = N
 
 def overwrite_report_table(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Publish the all-time category report to ``target``, replacing it whole, and read it back."""
-    target = target or workspace(spark, "reports", "category_overall_performance_table")
+    target = target or output_folder(spark, "reports", "category_overall_performance_table")
     overall = reports.category_overall_performance(load_commerce(spark, data_dir).sales_fact())
-    publish_table(overall, target)
-    return read_published(spark, target)
-
+    return spark.read.parquet(write_table(overall, target))

@@ -18,6 +18,7 @@ from shopsight.models import registry as reg
 from shopsight.models import training as tr
 from shopsight.operators import records as rops
 from shopsight.session import run_folder
+from shopsight.sources.files import exists
 from shopsight.sources.publish import publish_table
 from shopsight.sources.readers import load_source
 from shopsight.sources.schemas import FEATURES, LABEL
@@ -95,9 +96,13 @@ SPECS = {"MLP": tr.NEURAL_NETWORK, "XGB": tr.BOOSTED_TREES}
 
 
 def holdout_metrics_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both models' metrics on the test rows, one row for each model."""
     rows = _with_split(spark, data_dir, three_way=True).cache()
-    scores = _holdout_scores(rows, _fit_split_models(rows))
-    return mx.metrics_report(scores, SPECS)
+    try:
+        report = mx.metrics_report(_holdout_scores(rows, _fit_split_models(rows)), SPECS)
+        return spark.createDataFrame(report.collect(), report.schema)
+    finally:
+        rows.unpersist()
 
 
 # --- training on all rows -----------------------------------------------------------
@@ -160,28 +165,37 @@ def promote(spark: SparkSession, records: DataFrame, registry_path: str, model_r
         rows.unpersist()
 
 
-def _promotion_run(spark: SparkSession, data_dir: str):
-    """One train-and-promote run against a copy of the registry history.
+def _promotion_run(
+    spark: SparkSession, data_dir: str, registry_path: str | None = None, model_root: str | None = None
+):
+    """One train-and-promote run on the registry at ``registry_path``, which starts
+    from the ``model_registry`` table where it does not exist yet. Without a path the
+    run works on a copy of that table.
 
     Returns ``(holdout accuracies, publication, registry path)``.
     """
-    folder = run_folder(spark, "promotion")
-    registry_path = f"{folder}/model_registry"
-    reg.seed_registry(load_source(spark, data_dir, "model_registry"), registry_path)
-    acc, pub = promote(spark, load_source(spark, data_dir, "heart_records"), registry_path, f"{folder}/models")
+    registry_path = (registry_path or f"{run_folder(spark, 'promotion')}/model_registry").rstrip("/")
+    if not exists(spark, registry_path):
+        reg.seed_registry(load_source(spark, data_dir, "model_registry"), registry_path)
+    records = load_source(spark, data_dir, "heart_records")
+    acc, pub = promote(spark, records, registry_path, model_root or f"{registry_path}-models")
     return acc, pub, registry_path
 
 
-def train_and_promote(spark: SparkSession, data_dir: str) -> DataFrame:
-    acc, pub, _ = _promotion_run(spark, data_dir)
+def train_and_promote(
+    spark: SparkSession, data_dir: str, registry_path: str | None = None, model_root: str | None = None
+) -> DataFrame:
+    acc, pub, _ = _promotion_run(spark, data_dir, registry_path, model_root)
     return spark.createDataFrame(
         [(r["model"], r["holdout_accuracy"], pub.decision) for r in acc],
         "model string, holdout_accuracy double, decision string",
     )
 
 
-def publish_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    _, pub, _ = _promotion_run(spark, data_dir)
+def publish_model(
+    spark: SparkSession, data_dir: str, registry_path: str | None = None, model_root: str | None = None
+) -> DataFrame:
+    _, pub, _ = _promotion_run(spark, data_dir, registry_path, model_root)
     return spark.createDataFrame(
         [(pub.decision, pub.published, pub.version_id)],
         "decision string, published boolean, version_id bigint",
@@ -202,9 +216,12 @@ def score_batches(model: PipelineModel, batches: DataFrame, quarantine_root: str
     """Score every scorable record of the batches; publish what cannot be scored.
 
     Unparsable payloads and records with a missing or malformed feature go to
-    two quarantine tables under ``quarantine_root`` with a reason.
+    two quarantine tables under ``quarantine_root`` with a reason. The payloads
+    are parsed once, into a table beside those.
     """
-    parsed = rops.parse_batches(batches)
+    parsed = batches.sparkSession.read.parquet(
+        publish_table(rops.parse_batches(batches), f"{quarantine_root}/parsed_records")
+    )
     records = rops.expand_batches(parsed)
     publish_table(rops.unparsable_batches(parsed), f"{quarantine_root}/unparsable_batches")
     publish_table(rops.unscorable_records(records), f"{quarantine_root}/unscorable_records")
@@ -213,10 +230,16 @@ def score_batches(model: PipelineModel, batches: DataFrame, quarantine_root: str
                          (F.col("probability") > 0.5).alias("prediction"))
 
 
-def batch_risk_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score the received JSON batches with a boosted-tree model fitted on the
-    labelled records; publish the scored rows and return them as written."""
-    model = tr.fit_boosted_trees(_records(spark, data_dir))
+def batch_risk_scoring(spark: SparkSession, data_dir: str, registry_path: str | None = None) -> DataFrame:
+    """Score the received JSON batches; publish the scored rows and return them as written.
+
+    The model is the production model of the registry at ``registry_path``, or
+    without one boosted trees fitted on the labelled records.
+    """
+    if registry_path:
+        model = reg.production_model(spark, registry_path)
+    else:
+        model = tr.fit_boosted_trees(_records(spark, data_dir))
     batches = load_source(spark, data_dir, "scoring_batches")
     folder = run_folder(spark, "batch-scoring")
     scored = score_batches(model, batches, f"{folder}/quarantine")

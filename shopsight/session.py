@@ -8,11 +8,12 @@ job (nothing is dropped as late) and so must live on disk, not on the heap. On a
 number of shuffle partitions that keeps a partition around 128-256 MB at the
 target scale; AQE coalesces the small ones.
 
-``workspace`` names the folder for published tables, models and stream
+``workspace`` names the folder for one session's working tables, models and stream
 progress: the session's ``spark.checkpoint.dir``, which on a cluster must be
 shared storage that outlives executors. Only a local-mode session without one
 (a local test) gets a fresh local folder registered as its checkpoint folder;
-a cluster session without one is an error.
+a cluster session without one is an error. ``output_folder`` names the folder for
+tables that later sessions replace.
 """
 
 from __future__ import annotations
@@ -29,7 +30,7 @@ ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBSta
 def build_session(
     master: str | None = None,
     app_name: str = "shopsight",
-    shuffle_partitions: int = 8,
+    shuffle_partitions: int | None = None,
     extra: dict[str, str] | None = None,
 ) -> SparkSession:
     builder = SparkSession.builder.appName(app_name)
@@ -38,15 +39,18 @@ def build_session(
     settings = {
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
-        "spark.sql.shuffle.partitions": str(shuffle_partitions),
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.ansi.enabled": "true",
         "spark.sql.session.timeZone": "UTC",
+        # Groups whose distinct-count sketches a task keeps before it sorts instead.
+        "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
         "spark.sql.streaming.stateStore.providerClass": ROCKSDB_STATE_STORE,
     }
+    if shuffle_partitions:
+        settings["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     settings.update(extra or {})
     for key, value in settings.items():
         builder = builder.config(key, value)
@@ -87,6 +91,15 @@ def workspace(spark: SparkSession, *parts: str) -> str:
     return "/".join([root, WORKSPACE_SUBDIR, *parts])
 
 
+def output_folder(spark: SparkSession, *parts: str) -> str:
+    """A folder for published tables, the same in every session with this ``spark.checkpoint.dir``.
+
+    Spark adds a folder of the session's own to the checkpoint location; this one does not use it.
+    """
+    root = spark.conf.get("spark.checkpoint.dir", None) or checkpoint_root(spark)
+    return "/".join([root.rstrip("/"), WORKSPACE_SUBDIR, *parts])
+
+
 def run_folder(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job``; nothing else writes there."""
     return workspace(spark, "runs", f"{job}-{uuid.uuid4().hex[:12]}")

@@ -49,15 +49,19 @@ def load_table(
     return df
 
 
-def load_source(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one of the known sources from a folder of ``<name>.parquet`` tables."""
+def load_source(spark: SparkSession, data_dir: str, name: str, fmt: str = "parquet") -> DataFrame:
+    """Read one of the known sources from a folder of ``<name>.parquet`` or, with
+    ``fmt="csv"``, of headered ``<name>.csv`` tables."""
+    if fmt == "csv":
+        return read_csv(spark, f"{data_dir.rstrip('/')}/{name}.csv", ALL_SOURCES[name])
     return load_table(spark, table_path(data_dir, name), ALL_SOURCES[name], name=name)
 
 
 def read_csv(
     spark: SparkSession, path: str, schema: StructType | None = None, **options
 ) -> DataFrame:
-    """Read headered CSV. With a schema, the header must name the same columns.
+    """Read headered CSV. With a schema, the header must name the same columns,
+    and a value that is not of its column's type fails the query that reads it.
 
     Values keep their outer spaces: a category with a stray space is a
     different value, not a cleaned one. Without a schema the types are
@@ -72,7 +76,7 @@ def read_csv(
     )
     if schema is None:
         return reader.option("inferSchema", "true").csv(path)
-    return reader.option("enforceSchema", "false").schema(schema).csv(path)
+    return reader.option("enforceSchema", "false").option("mode", "FAILFAST").schema(schema).csv(path)
 
 
 def read_json_records(
@@ -80,9 +84,13 @@ def read_json_records(
 ) -> DataFrame:
     """Read files that each hold a JSON array of flat records, one row per record.
 
-    Fields bind by name, so key order inside the objects does not matter.
+    Fields bind by name, so key order inside the objects does not matter. A file
+    that is cut off, holds anything beside its array or has a value of another type
+    fails the query. One task reads a whole file, so split large inputs into files.
     """
     raw = spark.read.option("wholetext", "true").text(path)
-    return raw.select(
-        F.inline(F.from_json("value", ArrayType(schema)))
-    ).select(*[f.name for f in schema.fields])
+    # Inside an outer array, text before or after the file's own array is an error or a second element.
+    wrapped = F.concat(F.lit("["), "value", F.lit("]"))
+    arrays = F.from_json(wrapped, ArrayType(ArrayType(schema)), {"mode": "FAILFAST"})
+    only = F.when(F.size("arrays") == 1, F.col("arrays")[0]).otherwise(F.raise_error(F.lit("a file must hold one JSON array")))
+    return raw.select(arrays.alias("arrays")).select(F.inline(only)).select(*[f.name for f in schema.fields])

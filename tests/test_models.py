@@ -93,7 +93,12 @@ def test_publish_appends_after_saving(spark, sf001, scratch):
     pub = reg.publish_model(spark, "XGB", {"XGB": model}, metrics, registry_path, f"{scratch}/models")
     assert pub.published and pub.version_id == 1
     newest = reg.read_registry(spark, registry_path).first()
-    assert newest.model_path == pub.model_path and reg.load_model(pub.model_path) is not None
+    assert newest.model_path == pub.model_path
+
+    later = tr.fit_boosted_trees(rows, trees=2)
+    assert reg.publish_model(spark, "XGB", {"XGB": later}, metrics, registry_path, f"{scratch}/models").version_id == 2
+    production = reg.production_model(spark, registry_path)
+    assert production.stages[-1].getNumTrees == 2
 
 
 def test_registry_after_promotion_keeps_history(spark, sf001):

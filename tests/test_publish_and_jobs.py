@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from shopsight.operators import reports
 from shopsight.plans import jobs, payments, sales
 from shopsight.plans.inputs import Commerce
-from shopsight.sources.publish import committed_versions, publish_table, read_published
+from shopsight.session import output_folder
+from shopsight.sources.publish import committed_versions, publish_table, read_published, write_table
 from shopsight.sources.readers import SchemaMismatch, load_source, load_table
 from shopsight.sources.schemas import PAYMENTS
 from tests.conftest import rows_of
@@ -27,6 +28,44 @@ def test_replace_whole_and_ignore_uncommitted(spark, scratch):
     assert read_published(spark, target).count() == 3
 
 
+def test_a_replaced_table_shows_only_its_new_rows(spark, scratch):
+    target = f"{scratch}/report"
+    assert write_table(spark.range(10), target) == target
+    write_table(spark.range(3).withColumn("n", F.lit(1)), target)
+    table = spark.read.parquet(target)
+    assert table.columns == ["id", "n"] and sorted(r.id for r in table.collect()) == [0, 1, 2]
+    write_table(table.where("id > 0"), target)  # a table may be made from itself
+    assert sorted(r.id for r in spark.read.parquet(target).collect()) == [1, 2]
+
+
+def test_a_failed_write_leaves_the_table(spark, scratch):
+    target = f"{scratch}/report"
+    write_table(spark.range(3), target)
+    with pytest.raises(Exception, match="stopped"):
+        write_table(spark.range(5).select(F.raise_error(F.lit("stopped")).cast("long").alias("id")), target)
+    assert spark.read.parquet(target).count() == 3
+
+
+def test_sessions_share_the_output_folder(spark, monkeypatch, scratch):
+    monkeypatch.setattr(type(spark.conf), "get", lambda self, key, default=None: scratch)
+    assert output_folder(spark, "reports") == f"{scratch}/shopsight/reports"
+
+
+def test_the_sales_job_reads_csv(spark, scratch, sf001):
+    plain = {"header": "true", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+    for name in jobs.SALES_SOURCES:
+        load_source(spark, sf001, name).write.options(**plain).csv(f"{scratch}/{name}.csv")
+    got = jobs.category_sales_job(spark, scratch, f"{scratch}/reports", source_format="csv")
+    assert rows_of(got.collect()) == rows_of(sales.category_monthly_performance(spark, sf001).collect())
+
+
+def test_published_stage_counts_equal_the_stage_counts(spark, scratch, odd):
+    every = {r.stage: r.row_count for r in jobs.stage_counts(spark, odd).collect()}
+    published = {r.stage: r.row_count for r in jobs.category_sales_stage_counts(spark, odd, scratch).collect()}
+    assert len(published) == 11
+    assert published == {stage: every[stage] for stage in published}
+
+
 def test_load_fails_on_schema_mismatch(spark, scratch, sf001):
     path = f"{scratch}/payments.parquet"
     spark.read.parquet(f"{sf001}/payments.parquet").withColumn(
@@ -41,9 +80,9 @@ def test_category_sales_job_publishes_and_reruns_identically(spark, scratch, sf0
     first = rows_of(jobs.category_sales_job(spark, sf001, scratch).collect())
     second = rows_of(jobs.category_sales_job(spark, sf001, scratch).collect())
     assert first == second == rows_of(sales.category_monthly_performance(spark, sf001).collect())
-    overall = read_published(spark, f"{scratch}/category_overall_performance")
+    overall = spark.read.parquet(f"{scratch}/category_overall_performance")
     assert rows_of(overall.collect()) == rows_of(sales.category_overall_performance(spark, sf001).collect())
-    counts = {r.stage: r.row_count for r in read_published(spark, f"{scratch}/category_sales_stage_counts").collect()}
+    counts = {r.stage: r.row_count for r in spark.read.parquet(f"{scratch}/category_sales_stage_counts").collect()}
     assert counts["category_monthly"] == len(first)
     assert counts["sales_fact"] == sales.sales_fact(spark, sf001).count()
 
@@ -57,7 +96,7 @@ def test_payment_job_and_laws(spark, scratch, sf001):
     summary = {r.payment_type: r.total_value for r in payments.payment_type_summary(spark, sf001).collect()}
     assert last == summary
     for name in jobs.PAYMENT_REPORTS:
-        assert read_published(spark, f"{scratch}/{name}").count() > 0
+        assert spark.read.parquet(f"{scratch}/{name}").count() > 0
 
 
 def test_stage_counts(spark, sf001):
@@ -84,13 +123,13 @@ def test_stage_counts_of_reports_match_the_reports(spark, odd):
 def test_ingest_counts_equal_written_rows(spark, scratch, sf001):
     rows = {r.source_table: r.row_count for r in jobs.commerce_ingest(spark, sf001, scratch).collect()}
     for name, count in rows.items():
-        assert read_published(spark, f"{scratch}/{name}").count() == count
+        assert spark.read.parquet(f"{scratch}/{name}").count() == count
         assert spark.read.parquet(f"{sf001}/{name}.parquet").count() == count
 
 
 def test_overwrite_report_table_leaves_no_trace(spark, scratch, sf001):
     target = f"{scratch}/overall"
-    publish_table(spark.range(1000).select(F.col("id").cast("string").alias("category_final")), target)
+    write_table(spark.range(1000).select(F.col("id").cast("string").alias("category_final")), target)
     got = jobs.overwrite_report_table(spark, sf001, target)
     assert rows_of(got.collect()) == rows_of(sales.category_overall_performance(spark, sf001).collect())
 
@@ -130,6 +169,6 @@ def test_each_job_reads_only_its_own_sources(spark, sf001, scratch):
     jobs.run_category_sales(
         Commerce(only("shop_orders", "order_items", "products", "category_translation")), f"{scratch}/sales"
     )
-    stages = {r.stage for r in read_published(spark, f"{scratch}/pay/payment_analysis_stage_counts").collect()}
+    stages = {r.stage for r in spark.read.parquet(f"{scratch}/pay/payment_analysis_stage_counts").collect()}
     assert {"orders_loaded", "payments_loaded", "payable_orders", "positive_payments"} <= stages
     assert not stages & {"items_loaded", "complete_items", "products_loaded"}

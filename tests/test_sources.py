@@ -1,5 +1,5 @@
 """Sources and sinks round-trip through a fresh folder: headered CSV with a
-declared schema, files of JSON record arrays, and whole-table replacement."""
+declared schema and files of JSON record arrays; broken files fail."""
 
 from __future__ import annotations
 
@@ -10,7 +10,6 @@ import pytest
 from pyspark.sql.types import DoubleType, IntegerType, StructField, StructType
 
 from shopsight.sources import readers, schemas
-from shopsight.sources.publish import committed_versions, read_published, write_table
 from tests.conftest import rows_of
 
 
@@ -53,9 +52,23 @@ def test_json_record_arrays_bind_by_name(spark, scratch):
     assert sorted(df.collect(), key=lambda r: r.age) == [(41, 1.0), (58, None), (63, 2.3)]
 
 
-def test_write_table_replaces_the_whole_table(spark, scratch):
-    target = f"{scratch}/report"
-    write_table(spark.range(10), target)
-    write_table(spark.range(3), target)
-    assert len(committed_versions(target)) == 2
-    assert sorted(r.id for r in read_published(spark, target).collect()) == [0, 1, 2]
+@pytest.mark.parametrize("text", [
+    '[{"age": 63}, {"age": 4',  # cut off
+    '[{"age": 63}] [{"age": 41}]',
+    '[{"age": "old"}]',
+])
+def test_broken_json_files_fail(spark, scratch, text):
+    os.makedirs(f"{scratch}/records")
+    with open(f"{scratch}/records/batch.json", "w") as out:
+        out.write(text)
+    with pytest.raises(Exception, match="(?i)malformed|one JSON array"):
+        readers.read_json_records(spark, f"{scratch}/records", StructType([StructField("age", IntegerType())])).collect()
+
+
+def test_csv_value_of_another_type_fails(spark, scratch):
+    os.makedirs(f"{scratch}/plain")
+    with open(f"{scratch}/plain/part.csv", "w") as out:
+        out.write("id,amount\n1,12.50\n2,12;50\n")
+    schema = StructType([StructField("id", IntegerType()), StructField("amount", DoubleType())])
+    with pytest.raises(Exception, match="(?i)malformed"):
+        readers.read_csv(spark, f"{scratch}/plain", schema).collect()
