@@ -1,4 +1,4 @@
-"""Looking up and moving folders on any storage that Spark can write to."""
+"""Looking up, moving and removing folders on any storage that Spark can write to."""
 
 from __future__ import annotations
 
@@ -26,3 +26,9 @@ def move(spark: SparkSession, source: str, target: str) -> None:
     files.mkdirs(new.getParent())
     if not files.rename(old, new):
         raise OSError(f"could not move {source} to {target}")
+
+
+def remove(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the caller wrote itself in this run."""
+    files, located = _located(spark, path)
+    files.delete(located, True)

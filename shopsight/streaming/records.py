@@ -20,7 +20,12 @@ from pyspark.sql.streaming import StreamingQuery
 from shopsight.models import training as tr
 from shopsight.operators import records as rops
 from shopsight.sources.schemas import SCORING_BATCHES, SCREENING_FORMS
-from shopsight.streaming.state import read_batches, stream_source, write_batch
+from shopsight.streaming.state import (
+    BYTES_PER_TRIGGER,
+    read_batches,
+    read_stream,
+    write_batch,
+)
 
 TRIAGE_SCHEMA = (
     "form_id bigint, submitted_at timestamp_ntz, is_valid boolean, invalid_fields array<string>, "
@@ -29,14 +34,6 @@ TRIAGE_SCHEMA = (
 SCORED_SCHEMA = "batch_id bigint, record_index int, probability double, prediction boolean"
 
 
-def _read_stream(spark: SparkSession, path: str, schema, files_per_trigger: int) -> DataFrame:
-    return (
-        spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", files_per_trigger)
-        .parquet(stream_source(path))
-    )
-
-
 def _start(df: DataFrame, handler, root: str, available_now: bool) -> StreamingQuery:
     writer = df.writeStream.foreachBatch(handler).option("checkpointLocation", f"{root}/checkpoint")
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
@@ -44,11 +41,11 @@ def _start(df: DataFrame, handler, root: str, available_now: bool) -> StreamingQ
 
 
 def screening_triage_stream(
-    spark: SparkSession, forms_path: str, root: str, files_per_trigger: int = 1,
+    spark: SparkSession, forms_path: str, root: str, bytes_per_trigger: int = BYTES_PER_TRIGGER,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Triage forms as they arrive; results and quarantined forms live under ``root``."""
-    forms = _read_stream(spark, forms_path, SCREENING_FORMS, files_per_trigger)
+    forms = read_stream(spark, forms_path, SCREENING_FORMS, bytes_per_trigger)
     triaged = rops.triage_forms(forms)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -68,13 +65,13 @@ def read_screening_triage(spark: SparkSession, root: str) -> DataFrame:
 
 def batch_scoring_stream(
     spark: SparkSession, batches_path: str, model: PipelineModel, root: str,
-    files_per_trigger: int = 1, available_now: bool = True,
+    bytes_per_trigger: int = BYTES_PER_TRIGGER, available_now: bool = True,
 ) -> StreamingQuery:
     """Score JSON batches as they arrive with one fixed model for the whole run.
 
     Unparsable payloads and unscorable records are quarantined per batch.
     """
-    batches = _read_stream(spark, batches_path, SCORING_BATCHES, files_per_trigger)
+    batches = read_stream(spark, batches_path, SCORING_BATCHES, bytes_per_trigger)
     parsed = rops.parse_batches(batches)
 
     def handle(batch: DataFrame, batch_id: int) -> None:

@@ -29,8 +29,15 @@ from pyspark.sql.streaming import StreamingQuery
 from shopsight.functions.commerce import mean_of_decimal
 from shopsight.operators import facts
 from shopsight.functions import calendar, commerce
+from shopsight.sources.files import remove
 from shopsight.sources.schemas import ORDER_ITEMS, PAYMENTS, SHOP_ORDERS
-from shopsight.streaming.state import latest_batch, read_partitioned_batches, stream_source, write_batch
+from shopsight.streaming.state import (
+    BYTES_PER_TRIGGER,
+    latest_batch,
+    read_partitioned_batches,
+    read_stream,
+    write_batch,
+)
 
 TOTAL = "decimal(38,2)"
 
@@ -47,14 +54,6 @@ ORDER_PAIRS = "year_month string, category_final string, order_id string"
 PRODUCT_PAIRS = "year_month string, category_final string, product_id string"
 
 
-def _read_stream(spark: SparkSession, path: str, schema, files_per_trigger: int) -> DataFrame:
-    return (
-        spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", files_per_trigger)
-        .parquet(stream_source(path))
-    )
-
-
 def _merge(previous: DataFrame | None, parts: list[DataFrame], keys: list[str]) -> DataFrame:
     """Sum partial aggregates per key; NULL keys are ordinary groups."""
     stacked = parts[0] if previous is None else previous
@@ -76,12 +75,12 @@ def payment_trends_stream(
     orders_path: str,
     payments_path: str,
     root: str,
-    files_per_trigger: int = 1,
+    bytes_per_trigger: int = BYTES_PER_TRIGGER,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Start the payment-trends stream; state and outputs live under ``root``."""
-    orders = _read_stream(spark, orders_path, SHOP_ORDERS, files_per_trigger)
-    payments = _read_stream(spark, payments_path, PAYMENTS, files_per_trigger)
+    orders = read_stream(spark, orders_path, SHOP_ORDERS, bytes_per_trigger)
+    payments = read_stream(spark, payments_path, PAYMENTS, bytes_per_trigger)
     accepted = facts.payable_orders(orders).select("order_id", "order_purchase_timestamp")
     joined = facts.positive_payments(payments).join(accepted, "order_id", "inner").select(
         calendar.calendar_part(F.col("order_purchase_timestamp"), "year_month").alias("year_month"),
@@ -161,12 +160,12 @@ def category_sales_stream(
     products: DataFrame,
     translation: DataFrame,
     root: str,
-    files_per_trigger: int = 1,
+    bytes_per_trigger: int = BYTES_PER_TRIGGER,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Start the monthly-category-sales stream; products and translations are static."""
-    orders = _read_stream(spark, orders_path, SHOP_ORDERS, files_per_trigger)
-    items = _read_stream(spark, items_path, ORDER_ITEMS, files_per_trigger)
+    orders = read_stream(spark, orders_path, SHOP_ORDERS, bytes_per_trigger)
+    items = read_stream(spark, items_path, ORDER_ITEMS, bytes_per_trigger)
     lines = facts.complete_items(items).select("order_id", "product_id", "price", "freight_value")
     delivered = facts.delivered_orders(orders).select("order_id", "order_purchase_timestamp")
     joined = (
@@ -189,7 +188,8 @@ def category_sales_stream(
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
         # The joined rows are read three times; writing them once per batch
         # keeps the stateful join from running again and cuts the lineage.
-        rows = spark.read.parquet(write_batch(batch, rows_root, batch_id))
+        written = write_batch(batch, rows_root, batch_id)
+        rows = spark.read.parquet(written)
         delta = rows.groupBy(*keys).agg(
             F.sum("total_revenue").cast(TOTAL).alias("total_revenue"),
             F.count("order_id").alias("total_orders"),
@@ -210,6 +210,7 @@ def category_sales_stream(
         prev = _previous(spark, snapshots, batch_id, SALES_PARTIALS)
         merged = _merge(prev, [delta, order_incr, product_incr], keys)
         write_batch(merged.select(*[c.split(" ")[0] for c in SALES_PARTIALS.split(", ")]), snapshots, batch_id)
+        remove(spark, written)
 
     writer = joined.writeStream.foreachBatch(merge_batch).option("checkpointLocation", f"{root}/checkpoint")
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

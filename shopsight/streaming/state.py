@@ -20,6 +20,9 @@ from shopsight.sources.publish import _filesystem, latest_version_path, publish_
 
 BATCH_PREFIX = "batch="
 
+#: Input of one micro-batch: large, since each one has costs of its own.
+BYTES_PER_TRIGGER = 64 * 1024**3
+
 
 def stream_source(path: str) -> str:
     """A path the file stream source accepts for ``path``.
@@ -38,30 +41,40 @@ def batch_folder(root: str, batch_id: int) -> str:
     return f"{root.rstrip('/')}/{BATCH_PREFIX}{batch_id:012d}"
 
 
+def read_stream(spark: SparkSession, path: str, schema: StructType, bytes_per_trigger: int) -> DataFrame:
+    """Files arriving in ``path``, as many for each micro-batch as fit in ``bytes_per_trigger``."""
+    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", bytes_per_trigger)
+    return reader.parquet(stream_source(path))
+
+
 def write_batch(df: DataFrame, root: str, batch_id: int, partition_by: tuple[str, ...] = ()) -> str:
     return publish_table(df, batch_folder(root, batch_id), partition_by=partition_by)
 
 
-def committed_batches(root: str) -> dict[int, str]:
-    """Batch id -> folder of its newest committed output."""
+def _batch_ids(root: str, before: int | None) -> list[int]:
+    """Batches (below ``before``) that have a folder, oldest first."""
     fs, local = _filesystem(root)
     if fs.get_file_info(local).type != pafs.FileType.Directory:
-        return {}
-    out = {}
-    for entry in fs.get_file_info(pafs.FileSelector(local, recursive=False)):
-        if entry.type == pafs.FileType.Directory and entry.base_name.startswith(BATCH_PREFIX):
-            batch_id = int(entry.base_name[len(BATCH_PREFIX):])
-            path = latest_version_path(batch_folder(root, batch_id))
-            if path is not None:
-                out[batch_id] = path
-    return out
+        return []
+    ids = [
+        int(entry.base_name[len(BATCH_PREFIX):])
+        for entry in fs.get_file_info(pafs.FileSelector(local, recursive=False))
+        if entry.type == pafs.FileType.Directory and entry.base_name.startswith(BATCH_PREFIX)
+    ]
+    return sorted(b for b in ids if before is None or b < before)
+
+
+def committed_batches(root: str, before: int | None = None) -> dict[int, str]:
+    """Batch id -> folder of its newest committed output, oldest batch first."""
+    found = {b: latest_version_path(batch_folder(root, b)) for b in _batch_ids(root, before)}
+    return {b: path for b, path in found.items() if path is not None}
 
 
 def read_batches(
     spark: SparkSession, root: str, schema: StructType, before: int | None = None
 ) -> DataFrame:
     """Union of the committed outputs of all batches (only those below ``before``)."""
-    paths = [p for b, p in sorted(committed_batches(root).items()) if before is None or b < before]
+    paths = list(committed_batches(root, before).values())
     if not paths:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(*paths)
@@ -78,7 +91,7 @@ def read_partitioned_batches(
     folders before it opens a file.
     """
     empty = spark.createDataFrame([], schema)
-    paths = [p for b, p in sorted(committed_batches(root).items()) if before is None or b < before]
+    paths = list(committed_batches(root, before).values())
     if not paths:
         return empty
     # With ``root`` as the base path the batch and version folders become extra
@@ -89,5 +102,5 @@ def read_partitioned_batches(
 
 def latest_batch(root: str, before: int | None = None) -> str | None:
     """Folder of the newest committed batch output (below ``before``)."""
-    found = {b: path for b, path in committed_batches(root).items() if before is None or b < before}
-    return found[max(found)] if found else None
+    paths = (latest_version_path(batch_folder(root, b)) for b in reversed(_batch_ids(root, before)))
+    return next((path for path in paths if path is not None), None)

@@ -3,6 +3,8 @@ between, give the same result as the batch report over all rows."""
 
 from __future__ import annotations
 
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from shopsight.models import training as tr
@@ -90,3 +92,28 @@ def test_batch_scoring_stream_matches_batch_scoring(spark, odd, scratch):
     got = srec.read_batch_scores(spark, root)
     assert got.columns == expected.columns
     assert rows_of(got.collect()) == rows_of(expected.collect())
+
+
+def test_a_batch_stopped_after_its_output_counts_once(spark, odd, scratch, monkeypatch):
+    _deliver(load_source(spark, odd, "shop_orders"), f"{scratch}/orders", 0, 1)
+    _deliver(load_source(spark, odd, "order_items"), f"{scratch}/items", 0, 1)
+    products, translation = load_source(spark, odd, "products"), load_source(spark, odd, "category_translation")
+
+    def run():
+        srep.category_sales_stream(
+            spark, f"{scratch}/orders", f"{scratch}/items", products, translation, f"{scratch}/job"
+        ).awaitTermination()
+
+    def write_and_stop(df, root, batch_id, **options):
+        path = write_batch(df, root, batch_id, **options)
+        if root.endswith("snapshots"):
+            raise RuntimeError("stopped before the commit")
+        return path
+
+    with monkeypatch.context() as patched:
+        patched.setattr(srep, "write_batch", write_and_stop)
+        with pytest.raises(StreamingQueryException, match="stopped before the commit"):
+            run()
+    run()
+    expected = sales.monthly_category_sales(spark, odd)
+    assert rows_of(srep.read_category_sales(spark, f"{scratch}/job").collect()) == rows_of(expected.collect())
