@@ -1,8 +1,8 @@
 """Cross-checks between reports.
 
-Both checks combine several aggregates by stacking them (``unionByName``) and
-grouping once, instead of outer-joining them: a NULL key is then an ordinary
-group, and every input is pre-aggregated before the final shuffle.
+Aggregates are stacked and grouped once more instead of being outer-joined: a
+NULL key is then an ordinary group, and every input is pre-aggregated before the
+final shuffle.
 """
 
 from __future__ import annotations
@@ -13,35 +13,34 @@ from pyspark.sql import functions as F
 TOTAL = "decimal(38,2)"
 
 
-def category_revenue_reconciliation(
-    monthly: DataFrame, quarterly: DataFrame, overall: DataFrame
-) -> DataFrame:
+def category_revenue_reconciliation(sales: DataFrame) -> DataFrame:
     """Per category: revenue summed over months, over quarters and all time,
-    and whether the three agree (two NULLs agree)."""
-    parts = [
-        df.select("category_final", F.lit(tag).alias("source"), "total_revenue")
-        for tag, df in (("monthly", monthly), ("quarterly", quarterly), ("overall", overall))
-    ]
-    stacked = parts[0].unionByName(parts[1]).unionByName(parts[2])
-
-    def revenue_of(tag: str) -> F.Column:
-        return F.sum(F.when(F.col("source") == tag, F.col("total_revenue"))).cast(TOTAL)
-
-    combined = stacked.groupBy("category_final").agg(
-        revenue_of("monthly").alias("monthly_revenue"),
-        revenue_of("quarterly").alias("quarterly_revenue"),
-        revenue_of("overall").alias("overall_revenue"),
-        F.max((F.col("source") == "overall").cast("int")).alias("_in_overall"),
+    and whether the three agree (two NULLs agree).
+
+    One pass over the item lines adds up all three; only rows that are already
+    summed by month, quarter or category are grouped again.
+    """
+    summed = sales.groupingSets(
+        [["category_final", "year_month"], ["category_final", "year", "quarter"], ["category_final"]],
+        "category_final", "year_month", "year", "quarter",
+    ).agg(
+        F.sum("total_revenue").cast(TOTAL).alias("revenue"),
+        (F.grouping("year_month") == 0).alias("by_month"),
+        (F.grouping("year") == 0).alias("by_quarter"),
     )
-    return combined.where(F.col("_in_overall") == 1).select(
-        "category_final",
-        "monthly_revenue",
-        "quarterly_revenue",
-        "overall_revenue",
-        (
-            F.col("monthly_revenue").eqNullSafe(F.col("overall_revenue"))
-            & F.col("quarterly_revenue").eqNullSafe(F.col("overall_revenue"))
-        ).alias("consistent"),
+
+    def revenue_of(rows: F.Column) -> F.Column:
+        return F.sum(F.when(rows, F.col("revenue"))).cast(TOTAL)
+
+    by_month, by_quarter = F.col("by_month"), F.col("by_quarter")
+    return summed.groupBy("category_final").agg(
+        revenue_of(by_month).alias("monthly_revenue"),
+        revenue_of(by_quarter).alias("quarterly_revenue"),
+        revenue_of(~by_month & ~by_quarter).alias("overall_revenue"),
+    ).withColumn(
+        "consistent",
+        F.col("monthly_revenue").eqNullSafe(F.col("overall_revenue"))
+        & F.col("quarterly_revenue").eqNullSafe(F.col("overall_revenue")),
     )
 
 

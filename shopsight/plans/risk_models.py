@@ -135,11 +135,10 @@ def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = _records(spark, data_dir)
     model = tr.fit_boosted_trees(rows, scale=True)
     path = reg.save_model(model, f"{run_folder(spark, 'roundtrip')}/model")
-    before = tr.score(model, rows).select("patient_id", F.col("probability").alias("probability_before"))
-    after = tr.score(reg.load_model(path), rows).select(
-        "patient_id", F.col("probability").alias("probability_after")
-    )
-    return before.join(after, "patient_id")
+    before = tr.score(model, rows, keep=["patient_id", *FEATURES]).drop("prediction")
+    before = before.withColumnRenamed("probability", "probability_before")
+    after = tr.score(reg.load_model(path), before, keep=["patient_id", "probability_before"])
+    return after.drop("prediction").withColumnRenamed("probability", "probability_after")
 
 
 # --- promotion -----------------------------------------------------------------------

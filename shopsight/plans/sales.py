@@ -139,12 +139,7 @@ def report_preview(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame
 
 
 def category_revenue_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    fact = load_commerce(spark, data_dir).sales_fact()
-    return reconcile.category_revenue_reconciliation(
-        reports.monthly_category_sales(fact),
-        reports.category_quarterly_sales(fact),
-        reports.category_overall_performance(fact),
-    )
+    return reconcile.category_revenue_reconciliation(load_commerce(spark, data_dir).sales_fact())
 
 
 def approx_category_unique_orders(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ from shopsight.models import registry as reg
 from shopsight.models import training as tr
 from shopsight.plans import risk_models
 from shopsight.sources.readers import load_source
+from shopsight.sources.schemas import FEATURES
 
 
 def test_split_is_fixed_by_key_and_sized(spark, data_root):
@@ -57,6 +58,33 @@ def test_both_models_beat_the_majority_class(holdout):
     assert got["XGB"].n_estimators == 100 and got["MLP"].max_depth is None
 
 
+@pytest.mark.parametrize("train, least", [(risk_models.train_mlp, 0.78), (risk_models.train_boosted_trees, 0.80)])
+def test_trained_models_score_the_test_rows_well(spark, sf001, train, least):
+    scored = {r.patient_id: r for r in train(spark, sf001).collect()}
+    rows = fe.complete_records(load_source(spark, sf001, "heart_records")).withColumn("split", fe.holdout_split())
+    test = {r.patient_id: r.target for r in rows.where(F.col("split") == "test").collect()}
+    assert scored.keys() == test.keys()
+    assert all(0 <= r.probability <= 1 and r.prediction == (r.probability > 0.5) for r in scored.values())
+    accuracy = sum(scored[k].prediction == target for k, target in test.items()) / len(test)
+    positive = sum(test.values()) / len(test)
+    assert accuracy >= least and accuracy >= max(positive, 1 - positive) + 0.1
+
+
+def test_network_is_scaled_by_all_training_rows(spark, sf001):
+    rows = fe.complete_records(load_source(spark, sf001, "heart_records")).withColumn("split", fe.validation_split())
+    train, validation = (rows.where(F.col("split") == name) for name in ("train", "validation"))
+    scaler = tr.fit_mlp(train, validation=validation, max_passes=1).stages[0]
+    scaled = scaler.transform(train.unionByName(validation))
+    for mean, deviation in fe.feature_statistics(scaled, [f"{c}_z" for c in FEATURES]).values():
+        assert mean == pytest.approx(0, abs=1e-9) and deviation == pytest.approx(1)
+
+
+def test_saved_model_scores_every_record_as_before(spark, sf001):
+    rows = risk_models.model_roundtrip(spark, sf001).collect()
+    assert len(rows) == fe.complete_records(load_source(spark, sf001, "heart_records")).count()
+    assert all(r.probability_before == pytest.approx(r.probability_after, rel=1e-12) for r in rows)
+
+
 def test_roundtrip_scores_identically(spark, sf001, scratch):
     rows = fe.complete_records(load_source(spark, sf001, "heart_records"))
     model = tr.fit_boosted_trees(rows, scale=True, trees=10)
