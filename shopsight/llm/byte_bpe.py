@@ -3,8 +3,8 @@
 A text is cut into pieces by the split pattern, and each piece is merged on its
 own: always the pair of neighbours whose merged token has the lowest rank, the
 leftmost first. The pairs wait in a queue with one bucket of positions per rank.
-A three-level bitmap tells which buckets hold something, so the next rank is
-found by three find-first-set steps. The parts of the piece form a linked list;
+A two-level bitmap tells which buckets hold something, so the next rank is
+found by two find-first-set steps. The parts of the piece form a linked list;
 a merge changes two pairs and leaves their old queue entries behind, which are
 skipped when they come up. A piece of n bytes so costs about n log n whatever
 its shape, also where a text without spaces is one piece of a million bytes.
@@ -19,8 +19,9 @@ from __future__ import annotations
 import base64
 import hashlib
 import os
+import struct
 from collections.abc import Iterator
-from heapq import heappop, heappush
+from heapq import heappop, heappush, heappushpop
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +33,9 @@ from pyspark.sql import functions as F
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 REMEMBERED = 400_000
 LONGEST_REMEMBERED = 64
+#: A word of the queue's bitmap has a bit for each of 256 ranks.
+WORD_BITS = 8
+WORD_MASK = (1 << WORD_BITS) - 1
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -50,39 +54,9 @@ class ByteBPE:
         for token, rank in ranks.items():
             self.tokens[rank] = token
         self._split = regex.compile(SPLIT_PATTERN).findall
-        self._buckets: dict[int, list[int]] = {}
-        self._low, self._middle, self._top = [0] * ((size >> 6) + 1), [0] * ((size >> 12) + 1), 0
+        self._words = [0] * ((size >> WORD_BITS) + 1)
         self._remembered = _Remembered(self)
 
-    def _put(self, rank: int, position: int) -> None:
-        bucket = self._buckets.get(rank)
-        if bucket is None:
-            self._buckets[rank] = [position]
-            self._low[rank >> 6] |= 1 << (rank & 63)
-            self._middle[rank >> 12] |= 1 << (rank >> 6 & 63)
-            self._top |= 1 << (rank >> 12)
-        else:
-            heappush(bucket, position)
-
-    def _next(self) -> tuple[int, int]:
-        """The lowest waiting rank and its leftmost position, taken out of the queue."""
-        top = self._top
-        high = (top & -top).bit_length() - 1
-        bits = self._middle[high]
-        middle = high << 6 | (bits & -bits).bit_length() - 1
-        bits = self._low[middle]
-        rank = middle << 6 | (bits & -bits).bit_length() - 1
-        bucket = self._buckets[rank]
-        position = heappop(bucket)
-        if not bucket:
-            del self._buckets[rank]
-            self._low[middle] ^= 1 << (rank & 63)
-            if not self._low[middle]:
-                self._middle[high] ^= 1 << (middle & 63)
-                if not self._middle[high]:
-                    self._top ^= 1 << high
-        return rank, position
-
     def merge(self, piece: bytes) -> list[int]:
         """The ids of one piece."""
         ranks = self.ranks
@@ -90,32 +64,55 @@ class ByteBPE:
         if whole is not None:
             return [whole]
         size = len(piece)
-        after, before = list(range(1, size + 1)), list(range(-1, size - 1))
-        pair = [-1] * size
-        for i in range(size - 1):
-            rank = ranks.get(piece[i : i + 2])
-            if rank is not None:
-                pair[i] = rank
-                self._put(rank, i)
-        while self._top:
-            rank, left = self._next()
+        rank_of = ranks.get
+        # Past either end of the piece these give empty slices, which have no rank.
+        after, before = [*range(1, size + 1), 0], list(range(-1, size))
+        pair = [rank_of(piece[i : i + 2], -1) for i in range(size - 1)]
+        pair.append(-1)
+
+        # The queue: each rank's first position, a heap of its others, a bit for
+        # each rank that has any, and a bit for each word that has bits.
+        first: dict[int, int] = {}
+        others: dict[int, list[int]] = {}
+        words, filled = self._words, 0  # all zero again once the queue is empty
+        added = enumerate(pair)
+        while True:
+            for position, rank in added:
+                if rank < 0:
+                    continue
+                if rank in first:
+                    heappush(others.setdefault(rank, []), position)
+                else:
+                    first[rank] = position
+                    words[rank >> WORD_BITS] |= 1 << (rank & WORD_MASK)
+                    filled |= 1 << (rank >> WORD_BITS)
+            if not filled:
+                break
+            word = (filled & -filled).bit_length() - 1
+            bits = words[word]
+            rank = word << WORD_BITS | (bits & -bits).bit_length() - 1
+            left = first.pop(rank)
+            if rank in others:
+                waiting = others[rank]
+                left = heappushpop(waiting, left)
+                first[rank] = heappop(waiting)
+                if not waiting:
+                    del others[rank]
+            else:
+                words[word] = bits = bits & (bits - 1)
+                if not bits:
+                    filled &= filled - 1
             if pair[left] != rank:
+                added = ()
                 continue
             right = after[left]
             end = after[left] = after[right]
-            pair[right] = pair[left] = -1
-            if end < size:
-                before[end] = left
-                rank = ranks.get(piece[left : after[end]])
-                if rank is not None:
-                    pair[left] = rank
-                    self._put(rank, left)
+            before[end] = left
             previous = before[left]
-            if previous >= 0:
-                rank = ranks.get(piece[previous:end])
-                pair[previous] = -1 if rank is None else rank
-                if rank is not None:
-                    self._put(rank, previous)
+            pair[right] = -1
+            pair[left] = rank = rank_of(piece[left : after[end]], -1)
+            pair[previous] = earlier = rank_of(piece[previous:end], -1)
+            added = ((left, rank), (previous, earlier))
         ids, start = [], 0
         while start < size:
             ids.append(ranks[piece[start : after[start]]])
@@ -139,7 +136,8 @@ class _Remembered(dict):
         self._merge = coder.merge
 
     def __missing__(self, piece: str) -> bytes:
-        ids = np.array(self._merge(piece.encode()), "<u4").tobytes()
+        ids = self._merge(piece.encode())
+        ids = struct.pack(f"<{len(ids)}I", *ids)
         if len(piece) <= LONGEST_REMEMBERED:
             self[piece] = ids
         return ids
