@@ -14,6 +14,10 @@ Pages whose author marked the article with an ``article`` element are labelled
 by it. The element itself never counts as evidence, so pages without it are
 judged alike.
 
+An element without class, id or role is judged by what encloses it and by whether
+it holds mostly links: a list in a menu says nothing about the lists of a text.
+If it is neither clutter by name nor made of links, its words stay in the text.
+
 A null or empty page, or one without main text, gives an empty text. Cut-off and
 unclosed markup is read as far as it goes.
 """
@@ -57,53 +61,111 @@ _INLINE = frozenset(
 _SPACING = frozenset(["br", "td", "th", "img"])
 #: Elements whose kind tells what their words are; they nest and are closed by their own end tag.
 _HOLDERS = frozenset(
-    "aside blockquote details dialog div dl fieldset figure footer form head header menu nav ol section table title ul".split()
+    "article aside blockquote details dialog div dl fieldset figure footer form head header main menu nav ol section table "
+    "title ul".split()
 )
+#: These never count as evidence, whatever they are called.
+_FRAMES = frozenset(["article", "body", "main"])
+#: What is in one of these is told from what lies directly in the page.
+_BLOCKS = frozenset(["article", "div", "main", "section"])
 
 _TAG_COST = 0.05
 _CLUTTER_COST = 3.0
 _LEAST_WORD = 0.001
 
 
+class _Element:
+    """An element that holds text: its place among the pieces, and what its words are judged by."""
+
+    __slots__ = ("begin", "context", "end", "in_article", "kinds", "name", "parent", "telling")
+
+    def __init__(self, name: str, parent: _Element | None, begin: int, kinds: tuple[str, ...]):
+        self.name, self.parent, self.begin, self.end = name, parent, begin, -1
+        self.in_article = name == "article" or (parent is not None and parent.in_article)
+        outer = parent.context if parent else ""
+        named = kinds != (name,)
+        self.telling = name not in _FRAMES and (named or name in USUAL_CLUTTER)
+        self.context = outer
+        if self.telling:
+            self.context = kinds[0]
+        elif name in _BLOCKS and not outer.endswith("block"):
+            self.context = f"{outer} block".strip()
+        # A bare element says little itself, so what encloses it is part of its kind.
+        self.kinds = () if name in _FRAMES else kinds if named else (f"{outer} {name}".strip(),)
+
+    def close(self, end: int, words: int, linked: int) -> None:
+        self.end = end
+        if len(self.kinds) == 1 and "." not in self.kinds[0].rpartition(" ")[2] and 2 * linked > words:
+            self.kinds = (f"{self.kinds[0]} links",)
+            self.telling = True
+
+
 def _kinds(name: str, more: str) -> tuple[str, ...]:
     """The name with each class, id and role, or the name alone if there are none."""
     naming = [part for values in _NAMING.findall(more or "") for part in "".join(values).lower().split()]
     return tuple(f"{name}.{'-'.join(_PART.findall(part))}" for part in naming) or (name,)
 
 
-def _pieces(page: str) -> Iterator[tuple[str, str, tuple[str, ...], bool]]:
-    """Texts and tags in order: (text, tag name, kinds of the elements around or of the tag, inside an article)."""
-    around: list[tuple[str, tuple[str, ...]]] = []
-    articles, at = 0, 0
+def _pieces(page: str) -> tuple[list[tuple[str, int, str, _Element | tuple[str, ...], _Element]], list[_Element]]:
+    """Texts and tags in order, and the elements, outer ones first.
+
+    A piece is (text, its words, tag name, the tag's element or kinds, innermost element around).
+    """
+    root = _Element("body", None, 0, ("body",))
+    pieces, elements, around = [], [root], [(root, 0, 0)]
+    words = linked = at = 0
+    in_link = False
+
+    def add_text(text: str) -> None:
+        nonlocal words, linked
+        n = len(text.split())
+        words += n
+        linked += n * in_link
+        pieces.append((text, n, "", (), around[-1][0]))
+
+    def close() -> _Element:
+        element, words_before, linked_before = around.pop()
+        element.close(len(pieces), words - words_before, linked - linked_before)
+        return element
+
     for tag in _MARKUP.finditer(page):
         if tag.start() > at:
-            yield page[at : tag.start()], "", tuple(k for _, own in around for k in own), articles > 0
+            add_text(page[at : tag.start()])
         at = tag.end()
         name = (tag["name"] or "").lower()
         if not name:
             continue
-        kinds = _kinds(name, tag["more"])
-        if name == "article":
-            articles = max(0, articles + (-1 if tag["end"] else 1))
+        own = _kinds(name, tag["more"])
+        if name == "a":
+            in_link = not tag["end"] and "href" in tag["more"].lower()
         elif name in _HOLDERS and not tag["end"]:
-            around.append((name, kinds))
-        elif name in _HOLDERS and any(n == name for n, _ in around):
-            while around[-1][0] != name:
-                around.pop()
-            kinds = around.pop()[1]
-        yield "", name, kinds, articles > 0
+            own = _Element(name, around[-1][0], len(pieces), own)
+            elements.append(own)
+            around.append((own, words, linked))
+        elif name in _HOLDERS and any(e.name == name for e, _, _ in around):
+            while around[-1][0].name != name:
+                close()
+            own = close()
+        pieces.append(("", 0, name, own, around[-1][0]))
     if at < len(page):
-        yield page[at:], "", tuple(k for _, own in around for k in own), articles > 0
+        add_text(page[at:])
+    while around:
+        close()
+    return pieces, elements
 
 
 def count_words(page: str) -> tuple[Counter, Counter]:
     """Words inside the article and all words, by kind of element around them."""
     inside, every = Counter(), Counter()
-    for text, _, kinds, in_article in _pieces(page):
-        words = len(text.split())
-        for kind in set(kinds):
-            every[kind] += words
-            inside[kind] += words * in_article
+    for text, words, _, _, element in _pieces(page)[0]:
+        if text:
+            kinds, in_article = set(), element.in_article
+            while element:
+                kinds.update(element.kinds)
+                element = element.parent
+            for kind in kinds:
+                every[kind] += words
+                inside[kind] += words * in_article
     return inside, every
 
 
@@ -126,23 +188,27 @@ class PageWeights:
 
 def extract(page: str, weights: PageWeights) -> str:
     """The main text, one line a block."""
-    pieces = list(_pieces(page))
-    shares = [weights.share(kinds) for _, _, kinds, _ in pieces]
+    pieces, elements = _pieces(page)
+    own = {element: weights.share(element.kinds) for element in elements}
+    shares, clutter = {None: 1.0}, {None: False}
+    for element in elements:
+        shares[element] = min(shares[element.parent], own[element])
+        clutter[element] = clutter[element.parent] or (element.telling and own[element] < 0.5)
     best, best_range, total, begin = 0.0, (0, 0), 0.0, 0
-    for i, (text, _, _, _) in enumerate(pieces):
+    for i, (text, words, _, tag, element) in enumerate(pieces):
         if text:
-            total += len(text.split()) * max(shares[i], _LEAST_WORD)
+            total += words * max(shares[element], _LEAST_WORD)
         else:
-            total -= _TAG_COST + _CLUTTER_COST * (1 - shares[i])
+            total -= _TAG_COST + _CLUTTER_COST * (1 - (own[tag] if isinstance(tag, _Element) else weights.share(tag)))
         if total <= 0:
             total, begin = 0.0, i + 1
         elif total > best:
             best, best_range = total, (begin, i + 1)
     blocks, block = [], []
     for i in range(*best_range):
-        text, name, _, _ = pieces[i]
+        text, _, name, _, element = pieces[i]
         if text:
-            if shares[i] >= 0.5:
+            if not clutter[element]:
                 block.append(html.unescape(text))
         elif name in _SPACING:
             block.append(" ")

@@ -22,6 +22,21 @@ def test_the_article_is_found_with_and_without_its_element(spark):
     assert extract(PAGE.format(open="<div>", close="</div>"), weights) == TEXT
 
 
+def test_lists_and_tables_of_an_article_stay_on_pages_with_list_menus(spark):
+    links = "".join(f'<li><a href="/{i}">Part {i}</a></li>' for i in range(9))
+    clutter = f"<table><tr><td>{links}</td></tr></table><section><ul>{links}</ul></section><div>{links}</div>"
+    menus = [f"<nav><div><ul>{links}</ul>{clutter}</div></nav>", f"<ul>{links}</ul>", f"<div><ul>{links}</ul>{clutter}</div>"]
+    start, end = "<h1>How to bake</h1><p>" + "word " * 30 + "</p>", "<p>" + "more " * 30 + "</p>"
+    parts = "<ul><li>two eggs</li></ul><section><div>some flour</div></section><table><tr><td>an</td><td>oven</td></tr></table>"
+    expected = ["How to bake", " ".join(["word"] * 30), "two eggs", "some flour", "an oven", " ".join(["more"] * 30)]
+    for menu in menus:
+        page = "<body>" + menu + "{}" + start + "{}" + end + "{}<footer><ul>" + links + "</ul></footer></body>"
+        rows = [(i, "u", page.format("<article>", "", "</article>")) for i in range(30)]
+        weights = learn_weights(spark.createDataFrame(rows, "page_id long, url string, html string"))
+        for mark in (("<article>", "</article>"), ("<div>", "</div>"), ("", "")):
+            assert extract(page.format(mark[0], parts, mark[1]), weights).split("\n") == expected
+
+
 def test_usual_clutter_is_known_without_labelled_pages():
     assert extract(PAGE.format(open="<main>", close="</main>"), PageWeights({})) == TEXT
 
