@@ -2,7 +2,9 @@
 
 A page is a sequence of words and tags. Words score positive and tags negative,
 and one linear scan finds the contiguous region with the highest sum: long runs
-of text win, and runs broken up by much markup lose. How much a word or a tag
+of text win, and runs broken up by much markup lose. The region is then extended
+to the whole element that encloses it, so that a headline or a last line beside
+an advert stays. How much a word or a tag
 counts is learned from labelled pages: for every kind of element (name, and name
 with class, id or role), the share of the words in it that belong to the main
 text. Words in a kind that never holds main text count next to nothing, and its
@@ -68,6 +70,9 @@ _HOLDERS = frozenset(
 _FRAMES = frozenset(["article", "body", "main"])
 #: What is in one of these is told from what lies directly in the page.
 _BLOCKS = frozenset(["article", "div", "main", "section"])
+_ARTICLES = frozenset(["article", "main"])
+#: Parts of a text, never the whole of it.
+_PARTS = frozenset("blockquote details dl figure ol section table ul".split())
 
 _TAG_COST = 0.05
 _CLUTTER_COST = 3.0
@@ -186,6 +191,23 @@ class PageWeights:
         return least
 
 
+def _whole(pieces: list[tuple], region: tuple[int, int]) -> tuple[int, int]:
+    """The region extended to the element that encloses it, or to the article which that is a part of."""
+    begin, end = region
+    if begin == end:
+        return region
+    element = pieces[begin][-1]
+    while element.end < end:
+        element = element.parent
+    article = element
+    while article and article.name not in _ARTICLES:
+        article = article.parent
+    while not article and element.name in _PARTS and element.parent:
+        element = element.parent
+    element = article or element
+    return element.begin, element.end
+
+
 def extract(page: str, weights: PageWeights) -> str:
     """The main text, one line a block."""
     pieces, elements = _pieces(page)
@@ -205,7 +227,7 @@ def extract(page: str, weights: PageWeights) -> str:
         elif total > best:
             best, best_range = total, (begin, i + 1)
     blocks, block = [], []
-    for i in range(*best_range):
+    for i in range(*_whole(pieces, best_range)):
         text, _, name, _, element = pieces[i]
         if text:
             if not clutter[element]:

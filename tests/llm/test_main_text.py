@@ -37,6 +37,18 @@ def test_lists_and_tables_of_an_article_stay_on_pages_with_list_menus(spark):
             assert extract(page.format(mark[0], parts, mark[1]), weights).split("\n") == expected
 
 
+def test_short_text_beside_adverts_inside_the_article_stays():
+    advert = '<div class="ad"><div class="share">Buy this now</div></div><aside>And this</aside>'
+    long = "word " * 40
+    body = f"<h1>Short headline</h1>{advert}<p>{long}</p>{advert}<section><p>{long}</p></section>{advert}<p>The end.</p>"
+    expected = ["Short headline", long.strip(), long.strip(), "The end."]
+    for start, end in (("<article>", "</article>"), ("<div>", "</div>"), ('<div class="text">', "</div>"), ("", "")):
+        page = f"<head><title>Site</title></head><body><nav>Menu</nav>{start}{body}{end}<footer>Imprint</footer></body>"
+        assert extract(page, PageWeights({})).split("\n") == expected
+    inner = f"<article><h1>Short headline</h1>{advert}<div><p>{long}</p></div>{advert}<p>The end.</p></article><p>Imprint</p>"
+    assert extract(inner, PageWeights({})).split("\n") == [expected[0], expected[1], expected[3]]
+
+
 def test_usual_clutter_is_known_without_labelled_pages():
     assert extract(PAGE.format(open="<main>", close="</main>"), PageWeights({})) == TEXT
 
