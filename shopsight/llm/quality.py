@@ -12,7 +12,7 @@ covariance from the closest share of each group, measure every document again,
 repeat. Each step is a grouped sum over the narrow statistics, so a source that
 holds a third of all rows is added up by many tasks; only one row per group is
 handled as a matrix. A group too small for an estimate of its own is judged
-with the rest of its language, and a language too small with all documents.
+by that of its whole language, and a language too small by that of all documents.
 
 Nulls: a null text has no words and fails; a null language or source is a value
 of its own. Equal rows get equal verdicts.
@@ -226,23 +226,32 @@ def _fitted(rows: DataFrame) -> DataFrame:
 
 
 def _with_peers(counted: DataFrame) -> DataFrame:
-    """``peers`` names the group that a document is compared with."""
-    lang = F.coalesce(F.concat(F.lit("="), "lang"), F.lit(""))
-    both = F.concat_ws("\n", lang, F.coalesce(F.concat(F.lit("="), "source"), F.lit("")))
+    """``peers`` names the group that a document is compared with, ``groups`` those whose estimates it counts for.
+
+    A language's estimate counts all its documents, those of large sources too,
+    and so does the one of the whole table. Both are only made where a source
+    or a language is too small for its own.
+    """
+    lang = F.coalesce(F.concat(F.lit("="), "lang"), F.lit("-"))
+    both = F.concat_ws("\n", lang, F.coalesce(F.concat(F.lit("="), "source"), F.lit("-")))
     counted = counted.withColumns({"_lang": lang, "_both": both})
-    usable = F.col("n_words") >= MIN_WORDS
-    large = counted.where(usable).groupBy("_lang", "_both").count()
-    sizes = stored(large)
-    groups = sizes.where(F.col("count") >= MIN_GROUP).select("_both", F.lit(True).alias("_own"))
-    langs = (
-        sizes.groupBy("_lang").agg(F.sum("count").alias("count")).where(F.col("count") >= MIN_GROUP)
-    ).select("_lang", F.lit(True).alias("_shared"))
-    return (
-        counted.join(groups, "_both", "left")
-        .join(langs, "_lang", "left")
-        .withColumn("peers", F.when(F.col("_own"), F.col("_both")).when(F.col("_shared"), F.col("_lang")).otherwise(""))
-        .drop("_both", "_lang", "_own", "_shared")
+    sizes = stored(counted.groupBy("_lang", "_both").agg(F.count_if(~F.col("base_failed")).alias("_own")))
+    langs = stored(sizes.groupBy("_lang").agg(F.sum("_own").alias("_shared"), F.min("_own").alias("_least")))
+    any_small = not langs.where(F.col("_shared") < MIN_GROUP).isEmpty()
+
+    own, shared = F.col("_own") >= MIN_GROUP, F.col("_shared") >= MIN_GROUP
+    groups = sizes.join(langs, "_lang").select(
+        "_both",
+        F.when(own, F.col("_both")).when(shared, F.col("_lang")).otherwise("").alias("peers"),
+        F.array_compact(
+            F.array(
+                F.when(own, F.col("_both")),
+                F.when(shared & (F.col("_least") < MIN_GROUP), F.col("_lang")),
+                F.when(F.lit(any_small), ""),
+            )
+        ).alias("groups"),
     )
+    return counted.join(stored(groups), "_both").drop("_both", "_lang")
 
 
 def quality_rules(docs: DataFrame) -> DataFrame:
@@ -255,9 +264,9 @@ def quality_rules(docs: DataFrame) -> DataFrame:
     """
     base_failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
     measured = stored(
-        _with_peers(stored(text_statistics(docs))).withColumns(_features()).withColumn("base_failed", base_failed)
+        _with_peers(stored(text_statistics(docs).withColumn("base_failed", base_failed))).withColumns(_features())
     )
-    usable = measured.where(~F.col("base_failed")).select("peers", *FEATURES)
+    usable = measured.where(~F.col("base_failed")).select(F.explode("groups").alias("peers"), *FEATURES)
 
     # Start from medians and single spreads, which outliers hardly move.
     names = list(FEATURES)

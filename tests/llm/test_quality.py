@@ -42,5 +42,16 @@ def test_outliers_and_failed_texts_are_rejected(documents, prose):
     assert kept.count() == 400
 
 
+def test_small_sources_and_languages_are_judged_by_all_documents(documents, prose):
+    rows = [(i, prose(i, 60 + i % 50), "xx", "large") for i in range(300)]
+    rows += [(500 + i, prose(500 + i, 80), "xx", "small") for i in range(3)]
+    rows += [(600 + i, prose(600 + i, 80), "yy", "large") for i in range(3)]
+    # Made-up junk, alone in its source or language or among its like.
+    junk = [("xx", "junk")] * 12 + [("xx", "one")] + [("zz", "junk")] * 12 + [(None, None)]
+    rows += [(1000 + i, " ".join(f"{w}***" for w in prose(i, 80).split()), *group) for i, group in enumerate(junk)]
+    kept = {r.doc_id for r in quality_rules(documents(rows)).where("kept").collect()}
+    assert kept == {row[0] for row in rows if row[0] < 1000}
+
+
 def test_an_empty_table_has_no_verdicts(documents):
     assert quality_rules(documents([])).collect() == []
