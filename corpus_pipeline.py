@@ -32,8 +32,8 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keeps the document with the smallest id of each group of near duplicates."""
-    return one_of_each(docs)
+    """Keeps the document with the smallest id of each group that shares 80% of its five-word shingles."""
+    return one_of_each(docs, shingle_words=5, percent=80)
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

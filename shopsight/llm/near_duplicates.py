@@ -1,7 +1,8 @@
 """Groups of documents whose word shingles overlap almost completely.
 
-A document is the set of its four-word shingles, and two documents are linked
-when the Jaccard similarity of their sets is at least 85%. ``near_duplicates``
+A document is the set of its shingles (runs of four words, if not asked
+otherwise), and two documents are linked when the Jaccard similarity of their
+sets is at least a percentage (85), which must be over 50. ``near_duplicates``
 finds every link's component exactly, without comparing all pairs:
 
 1. Documents with equal sets become one set.
@@ -23,13 +24,14 @@ link is lost. Sets and shingles are known by 64-bit hashes. The frequencies only
 steer the work: which shingles count as frequent never changes the result.
 
 A null or empty text has no shingles and is linked with nothing. A text of fewer
-than four words has one shingle, its whole sequence. Rows that repeat an id and
+words than a shingle has one, its whole sequence. Rows that repeat an id and
 text are one document.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -56,14 +58,14 @@ TILE_SHINGLES = 1_000_000
 _MEMBER = ["cell", "rows", "columns", "left", "label", "set_id", "size"]
 
 
-def shingle_sets(column: pa.Array) -> Iterator[np.ndarray]:
+def shingle_sets(column: pa.Array, shingle_words: int = SHINGLE_WORDS) -> Iterator[np.ndarray]:
     """Each text's distinct shingles, in the order of their hashes."""
     for block in text_blocks(column):
         words = words_of(block, FOLDED_SPACED_WORDS)
-        shingles = sequence_hashes(words.hashes, SHINGLE_WORDS)
+        shingles = sequence_hashes(words.hashes, shingle_words)
         for begin, end in zip(words.row_words[:-1], words.row_words[1:], strict=True):
-            if end - begin >= SHINGLE_WORDS:
-                yield np.unique(shingles[begin : end - SHINGLE_WORDS + 1])
+            if end - begin >= shingle_words:
+                yield np.unique(shingles[begin : end - shingle_words + 1])
             else:
                 yield sequence_hashes(words.hashes[begin:end], end - begin) + np.uint64(end - begin) if end > begin else shingles[:0]
 
@@ -74,16 +76,16 @@ def set_id(shingles: np.ndarray) -> int:
     return int(mix(total + np.uint64(len(shingles))).view(np.int64)[0])
 
 
-def _fewest_different(size: int) -> int:
+def _fewest_different(size: int, percent: int) -> int:
     """One more than the shingles that a linked set of this size may lack."""
-    return size - -(-PERCENT * size // 100) + 1
+    return size - -(-percent * size // 100) + 1
 
 
-def _unique_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray]]:
+def _unique_sets(batches: Iterator[pa.RecordBatch], shingle_words: int) -> Iterator[tuple[int, np.ndarray]]:
     """The sets of a task's texts, leaving out most repetitions."""
     seen: set[int] = set()
     for batch in batches:
-        for shingles in shingle_sets(batch["text"]):
+        for shingles in shingle_sets(batch["text"], shingle_words):
             own = set_id(shingles)
             if own not in seen:
                 seen.add(own)
@@ -110,7 +112,7 @@ def _repeated(sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     return values[firsts[counts > 1]].view(np.int64), counts[counts > 1]
 
 
-def _scan(docs: DataFrame) -> DataFrame:
+def _scan(docs: DataFrame, shingle_words: int) -> DataFrame:
     """Each row's set, size and bitmap; and, where ``shingle`` is not null, how many sets hold a shingle.
 
     A shingle is counted as far as it occurs twice in one stretch of the input.
@@ -130,7 +132,7 @@ def _scan(docs: DataFrame) -> DataFrame:
         waiting, waiting_size = [], 0
         for batch in batches:
             ids, sizes, bitmaps = [], [], []
-            for shingles in shingle_sets(batch["text"]):
+            for shingles in shingle_sets(batch["text"], shingle_words):
                 own = set_id(shingles)
                 ids.append(own)
                 sizes.append(len(shingles))
@@ -151,7 +153,7 @@ def _scan(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(measure, "doc_id long, set_id long, size long, bitmap binary, shingle long, n long")
 
 
-def index_entries(shingles: np.ndarray, frequency: np.ndarray) -> np.ndarray:
+def index_entries(shingles: np.ndarray, frequency: np.ndarray, percent: int = PERCENT) -> np.ndarray:
     """The entries under which a set is indexed.
 
     ``frequency`` is 0 for a rare shingle, 1 for a frequent and 2 for a very
@@ -159,16 +161,16 @@ def index_entries(shingles: np.ndarray, frequency: np.ndarray) -> np.ndarray:
     of two), for sets near the end of a band in the next one too.
     """
     size = len(shingles)
-    if size < 6:
+    if 100 * size < percent * (size + 1):
         return shingles[:0]  # different sets of this size are never linked
-    needed = _fewest_different(size)
+    needed = _fewest_different(size, percent)
     rare = shingles[frequency == 0][:needed]
     if len(rare) == needed:
         return rare
     band = size.bit_length() - 1
     entries = [rare]
     for own in (band, band + 1):
-        if own > band and PERCENT << own > 100 * size:
+        if own > band and percent << own > 100 * size:
             break
         salt = np.uint64(own * 0x9E3779B97F4A7C15 & (1 << 64) - 1)
         rest, often = shingles[frequency > 0], frequency[frequency > 0].astype(np.uint64)
@@ -187,7 +189,9 @@ def index_entries(shingles: np.ndarray, frequency: np.ndarray) -> np.ndarray:
     return np.concatenate(entries)
 
 
-def _entries(docs: DataFrame, frequent: HashFilter, very_frequent: HashFilter, wanted: HashFilter | None) -> DataFrame:
+def _entries(
+    docs: DataFrame, frequent: HashFilter, very_frequent: HashFilter, wanted: HashFilter | None, shingle_words: int, percent: int
+) -> DataFrame:
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def rows() -> pa.RecordBatch:
             owners = np.repeat(np.array(ids, np.int64), [len(e) for e in entries])
@@ -195,9 +199,9 @@ def _entries(docs: DataFrame, frequent: HashFilter, very_frequent: HashFilter, w
             return pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(owners)], ["entry", "set_id"])
 
         ids, entries, size = [], [], 0
-        for own, shingles in _unique_sets(batches):
+        for own, shingles in _unique_sets(batches, shingle_words):
             often = frequent.may_contain(shingles).astype(np.int8)
-            found = index_entries(shingles, often + (often & very_frequent.may_contain(shingles)))
+            found = index_entries(shingles, often + (often & very_frequent.may_contain(shingles)), percent)
             if wanted is not None:
                 found = found[wanted.may_contain(found)]
             ids.append(own)
@@ -211,7 +215,7 @@ def _entries(docs: DataFrame, frequent: HashFilter, very_frequent: HashFilter, w
     return docs.select("text").mapInArrow(index, "entry long, set_id long")
 
 
-def _sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+def _sets(docs: DataFrame, wanted: DataFrame, shingle_words: int) -> DataFrame:
     """``set_id`` and ``shingles`` of the wanted sets (``set_id``, and ``doc_id`` of one document that has it)."""
     chosen = HashFilter(wanted.select(F.xxhash64("doc_id").alias("key")), "key")
 
@@ -219,7 +223,7 @@ def _sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
         for batch in batches:
             keys = batch["key"].to_numpy().view(np.uint64)
             batch = batch.filter(pa.array(chosen.may_contain(keys)))
-            sets = list(shingle_sets(batch["text"]))
+            sets = list(shingle_sets(batch["text"], shingle_words))
             yield pa.RecordBatch.from_arrays(
                 [
                     batch["doc_id"],
@@ -263,7 +267,7 @@ def _folded(words: np.ndarray, width: int) -> np.ndarray:
     return words
 
 
-def _may_link(tiles: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _may_link(tiles: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
     """The members that their bitmaps allow a link with one of another label on the other side."""
     for tile in _tiles(tiles):
         left = tile["left"].to_numpy()
@@ -282,7 +286,7 @@ def _may_link(tiles: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 # Of two sets with d different shingles, (sizes - d) / (sizes + d) is the similarity.
                 both = sizes[one] + sizes[k]
                 apart = np.maximum(apart, np.abs(sizes[one] - sizes[k]))
-                near = (100 * (both - apart) >= PERCENT * (both + apart)) & (labels[one] != labels[k])
+                near = (100 * (both - apart) >= percent * (both + apart)) & (labels[one] != labels[k])
                 possible[one[near]] = True
                 possible[k] |= near.any()
         yield pa.RecordBatch.from_arrays(
@@ -290,7 +294,7 @@ def _may_link(tiles: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def _joined_labels(tile: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+def _joined_labels(tile: pa.Table, percent: int) -> tuple[np.ndarray, np.ndarray]:
     """Pairs of labels that belong together, for all linked sets of the two sides of a tile."""
     sides = []
     is_left = tile["left"].to_numpy()
@@ -314,7 +318,7 @@ def _joined_labels(tile: pa.Table) -> tuple[np.ndarray, np.ndarray]:
         one[owners[here], place[here] - begin] = 1
         other[other_owners[there], other_place[there] - begin] = 1
         shared += (one @ other.T).astype(np.int64)
-    linked = 100 * shared >= PERCENT * (sizes[:, None] + other_sizes[None, :] - shared)
+    linked = 100 * shared >= percent * (sizes[:, None] + other_sizes[None, :] - shared)
     final, other_final = labels, other_labels
     largest = np.iinfo(np.int64).max
     while linked.any():
@@ -327,9 +331,9 @@ def _joined_labels(tile: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     return a[a != b], b[a != b]
 
 
-def _compare(tiles: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _compare(tiles: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
     for tile in _tiles(tiles):
-        yield pa.RecordBatch.from_arrays([pa.array(x) for x in _joined_labels(tile)], ["a", "b"])
+        yield pa.RecordBatch.from_arrays([pa.array(x) for x in _joined_labels(tile, percent)], ["a", "b"])
 
 
 def _tiled(left: DataFrame, right: DataFrame) -> DataFrame:
@@ -358,36 +362,40 @@ def _by_tile(rows: DataFrame) -> DataFrame:
     return rows.repartition(*tile).sortWithinPartitions(*tile)
 
 
-def _links(left: DataFrame, right: DataFrame, docs: DataFrame, sets: DataFrame) -> DataFrame:
+def _links(
+    left: DataFrame, right: DataFrame, docs: DataFrame, sets: DataFrame, shingle_words: int, percent: int
+) -> DataFrame:
     """Edges between labels of linked sets, comparing ``left`` with ``right`` (cell, set_id, label, size) in each cell."""
     drawn = _by_tile(_tiled(left, right).join(sets.select("set_id", "bitmap"), "set_id"))
     kinds = "cell long, rows int, columns int, left boolean, label long, set_id long, size long"
-    possible = stored(drawn.mapInArrow(_may_link, kinds))
+    possible = stored(drawn.mapInArrow(partial(_may_link, percent=percent), kinds))
     wanted = stored(sets.select("doc_id", "set_id").join(possible, "set_id", "left_semi"))
-    return _by_tile(possible.join(_sets(docs, wanted), "set_id")).mapInArrow(_compare, "a long, b long")
+    compared = _by_tile(possible.join(_sets(docs, wanted, shingle_words), "set_id"))
+    return compared.mapInArrow(partial(_compare, percent=percent), "a long, b long")
 
 
-def near_duplicates(docs: DataFrame) -> DataFrame:
+def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id`` of every row.
 
     ``component_id`` is the smallest ``doc_id`` that can be reached over links.
     """
     no_id = F.lit(int(np.iinfo(np.int64).max))
     docs = docs.select(F.coalesce(F.col("doc_id").cast("long"), no_id).alias("doc_id"), F.col("text").cast("string"))
-    scanned = stored(_scan(docs))
+    scanned = stored(_scan(docs, shingle_words))
     documents = scanned.where(F.col("shingle").isNull()).select("doc_id", "set_id", "size", "bitmap")
 
     counts = scanned.where(F.col("shingle").isNotNull()).groupBy("shingle").agg(F.sum("n").alias("n"))
     counts = stored(counts.where(F.col("n") >= FREQUENT))
     often = HashFilter(counts, "shingle"), HashFilter(counts.where(F.col("n") >= VERY_FREQUENT), "shingle")
     met = stored(
-        _entries(docs, *often, None)
+        _entries(docs, *often, None, shingle_words, percent)
         .groupBy("entry")
         .agg(F.min("set_id").alias("cell"), F.max("set_id").alias("last"))
         .where(F.col("cell") < F.col("last"))
         .select("entry", "cell")
     )
-    members = stored(_entries(docs, *often, HashFilter(met, "entry")).join(met, "entry").select("cell", "set_id").distinct())
+    found = _entries(docs, *often, HashFilter(met, "entry"), shingle_words, percent)
+    members = stored(found.join(met, "entry").select("cell", "set_id").distinct())
     representatives = (
         documents.select("doc_id", "set_id")
         .join(members.select("set_id").distinct(), "set_id", "left_semi")
@@ -399,7 +407,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
     centre = F.col("cell") == F.col("set_id")
     labelled = cells.withColumn("label", F.col("set_id"))
-    first = stored(components(_links(labelled.where(~centre), labelled.where(centre), docs, sets)))
+    first = stored(components(_links(labelled.where(~centre), labelled.where(centre), docs, sets, shingle_words, percent)))
 
     roots = first.select(F.col("node").alias("set_id"), "root")
     labelled = stored(
@@ -416,7 +424,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     unsettled = stored(labelled.join(common, "cell"))
     apart = unsettled.where(F.col("label") != F.col("most"))
     columns = ["cell", "set_id", "size", "label"]
-    second = _links(unsettled.select(columns), apart.select(columns), docs, sets)
+    second = _links(unsettled.select(columns), apart.select(columns), docs, sets, shingle_words, percent)
     merged = stored(components(second)).select(F.col("node").alias("root"), F.col("root").alias("final"))
 
     # Roots of the first round that later met others; sets of no component then are nodes of their own.
@@ -436,9 +444,9 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     )
 
 
-def one_of_each(docs: DataFrame) -> DataFrame:
+def one_of_each(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
     """The document with the smallest id of every group, unchanged; rows that repeat its id go too."""
-    groups = stored(near_duplicates(docs))
+    groups = stored(near_duplicates(docs, shingle_words, percent))
     gone = groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id").distinct()
     repeated = groups.where(F.col("doc_id").isNotNull()).groupBy("doc_id").count().where(F.col("count") > 1).select("doc_id")
     others, touched = split_by_id(docs, stored(gone.unionByName(repeated)))
