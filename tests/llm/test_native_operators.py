@@ -60,12 +60,48 @@ def test_tool_calls_are_linked_ordered_and_checked(spark):
     tools = spark.createDataFrame(
         [("add", "x", "number", True), ("add", "y", "number", True)], "name string, parameter string, type string, required boolean"
     )
-    found = {r.call_id: r for r in linked_calls(messages, tools).collect()}
+    rows = linked_calls(messages, tools).collect()
+    assert sorted(r.place for r in rows) == list(range(len(calls)))
+    assert [(r.result, r.problems) for r in rows if r.place == 7] == [("three", ["missing:y"])]
+    found = {r.call_id: r for r in rows if r.place < 7}
     assert {i: r.step for i, r in found.items()} == {"a": 0, "b": 1, "c": 2, "p": None, "q": None, "n": 0, "m": 0}
-    assert (found["a"].result, found["a"].repeated, found["b"].result) == ("three", 1, None)
+    assert (found["a"].result, found["a"].repeated, found["b"].result) == ("three", 0, None)
     assert found["a"].problems == ["type:y", "unknown:z"]
     assert found["c"].problems == []
     assert found["n"].problems == ["unknown tool"]
     assert found["m"].problems == ["malformed", "missing:x", "missing:y"]
     assert found["a"].call_json == json.dumps(calls[2], sort_keys=True, separators=(",", ":"))
     assert linked_calls(messages.limit(0), tools).collect() == []
+
+
+def test_calls_without_identifiers_or_with_used_ones_are_all_kept(spark):
+    # Made-up chat turns.
+    def calls(*given):
+        return json.dumps([{"name": "add", "arguments": {"x": x}} | ({"id": i} if i else {}) for i, x in given])
+
+    messages = [
+        ("k", 1, calls(("call_0", 1), (None, 2), (None, 3)), None, None),
+        ("k", 2, None, "call_0", "one"),
+        ("k", 3, calls(("call_0", "$call_0")), None, None),
+        ("k", 5, calls(("call_0", 5), ("call_1", "$call_0")), None, None),
+        ("k", 5, calls(("call_0", 5), ("call_1", "$call_0")), None, None),
+        ("k", 5, calls(("call_0", 6)), None, None),
+        ("k", 6, None, "call_0", "five"),
+        ("k", None, calls((None, 7)), None, None),
+    ]
+    table = spark.createDataFrame(messages, "conv_id string, turn long, tool_calls string, tool_call_id string, text string")
+    tools = spark.createDataFrame([("add", "x", "number", True)], "name string, parameter string, type string, required boolean")
+    found = [
+        (r.turn, r.place, json.loads(r.call_json)["arguments"]["x"], r.result, r.step, r.repeated, r.problems)
+        for r in linked_calls(table, tools).collect()
+    ]
+    assert sorted(found, key=lambda r: (r[0] or 0, r[1], str(r[2]))) == [
+        (None, 0, 7, None, 0, 0, []),
+        (1, 0, 1, "one", 0, 0, []),
+        (1, 1, 2, None, 0, 0, []),
+        (1, 2, 3, None, 0, 0, []),
+        (3, 0, "$call_0", None, 1, 0, []),
+        (5, 0, 5, "five", 0, 1, []),
+        (5, 0, 6, "five", 0, 0, []),
+        (5, 1, "$call_0", None, 1, 1, []),
+    ]
