@@ -6,12 +6,15 @@ keeps the columns its reports use (memory, spilling to disk) while they read it,
 replaces every report table whole (see ``sources.publish``) and reports
 row counts per stage. A rerun on the same input publishes identical contents.
 Published tables live below ``spark.checkpoint.dir``, where the next session
-replaces them, unless an output folder is given. ``source_format`` is ``parquet``
+replaces them, unless an output folder is given. What a job returns stays
+readable when a later run replaces the tables. ``source_format`` is ``parquet``
 or ``csv``.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +23,7 @@ from shopsight.operators import facts, reports, trends
 from shopsight.plans import inputs
 from shopsight.plans.inputs import Commerce, load_commerce
 from shopsight.session import output_folder
-from shopsight.sources.publish import write_table
+from shopsight.sources.publish import name_table, write_table
 from shopsight.sources.readers import load_source
 from shopsight.sources.schemas import COMMERCE_SOURCES
 
@@ -33,6 +36,8 @@ PAYMENT_REPORTS = (
     "payment_cash_flow",
     "payment_growth_trends",
 )
+#: The columns that hold a report's total amount.
+AMOUNTS = ("total_revenue", "total_value", "total_order_value")
 
 
 def _stacked_counts(df: DataFrame, stages: dict[str, Column | None]) -> DataFrame:
@@ -219,6 +224,36 @@ def payment_analysis_job(
     return spark.read.parquet(paths["payment_growth_trends"])
 
 
+def nightly_report_refresh(
+    spark: SparkSession,
+    data_dir: str,
+    out_root: str | None = None,
+    database: str = "default",
+    source_format: str = "parquet",
+) -> DataFrame:
+    """Run both jobs, name their nine reports in ``database`` and open each by its name.
+
+    Returns one row for each report with the columns a reader finds, its rows and
+    its total amount. A reader of any of the tables sees the last or the new
+    content at all times.
+    """
+    out_root = out_root or output_folder(spark, "reports")
+    sources = load_commerce(spark, data_dir, source_format)
+    paths = run_category_sales(sources, out_root) | run_payment_analysis(sources, out_root)
+    opened = []
+    for report in (*SALES_REPORTS, *PAYMENT_REPORTS):
+        name_table(spark, f"{database}.{report}", paths[report])
+        table = spark.table(f"{database}.{report}")
+        amount = next((F.sum(c) for c in table.columns if c in AMOUNTS), F.lit(None))
+        opened.append(table.agg(
+            F.lit(report).alias("report_table"),
+            F.array(*map(F.lit, table.columns)).alias("column_names"),
+            F.count(F.lit(1)).alias("row_count"),
+            amount.cast("decimal(38,2)").alias("total_amount"),
+        ))
+    return reduce(DataFrame.unionByName, opened)
+
+
 def commerce_ingest(
     spark: SparkSession, data_dir: str, out_root: str | None = None, source_format: str = "parquet"
 ) -> DataFrame:

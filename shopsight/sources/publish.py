@@ -1,22 +1,23 @@
 """Publishing tables whole: a run's output appears when it is complete, or not at all.
 
-``write_table`` replaces the table at a lasting path, which any reader opens as
-plain files. The new content is written beside it, in a folder that readers
-skip, and takes its place by renaming once it is complete; the former content
-moves to ``_former`` next to the table and stays there until an operator removes
-it. Between the two renames a reader finds no table, never a mix of two. On
-object stores renaming copies files, which makes that gap longer. One writer
-at a time is assumed.
-
-``publish_table`` keeps every version in a folder of its own,
-``<target>/v=<utc time>-<random>``, for outputs that may be written twice, like a
-stream's micro-batches. Spark writes the ``_SUCCESS`` marker when the whole job
-has committed, and ``read_published`` takes the newest folder that has it.
+Every version of a table has a folder of its own that is never moved or changed,
+so whoever has opened a version can go on reading it while newer ones appear.
+Spark writes the ``_SUCCESS`` marker when the whole job has committed; that one
+file makes the new version current. One writer at a time is assumed.
+
+``write_table`` replaces the table at a lasting address and ``open_table`` opens
+its current version there, from any session. The versions lie in a folder that
+Spark's own readers skip, so reading the address as plain files is an error, never a
+mix of versions. ``name_table`` gives a version a name in the session's catalog,
+for readers that know nothing of this library. ``superseded_versions`` lists what an
+operator may delete.
+
+``publish_table`` and ``read_published`` do the same for outputs that are partitions of
+a larger whole, like a stream's micro-batches: ``<target>/v=<utc time>-<random>``.
 """
 
 from __future__ import annotations
 
-import os
 import time
 import uuid
 from urllib.parse import urlparse
@@ -24,8 +25,6 @@ from urllib.parse import urlparse
 import pyarrow.fs as pafs
 from pyspark.sql import DataFrame, SparkSession
 
-from shopsight.sources.files import exists, move
-
 VERSION_PREFIX = "v="
 COMMIT_MARKER = "_SUCCESS"
 
@@ -99,20 +98,30 @@ def read_published(spark: SparkSession, target: str, fmt: str = "parquet") -> Da
     return spark.read.format(fmt).load(path)
 
 
-def write_table(df: DataFrame, target: str, fmt: str = "parquet", **options) -> str:
-    """Replace the table at ``target`` by the rows of ``df``; returns ``target``."""
-    spark = df.sparkSession
-    folder, name = os.path.split(target.rstrip("/"))
-    version = new_version_name()
-    written, former = f"{folder}/_new/{name}/{version}", f"{folder}/_former/{name}/{version}"
-    df.write.format(fmt).options(**options).mode("errorifexists").save(written)
-    replaces = exists(spark, target)
-    if replaces:
-        move(spark, target, former)
-    try:
-        move(spark, written, target)
-    except Exception:
-        if replaces:
-            move(spark, former, target)
-        raise
-    return target
+def write_table(df: DataFrame, address: str, fmt: str = "parquet", **options) -> str:
+    """Replace the table at ``address`` by the rows of ``df``; returns the folder of this version."""
+    return publish_table(df, _versions(address), fmt, **options)
+
+
+def open_table(spark: SparkSession, address: str, fmt: str = "parquet") -> DataFrame:
+    """The current version of the table at ``address``."""
+    return read_published(spark, _versions(address), fmt)
+
+
+def name_table(spark: SparkSession, name: str, version: str, fmt: str = "parquet") -> None:
+    """Let ``name`` stand for the table in the folder ``version``, in one step.
+
+    The name lasts as long as the session's catalog, so for all sessions where
+    they share a metastore.
+    """
+    spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM {fmt}.`{version}`")
+
+
+def superseded_versions(address: str, keep: int = 1) -> list[str]:
+    """Folders of all but the newest ``keep`` versions of the table at ``address``, oldest first."""
+    versions = committed_versions(_versions(address))
+    return [f"{_versions(address)}/{version}" for version in versions[: max(0, len(versions) - keep)]]
+
+
+def _versions(address: str) -> str:
+    return f"{address.rstrip('/')}/_versions"

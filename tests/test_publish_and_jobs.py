@@ -3,15 +3,26 @@
 from __future__ import annotations
 
 import os
+import threading
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from shopsight.operators import reports
 from shopsight.plans import jobs, payments, sales
 from shopsight.plans.inputs import Commerce
 from shopsight.session import output_folder
-from shopsight.sources.publish import committed_versions, publish_table, read_published, write_table
+from shopsight.sources.publish import (
+    committed_versions,
+    name_table,
+    open_table,
+    publish_table,
+    read_published,
+    superseded_versions,
+    write_table,
+)
 from shopsight.sources.readers import SchemaMismatch, load_source, load_table
 from shopsight.sources.schemas import PAYMENTS
 from tests.conftest import rows_of
@@ -29,21 +40,72 @@ def test_replace_whole_and_ignore_uncommitted(spark, scratch):
 
 
 def test_a_replaced_table_shows_only_its_new_rows(spark, scratch):
-    target = f"{scratch}/report"
-    assert write_table(spark.range(10), target) == target
-    write_table(spark.range(3).withColumn("n", F.lit(1)), target)
-    table = spark.read.parquet(target)
+    address = f"{scratch}/report"
+    write_table(spark.range(10), address)
+    write_table(spark.range(3).withColumn("n", F.lit(1)), address)
+    table = open_table(spark, address)
     assert table.columns == ["id", "n"] and sorted(r.id for r in table.collect()) == [0, 1, 2]
-    write_table(table.where("id > 0"), target)  # a table may be made from itself
-    assert sorted(r.id for r in spark.read.parquet(target).collect()) == [1, 2]
+    write_table(table.where("id > 0"), address)  # a table may be made from itself
+    assert sorted(r.id for r in open_table(spark.newSession(), address).collect()) == [1, 2]
+    assert sorted(r.id for r in table.collect()) == [0, 1, 2]  # whoever opened it before reads on
+    with pytest.raises(AnalysisException):
+        spark.read.parquet(address)  # never a mix of versions
+
+
+def test_superseded_versions_leave_the_newest(spark, scratch):
+    address = f"{scratch}/report"
+    written = [write_table(spark.range(n), address) for n in range(4)]
+    assert superseded_versions(address) == written[:3]
+    assert superseded_versions(address, keep=3) == written[:1]
+    assert superseded_versions(address, keep=9) == superseded_versions(f"{scratch}/none") == []
 
 
 def test_a_failed_write_leaves_the_table(spark, scratch):
-    target = f"{scratch}/report"
-    write_table(spark.range(3), target)
+    address = f"{scratch}/report"
+    write_table(spark.range(3), address)
     with pytest.raises(Exception, match="stopped"):
-        write_table(spark.range(5).select(F.raise_error(F.lit("stopped")).cast("long").alias("id")), target)
-    assert spark.read.parquet(target).count() == 3
+        write_table(spark.range(5).select(F.raise_error(F.lit("stopped")).cast("long").alias("id")), address)
+    assert open_table(spark, address).count() == 3
+
+
+def test_a_reader_during_replacement_sees_old_or_new_rows(spark, scratch):
+    address = f"{scratch}/report"
+    sizes = [10, 200, 3000]
+
+    def write(n):
+        name_table(spark, "replaced_report", write_table(spark.range(n, numPartitions=4), address))
+
+    write(sizes[0])
+    seen, done = [], threading.Event()
+
+    def read():
+        while not done.is_set():
+            seen.append(open_table(spark, address).count())
+            seen.append(spark.table("replaced_report").count())
+
+    with ThreadPoolExecutor(1) as pool:
+        reader = pool.submit(read)
+        for _ in range(4):
+            for n in sizes:
+                write(n)
+        done.set()
+        reader.result()
+    assert seen and set(seen) <= set(sizes)
+
+
+def test_the_nightly_refresh_replaces_all_nine_reports(spark, scratch, odd, sf001):
+    queries = {name: getattr(sales if name in jobs.SALES_REPORTS else payments, name) for name in (*jobs.SALES_REPORTS, *jobs.PAYMENT_REPORTS)}
+    for data_dir in (sf001, odd, odd):
+        found = {r.report_table: r for r in jobs.nightly_report_refresh(spark, data_dir, scratch).collect()}
+        assert set(found) == set(queries)
+        for name, query in queries.items():
+            expected = query(spark, data_dir)
+            assert found[name].column_names == expected.columns
+            assert found[name].row_count == expected.count() == open_table(spark, f"{scratch}/{name}").count()
+    amounts = {name: row.total_amount for name, row in found.items()}
+    assert amounts.pop("hourly_payment_patterns") is None
+    assert amounts["payment_cash_flow"] == amounts["payment_type_summary"] == amounts["payment_growth_trends"]
+    assert amounts["category_monthly_performance"] == amounts["category_overall_performance"]
 
 
 def test_sessions_share_the_output_folder(spark, monkeypatch, scratch):
@@ -80,9 +142,9 @@ def test_category_sales_job_publishes_and_reruns_identically(spark, scratch, sf0
     first = rows_of(jobs.category_sales_job(spark, sf001, scratch).collect())
     second = rows_of(jobs.category_sales_job(spark, sf001, scratch).collect())
     assert first == second == rows_of(sales.category_monthly_performance(spark, sf001).collect())
-    overall = spark.read.parquet(f"{scratch}/category_overall_performance")
+    overall = open_table(spark, f"{scratch}/category_overall_performance")
     assert rows_of(overall.collect()) == rows_of(sales.category_overall_performance(spark, sf001).collect())
-    counts = {r.stage: r.row_count for r in spark.read.parquet(f"{scratch}/category_sales_stage_counts").collect()}
+    counts = {r.stage: r.row_count for r in open_table(spark, f"{scratch}/category_sales_stage_counts").collect()}
     assert counts["category_monthly"] == len(first)
     assert counts["sales_fact"] == sales.sales_fact(spark, sf001).count()
 
@@ -96,7 +158,7 @@ def test_payment_job_and_laws(spark, scratch, sf001):
     summary = {r.payment_type: r.total_value for r in payments.payment_type_summary(spark, sf001).collect()}
     assert last == summary
     for name in jobs.PAYMENT_REPORTS:
-        assert spark.read.parquet(f"{scratch}/{name}").count() > 0
+        assert open_table(spark, f"{scratch}/{name}").count() > 0
 
 
 def test_stage_counts(spark, sf001):
@@ -123,7 +185,7 @@ def test_stage_counts_of_reports_match_the_reports(spark, odd):
 def test_ingest_counts_equal_written_rows(spark, scratch, sf001):
     rows = {r.source_table: r.row_count for r in jobs.commerce_ingest(spark, sf001, scratch).collect()}
     for name, count in rows.items():
-        assert spark.read.parquet(f"{scratch}/{name}").count() == count
+        assert open_table(spark, f"{scratch}/{name}").count() == count
         assert spark.read.parquet(f"{sf001}/{name}.parquet").count() == count
 
 
@@ -169,6 +231,6 @@ def test_each_job_reads_only_its_own_sources(spark, sf001, scratch):
     jobs.run_category_sales(
         Commerce(only("shop_orders", "order_items", "products", "category_translation")), f"{scratch}/sales"
     )
-    stages = {r.stage for r in spark.read.parquet(f"{scratch}/pay/payment_analysis_stage_counts").collect()}
+    stages = {r.stage for r in open_table(spark, f"{scratch}/pay/payment_analysis_stage_counts").collect()}
     assert {"orders_loaded", "payments_loaded", "payable_orders", "positive_payments"} <= stages
     assert not stages & {"items_loaded", "complete_items", "products_loaded"}
