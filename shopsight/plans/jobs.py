@@ -19,7 +19,7 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from shopsight.operators import facts, reports, trends
+from shopsight.operators import extracts, facts, reports, trends
 from shopsight.plans import inputs
 from shopsight.plans.inputs import Commerce, load_commerce
 from shopsight.session import output_folder
@@ -268,6 +268,24 @@ def commerce_ingest(
     return spark.createDataFrame(counts, "source_table string, row_count bigint")
 
 
+def item_extract_ingest(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
+    """Load the CSV extracts of item lines into one typed table, which replaces the last one.
+
+    Lines and whole extracts that cannot be loaded go to tables of their own, as
+    they were delivered.
+    """
+    out_root = out_root or output_folder(spark, "item_extracts")
+    delivered = load_source(spark, data_dir, "item_extracts")
+    parsed = extracts.parse_item_extracts(delivered).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        loaded = write_table(extracts.item_lines(parsed), f"{out_root}/item_lines")
+        write_table(extracts.rejected_lines(parsed), f"{out_root}/rejected_lines")
+    finally:
+        parsed.unpersist()
+    write_table(extracts.rejected_extracts(delivered), f"{out_root}/rejected_extracts")
+    return spark.read.parquet(loaded)
+
+
 def overwrite_report_table(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Publish the all-time category report to ``target``, replacing it whole, and read it back."""
     target = target or output_folder(spark, "reports", "category_overall_performance_table")

@@ -129,6 +129,13 @@ MODEL_REGISTRY = _schema(
     ("model_path", StringType()),
 )
 
+#: Whole CSV files of item lines, one in each row.
+ITEM_EXTRACTS = _schema(
+    ("extract_id", LongType()),
+    ("received_at", TimestampNTZType()),
+    ("content", StringType()),
+)
+
 # The five commerce sources, keyed by table name.
 COMMERCE_SOURCES = {
     "shop_orders": SHOP_ORDERS,
@@ -144,4 +151,5 @@ ALL_SOURCES = {
     "screening_forms": SCREENING_FORMS,
     "scoring_batches": SCORING_BATCHES,
     "model_registry": MODEL_REGISTRY,
+    "item_extracts": ITEM_EXTRACTS,
 }
