@@ -47,12 +47,23 @@ def load_model(path: str) -> PipelineModel:
     return PipelineModel.load(path)
 
 
-def production_model(spark: SparkSession, registry_path: str) -> PipelineModel:
-    """The saved model of the registry's newest version."""
-    newest = read_registry(spark, registry_path).agg(F.max_by("model_path", "version_id").alias("path")).first()
-    if newest["path"] is None:
+@dataclass(frozen=True)
+class Production:
+    """The registry's newest version and the folder of its saved model."""
+
+    version_id: int
+    model: str
+    location: str
+
+
+def production_version(spark: SparkSession, registry_path: str, model_root: str) -> Production:
+    """The production version; a relative ``model_path`` lies under ``model_root``."""
+    newest = read_registry(spark, registry_path).orderBy(F.desc("version_id")).first()
+    if newest is None:
         raise LookupError(f"no published model in {registry_path}")
-    return load_model(newest["path"])
+    path = newest["model_path"]
+    is_absolute = path.startswith("/") or "://" in path or path.startswith("file:")
+    return Production(newest["version_id"], newest["model"], path if is_absolute else f"{model_root.rstrip('/')}/{path}")
 
 
 def publish_model(

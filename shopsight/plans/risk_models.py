@@ -12,14 +12,16 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopsight.functions import records as rx
 from shopsight.models import features as fe
 from shopsight.models import metrics as mx
 from shopsight.models import registry as reg
 from shopsight.models import training as tr
 from shopsight.operators import records as rops
+from shopsight.plans.screening import EXPAND_SCORING_BATCHES_SQL
 from shopsight.session import run_folder
-from shopsight.sources.files import exists
-from shopsight.sources.publish import publish_table
+from shopsight.sources.files import exists, move
+from shopsight.sources.publish import new_version_name, publish_table
 from shopsight.sources.readers import load_source
 from shopsight.sources.schemas import FEATURES, LABEL
 
@@ -164,6 +166,16 @@ def promote(spark: SparkSession, records: DataFrame, registry_path: str, model_r
         rows.unpersist()
 
 
+def _registry(
+    spark: SparkSession, data_dir: str, registry_path: str | None, model_root: str | None
+) -> tuple[str, str]:
+    """The registry's path and the folder of its models; a new registry starts from the ``model_registry`` table."""
+    registry_path = (registry_path or f"{run_folder(spark, 'promotion')}/model_registry").rstrip("/")
+    if not exists(spark, registry_path):
+        reg.seed_registry(load_source(spark, data_dir, "model_registry"), registry_path)
+    return registry_path, model_root or f"{registry_path}-models"
+
+
 def _promotion_run(
     spark: SparkSession, data_dir: str, registry_path: str | None = None, model_root: str | None = None
 ):
@@ -173,11 +185,9 @@ def _promotion_run(
 
     Returns ``(holdout accuracies, publication, registry path)``.
     """
-    registry_path = (registry_path or f"{run_folder(spark, 'promotion')}/model_registry").rstrip("/")
-    if not exists(spark, registry_path):
-        reg.seed_registry(load_source(spark, data_dir, "model_registry"), registry_path)
+    registry_path, model_root = _registry(spark, data_dir, registry_path, model_root)
     records = load_source(spark, data_dir, "heart_records")
-    acc, pub = promote(spark, records, registry_path, model_root or f"{registry_path}-models")
+    acc, pub = promote(spark, records, registry_path, model_root)
     return acc, pub, registry_path
 
 
@@ -229,6 +239,23 @@ def score_batches(model: PipelineModel, batches: DataFrame, quarantine_root: str
                          (F.col("probability") > 0.5).alias("prediction"))
 
 
+def _production_model(
+    spark: SparkSession, data_dir: str, registry_path: str | None, model_root: str | None = None
+) -> tuple[int, PipelineModel]:
+    """The production version's id and its stored model.
+
+    A registry may name a model that was never stored. That one is fitted on all
+    complete records and stored under its name first, once.
+    """
+    registry_path, model_root = _registry(spark, data_dir, registry_path, model_root)
+    production = reg.production_version(spark, registry_path, model_root)
+    if not exists(spark, production.location):
+        fit = tr.fit_mlp if production.model == tr.NEURAL_NETWORK.model else tr.fit_boosted_trees
+        written = reg.save_model(fit(_records(spark, data_dir)), f"{model_root}/_new/{new_version_name()}")
+        move(spark, written, production.location)
+    return production.version_id, reg.load_model(production.location)
+
+
 def batch_risk_scoring(spark: SparkSession, data_dir: str, registry_path: str | None = None) -> DataFrame:
     """Score the received JSON batches; publish the scored rows and return them as written.
 
@@ -236,7 +263,7 @@ def batch_risk_scoring(spark: SparkSession, data_dir: str, registry_path: str |
     without one boosted trees fitted on the labelled records.
     """
     if registry_path:
-        model = reg.production_model(spark, registry_path)
+        _, model = _production_model(spark, data_dir, registry_path)
     else:
         model = tr.fit_boosted_trees(_records(spark, data_dir))
     batches = load_source(spark, data_dir, "scoring_batches")
@@ -245,6 +272,52 @@ def batch_risk_scoring(spark: SparkSession, data_dir: str, registry_path: str |
     return spark.read.parquet(publish_table(scored, f"{folder}/scored"))
 
 
+def production_form_scoring(
+    spark: SparkSession, data_dir: str, registry_path: str | None = None, model_root: str | None = None
+) -> DataFrame:
+    """Score every valid screening form with the stored production model and word the verdict.
+
+    The model is found through the registry at ``registry_path``, or without one
+    through a copy of the ``model_registry`` table, and is never refitted once it
+    is stored. Invalid forms go to a quarantine table with the fields named.
+    """
+    version, model = _production_model(spark, data_dir, registry_path, model_root)
+    folder = run_folder(spark, "form-scoring")
+    forms = rops.parse_forms(load_source(spark, data_dir, "screening_forms"), keep=("submitted_at",))
+    parsed = spark.read.parquet(publish_table(forms, f"{folder}/parsed_forms"))
+    publish_table(rops.invalid_forms(parsed), f"{folder}/quarantine")
+    verdict = rx.probability_verdict(F.col("probability"))
+    scored = tr.score(model, parsed.where("is_valid"), keep=("form_id",)).select(
+        "form_id",
+        F.lit(version).cast("long").alias("version_id"),
+        "probability",
+        verdict.alias("prediction"),
+        rx.verdict_text(verdict).alias("result"),
+        rx.verdict_message(verdict).alias("message"),
+    )
+    return spark.read.parquet(publish_table(scored, f"{folder}/scored"))
+
+
+def _moments(records: DataFrame, side: str) -> DataFrame:
+    """Values, nulls, mean and deviation of every feature in one pass, one row for each feature."""
+    measures = {"count": F.count, "missing": lambda c: F.count_if(F.col(c).isNull()), "mean": F.avg, "sd": F.stddev_pop}
+    summary = records.agg(*(of(c).alias(f"{c}_{name}") for c in FEATURES for name, of in measures.items()))
+    rows = ", ".join(f"'{c}', " + ", ".join(f"{c}_{name}" for name in measures) for c in FEATURES)
+    names = ", ".join(f"{side}_{name}" for name in measures)
+    return summary.selectExpr(f"stack({len(FEATURES)}, {rows}) AS (feature, {names})")
+
+
+def scoring_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each feature of the records being scored has moved from the labelled records, in their deviations."""
+    batches = rops.parse_batches(load_source(spark, data_dir, "scoring_batches"))
+    scoring = _moments(rops.expand_batches(batches), "scoring")
+    shift = (F.col("scoring_mean") - F.col("training_mean")) / F.nullif("training_sd", F.lit(0.0))
+    return _moments(_records(spark, data_dir), "training").join(scoring, "feature").select(
+        "feature", "training_count", "scoring_count", "scoring_missing",
+        "training_mean", "scoring_mean", "training_sd", "scoring_sd", shift.alias("mean_shift"),
+    )
+
+
 # --- the same results in SQL ---------------------------------------------------------
 
 _BUCKET = "(CAST(('0x' || substr(md5('42:' || CAST(patient_id AS VARCHAR)), 1, 8)) AS BIGINT) % 100)"
@@ -277,3 +350,15 @@ WITH r AS ({HOLDOUT_SPLIT_SQL.replace('SELECT patient_id,', 'SELECT *,', 1)}),
 SELECT patient_id, split, {', '.join(f'(CAST({c} AS DOUBLE) - m_{c}) / s_{c} AS {c}' for c in FEATURES)}
 FROM r, s
 """
+
+SCORING_DRIFT_REPORT_SQL = "\nUNION ALL\n".join(
+    f"""
+SELECT '{c}' AS feature, t.n AS training_count, s.n AS scoring_count, s.missing AS scoring_missing,
+       t.mean AS training_mean, s.mean AS scoring_mean, t.sd AS training_sd, s.sd AS scoring_sd,
+       (s.mean - t.mean) / nullif(t.sd, 0) AS mean_shift
+FROM (SELECT count({c}) AS n, avg({c}) AS mean, stddev_pop({c}) AS sd FROM heart_records WHERE {_COMPLETE}) t,
+     (SELECT count({c}) AS n, count(*) - count({c}) AS missing, avg({c}) AS mean, stddev_pop({c}) AS sd
+      FROM ({EXPAND_SCORING_BATCHES_SQL}) r) s
+"""
+    for c in FEATURES
+)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from contextlib import contextmanager
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -125,8 +127,53 @@ def test_publish_appends_after_saving(spark, sf001, scratch):
 
     later = tr.fit_boosted_trees(rows, trees=2)
     assert reg.publish_model(spark, "XGB", {"XGB": later}, metrics, registry_path, f"{scratch}/models").version_id == 2
-    production = reg.production_model(spark, registry_path)
-    assert production.stages[-1].getNumTrees == 2
+    production = reg.production_version(spark, registry_path, "elsewhere")
+    assert production.version_id == 2
+    assert reg.load_model(production.location).stages[-1].getNumTrees == 2
+
+
+def test_forms_are_scored_with_the_stored_production_model(spark, sf001, scratch):
+    records = fe.complete_records(load_source(spark, sf001, "heart_records"))
+    # Labelled records presented as typed forms, a repeated one and an invalid one among them.
+    forms = records.select(
+        F.col("patient_id").alias("form_id"), F.localtimestamp().alias("submitted_at"),
+        *(F.concat(F.lit(" "), F.col(c).cast("string")).alias(c) for c in FEATURES), F.lit("web").alias("channel"),
+    )
+    invalid = forms.limit(1).withColumns({"form_id": F.lit(-1).cast("long"), "age": F.lit("abc")})
+    forms.unionByName(forms.limit(1)).unionByName(invalid).write.parquet(f"{scratch}/screening_forms.parquet")
+    for name in ("heart_records", "model_registry"):
+        load_source(spark, sf001, name).write.parquet(f"{scratch}/{name}.parquet")
+    places = {"registry_path": f"{scratch}/registry", "model_root": f"{scratch}/models"}
+
+    first = {r.form_id: r for r in risk_models.production_form_scoring(spark, scratch, **places).collect()}
+    target = {r.patient_id: r.target for r in records.collect()}
+    assert first.keys() == target.keys()
+    for r in first.values():
+        assert r.version_id == 7 and r.prediction == (r.probability > 0.5) and r.result == str(r.prediction)
+        assert r.message.startswith("It is likely" if r.prediction else "It is unlikely")
+    assert sum(r.prediction == target[k] for k, r in first.items()) / len(target) >= 0.78
+
+    with no_fitting():
+        again = {r.form_id: r for r in risk_models.production_form_scoring(spark, scratch, **places).collect()}
+    assert again == first
+
+    path = reg.save_model(tr.fit_boosted_trees(records, trees=2), f"{scratch}/promoted")
+    promoted = reg.read_registry(spark, places["registry_path"]).where("version_id = 7").withColumns(
+        {"version_id": F.lit(8).cast("long"), "model_path": F.lit(path)}
+    )
+    spark.createDataFrame(promoted.collect(), reg.MODEL_REGISTRY).write.mode("append").parquet(places["registry_path"])
+    after = {r.form_id: r for r in risk_models.production_form_scoring(spark, scratch, **places).collect()}
+    expected = {r.patient_id: r.probability for r in tr.score(reg.load_model(path), records).collect()}
+    assert {k: r.probability for k, r in after.items()} == expected and {r.version_id for r in after.values()} == {8}
+
+
+@contextmanager
+def no_fitting():
+    """Fails if a model is fitted meanwhile."""
+    with pytest.MonkeyPatch.context() as patch:
+        for name in ("fit_mlp", "fit_boosted_trees"):
+            patch.setattr(tr, name, lambda *args, **kwargs: pytest.fail("a stored model was fitted again"))
+        yield
 
 
 def test_registry_after_promotion_keeps_history(spark, sf001):
