@@ -9,9 +9,13 @@ a merge changes two pairs and leaves their old queue entries behind, which are
 skipped when they come up. A piece of n bytes so costs about n log n whatever
 its shape, also where a text without spaces is one piece of a million bytes.
 
-Pieces repeat, so every Python worker remembers the tokens of up to
-``REMEMBERED`` pieces. A null text counts as empty. Any ids that the table
-holds decode; undecodable bytes are kept as they are.
+Pieces repeat, so every Python worker remembers the tokens of those it has met.
+The short pieces that are new in a batch of texts share one queue: their lists lie
+in one array, and a bucket is emptied with array operations, one merge in each
+piece at a time. Pieces don't touch, so each is merged in its own order all the same.
+
+A null text counts as empty. Any ids that the table holds decode; undecodable
+bytes are kept as they are.
 """
 
 from __future__ import annotations
@@ -20,8 +24,9 @@ import base64
 import hashlib
 import os
 import struct
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from heapq import heappop, heappush, heappushpop
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -31,8 +36,11 @@ from pyspark.sql import functions as F
 
 #: Contractions, then letters, digits or other marks with one space before them, then white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-REMEMBERED = 400_000
-LONGEST_REMEMBERED = 64
+#: A worker forgets its pieces once they have this many characters, and merges up to so many new ones together.
+REMEMBERED_CHARS = 6_000_000
+MERGED_AT_ONCE = 400_000
+#: Bytes of a piece that shares a queue with others.
+SHORT_PIECE = 64
 #: A word of the queue's bitmap has a bit for each of 256 ranks.
 WORD_BITS = 8
 WORD_MASK = (1 << WORD_BITS) - 1
@@ -55,7 +63,27 @@ class ByteBPE:
             self.tokens[rank] = token
         self._split = regex.compile(SPLIT_PATTERN).findall
         self._words = [0] * ((size >> WORD_BITS) + 1)
-        self._remembered = _Remembered(self)
+        self._pairs, self._merged = self._pair_table()
+        self._numbers, self._encoded = _Numbers(), []
+
+    def _pair_table(self) -> tuple[np.ndarray, np.ndarray]:
+        """Every pair of tokens that make up a third, as one sorted number each, and the rank of that token."""
+        size, rank_of = len(self.tokens), self.ranks.get
+        pairs = {}
+        for token, rank in self.ranks.items():
+            for cut in range(1, len(token)):
+                left, right = rank_of(token[:cut]), rank_of(token[cut:])
+                if left is not None and right is not None:
+                    pairs[left * size + right] = rank
+        keys = np.array(sorted(pairs), np.int64)
+        # A pair that isn't in the table is looked up as the one after the last.
+        return np.append(keys, -1), np.array([*map(pairs.get, keys.tolist()), -1], np.int64)
+
+    def _pair_ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The rank of the token that each pair makes up, or -1."""
+        key = left * len(self.tokens) + right
+        place = np.searchsorted(self._pairs[:-1], key)
+        return np.where((self._pairs[place] == key) & (left >= 0) & (right >= 0), self._merged[place], -1)
 
     def merge(self, piece: bytes) -> list[int]:
         """The ids of one piece."""
@@ -119,28 +147,120 @@ class ByteBPE:
             start = after[start]
         return ids
 
+    def merge_short(self, pieces: list[bytes]) -> list[bytes]:
+        """The ids of many short pieces, each as little-endian unsigned 32-bit integers."""
+        if not pieces:
+            return []
+        # One list for all pieces, with an end mark (-1) after each of them.
+        codes = np.frombuffer(b"\0".join(pieces) + b"\0", np.uint8)
+        lengths = np.fromiter(map(len, pieces), np.int64, len(pieces))
+        owner = np.repeat(np.arange(len(pieces)), lengths + 1)
+        token = np.array([self.ranks.get(bytes([b]), -1) for b in range(256)])[codes]
+        token[np.cumsum(lengths + 1) - 1] = -1
+        after, before = np.arange(1, len(token) + 1), np.arange(-1, len(token) - 1)
+        pair = np.append(self._pair_ranks(token[:-1], token[1:]), -1)
+
+        buckets: dict[int, list[np.ndarray]] = {}
+        words, filled = self._words, 0
+
+        def add(places: np.ndarray, found: np.ndarray) -> Iterator[int]:
+            """Put the places of each rank into its bucket; names the ranks."""
+            order = np.argsort(found, kind="stable")
+            order = order[np.searchsorted(found[order], 0) :]
+            places, found = places[order], found[order]
+            starts = np.flatnonzero(np.append(True, found[1:] != found[:-1])[: len(found)])
+            ends = np.append(starts[1:], len(found))[: len(starts)]
+            for rank, begin, end in zip(found[starts].tolist(), starts.tolist(), ends.tolist(), strict=True):
+                buckets.setdefault(rank, []).append(places[begin:end])
+                yield rank
+
+        ranks = add(np.arange(len(pair)), pair)
+        while True:
+            for rank in ranks:
+                words[rank >> WORD_BITS] |= 1 << (rank & WORD_MASK)
+                filled |= 1 << (rank >> WORD_BITS)
+            if not filled:
+                break
+            word = (filled & -filled).bit_length() - 1
+            bits = words[word]
+            rank = word << WORD_BITS | (bits & -bits).bit_length() - 1
+            words[word] = bits & (bits - 1)
+            if not words[word]:
+                filled &= filled - 1
+
+            left = np.sort(np.concatenate(buckets.pop(rank)))
+            left = left[pair[left] == rank]
+            own = owner[left]
+            # A piece merges its leftmost pair; the others wait, since a lower rank may come first.
+            first = np.append(True, own[1:] != own[:-1])[: len(own)]
+            waiting, left = left[~first], left[first]
+            right = after[left]
+            end = after[right]
+            previous = before[left]
+            token[left], token[right] = rank, -1
+            after[left], before[end] = end, left
+            # The first piece has no end mark before it; its place -1 is the last one, which has no pair either.
+            changed = np.concatenate([left, previous])
+            pair[right] = -1
+            pair[changed] = found = self._pair_ranks(token[changed], token[np.concatenate([end, left])])
+            ranks = add(np.concatenate([changed, waiting]), np.append(found, np.full(len(waiting), rank)))
+        left_over = token >= 0
+        ids = token[left_over].astype("<u4").tobytes()
+        ends = 4 * np.cumsum(np.bincount(owner[left_over], minlength=len(pieces)))
+        return [ids[begin:end] for begin, end in zip([0, *ends.tolist()], ends.tolist(), strict=False)]
+
+    def _encode_new(self) -> None:
+        """Merge the pieces that have a number but no ids yet."""
+        new = [piece.encode() for piece in self._numbers.new]
+        self._numbers.new = []
+        known = self.ranks.get
+        ids = {i: struct.pack("<I", rank) for i, rank in enumerate(map(known, new)) if rank is not None}
+        short = [i for i, piece in enumerate(new) if i not in ids and len(piece) <= SHORT_PIECE]
+        ids |= zip(short, self.merge_short([new[i] for i in short]), strict=True)
+        for i, piece in enumerate(new):
+            if i not in ids:
+                own = self.merge(piece)
+                ids[i] = struct.pack(f"<{len(own)}I", *own)
+        self._encoded += map(ids.__getitem__, range(len(new)))
+
+    def encode_all(self, texts: Iterable[str]) -> Iterator[bytes]:
+        """The ids of each text as little-endian unsigned 32-bit integers."""
+        waiting = []
+        for text in texts:
+            waiting.append(np.fromiter(map(self._numbers.__getitem__, self._split(text)), np.int32))
+            if len(self._numbers.new) > MERGED_AT_ONCE or self._numbers.chars > REMEMBERED_CHARS:
+                yield from self._joined(waiting)
+                waiting = []
+        yield from self._joined(waiting)
+
+    def _joined(self, texts: list[np.ndarray]) -> Iterator[bytes]:
+        self._encode_new()
+        for numbers in texts:
+            yield b"".join(map(self._encoded.__getitem__, numbers.tolist()))
+        if self._numbers.chars > REMEMBERED_CHARS:
+            self._numbers, self._encoded = _Numbers(), []
+
     def encode(self, text: str) -> bytes:
-        """The ids of a text as little-endian unsigned 32-bit integers."""
-        encoded = b"".join(map(self._remembered.__getitem__, self._split(text)))
-        if len(self._remembered) > REMEMBERED:
-            self._remembered.clear()
-        return encoded
+        """The ids of one text."""
+        return next(self.encode_all([text]))
 
     def decode(self, ids: bytes) -> bytes:
         """The bytes that the ids stand for."""
         return b"".join(map(self.tokens.__getitem__, np.frombuffer(ids, "<u4").tolist()))
 
 
-class _Remembered(dict):
-    def __init__(self, coder: ByteBPE):
-        self._merge = coder.merge
+class _Numbers(dict):
+    """Numbers pieces in the order in which they are met."""
 
-    def __missing__(self, piece: str) -> bytes:
-        ids = self._merge(piece.encode())
-        ids = struct.pack(f"<{len(ids)}I", *ids)
-        if len(piece) <= LONGEST_REMEMBERED:
-            self[piece] = ids
-        return ids
+    def __init__(self):
+        self.new: list[str] = []
+        self.chars = 0
+
+    def __missing__(self, piece: str) -> int:
+        self[piece] = number = len(self)
+        self.new.append(piece)
+        self.chars += len(piece)
+        return number
 
 
 _coders: dict[str, ByteBPE] = {}
@@ -169,9 +289,10 @@ def encode_documents(docs: DataFrame, ranks_path: str) -> DataFrame:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = coder()
         for batch in batches:
+            encoded = own.encode_all(text.as_py() or "" for text in batch["text"])
             for start in range(0, len(batch), 256):
                 part = batch.slice(start, 256)
-                ids = [np.frombuffer(own.encode(t or ""), "<i4") for t in part["text"].to_pylist()]
+                ids = [np.frombuffer(x, "<i4") for x in islice(encoded, len(part))]
                 yield pa.RecordBatch.from_arrays([part["doc_id"], pa.array(ids, pa.list_(pa.int32()))], ["doc_id", "ids"])
 
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
@@ -205,8 +326,7 @@ def token_digests(docs: DataFrame, ranks_path: str) -> DataFrame:
         own = coder()
         for batch in batches:
             out = []
-            for text in batch["text"]:
-                ids = own.encode(text.as_py() or "")
+            for ids in own.encode_all(text.as_py() or "" for text in batch["text"]):
                 out.append((len(ids) // 4, hashlib.sha256(ids).hexdigest(), hashlib.sha256(own.decode(ids)).hexdigest()))
             counts, encoded, decoded = zip(*out, strict=True) if out else ((), (), ())
             yield pa.RecordBatch.from_arrays(
