@@ -32,7 +32,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopsight.llm.hash_filter import HashFilter
-from shopsight.llm.selection import without_ids
+from shopsight.llm.selection import identified, without
 from shopsight.llm.stored import stored
 from shopsight.llm.texts import FOLDED_ALPHANUMERIC_WORDS, Words, sequence_hashes, text_blocks, words_of
 
@@ -195,8 +195,8 @@ def benchmark_overlap(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 
 def without_benchmark(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents in which no passage of the benchmark occurs, unchanged; of repeated ids none if one has any."""
-    return without_ids(docs, benchmark_overlap(docs, benchmark).where(F.col("n_hit") > 0))
+    """The documents in which no passage of the benchmark occurs, unchanged."""
+    return without(docs, benchmark_overlap(identified(docs), benchmark).where(F.col("n_hit") > 0))
 
 
 def benchmark_leaks(spark, data_dir: str) -> DataFrame:

@@ -40,7 +40,7 @@ from pyspark.sql import functions as F
 
 from shopsight.llm.components import components
 from shopsight.llm.hash_filter import HashFilter
-from shopsight.llm.selection import split_by_id
+from shopsight.llm.selection import document_key, identified, only, without
 from shopsight.llm.stored import stored
 from shopsight.llm.texts import FOLDED_SPACED_WORDS, mix, sequence_hashes, text_blocks, words_of
 
@@ -445,14 +445,21 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent
 
 
 def one_of_each(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
-    """The document with the smallest id of every group, unchanged; rows that repeat its id go too."""
-    groups = stored(near_duplicates(docs, shingle_words, percent))
-    gone = groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id").distinct()
-    repeated = groups.where(F.col("doc_id").isNotNull()).groupBy("doc_id").count().where(F.col("count") > 1).select("doc_id")
-    others, touched = split_by_id(docs, stored(gone.unionByName(repeated)))
-    gone = gone.select(F.col("doc_id").alias("_gone_id"))
-    left = touched.join(gone, F.col("doc_id") == F.col("_gone_id"), "left_anti")
-    return others.unionByName(left.dropDuplicates(["doc_id"]))
+    """The document with the smallest id of every group, unchanged; a repeated row stays once."""
+    keyed = identified(docs)
+    groups = near_duplicates(keyed, shingle_words, percent).distinct()
+    ids = docs.select(document_key().alias("doc_id"), F.col("doc_id").cast("long").alias("id"))
+    ids = ids.groupBy("doc_id").agg(F.min("id").alias("id"), F.count("*").alias("copies"))
+    members = stored(groups.join(ids, "doc_id"))
+    # A document without an id stays only where its group has no other.
+    order = F.struct(F.col("id").isNull(), "id", "doc_id")
+    staying = members.groupBy("component_id").agg(F.min_by("doc_id", order).alias("doc_id"))
+    left = without(docs, members.join(staying, "doc_id", "left_anti"))
+    repeated = stored(members.where(F.col("copies") > 1).join(staying, "doc_id", "left_semi"))
+    if repeated.isEmpty():
+        return left
+    once = only(docs, repeated).withColumn("_key", document_key()).dropDuplicates(["_key"]).drop("_key")
+    return without(left, repeated).unionByName(once)
 
 
 def document_groups(spark, data_dir: str) -> DataFrame:

@@ -31,7 +31,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shopsight.llm.selection import without_ids
+from shopsight.llm.selection import identified, without
 from shopsight.llm.stored import stored
 from shopsight.llm.texts import (
     LINES,
@@ -43,6 +43,7 @@ from shopsight.llm.texts import (
     windows_inside_rows,
     words_of,
 )
+from shopsight.operators.facts import broadcast_if_small
 
 MIN_WORDS = 20
 MAX_REPEATED_PERCENT = 30
@@ -251,7 +252,12 @@ def _with_peers(counted: DataFrame) -> DataFrame:
             )
         ).alias("groups"),
     )
-    return counted.join(stored(groups), "_both").drop("_both", "_lang")
+    return counted.join(_few(groups), "_both").drop("_both", "_lang")
+
+
+def _few(groups: DataFrame) -> DataFrame:
+    """One row for each group: broadcast while they are few, so that the rows of a large group stay where they are."""
+    return broadcast_if_small(stored(groups), max_rows=50_000)
 
 
 def quality_rules(docs: DataFrame) -> DataFrame:
@@ -282,13 +288,13 @@ def quality_rules(docs: DataFrame) -> DataFrame:
         ).alias("inverse"),
     )
     for _ in range(STEPS):
-        ranged = usable.join(stored(estimate), "peers").withColumn("distance", _distance())
+        ranged = usable.join(_few(estimate), "peers").withColumn("distance", _distance())
         edges = ranged.groupBy("peers").agg(F.percentile_approx("distance", ORDINARY_SHARE, 1000).alias("edge"))
-        estimate = _fitted(ranged.join(stored(edges), "peers").where(F.col("distance") <= F.col("edge")))
+        estimate = _fitted(ranged.join(_few(edges), "peers").where(F.col("distance") <= F.col("edge")))
 
     limit = _chi_square_quantile(len(names), OUTLIER_QUANTILE)
     return (
-        measured.join(stored(estimate), "peers", "left")
+        measured.join(_few(estimate), "peers", "left")
         .withColumn("distance", _distance())
         .select(
             "doc_id",
@@ -301,8 +307,8 @@ def quality_rules(docs: DataFrame) -> DataFrame:
 
 
 def kept_documents(docs: DataFrame) -> DataFrame:
-    """The documents that ``quality_rules`` keeps, unchanged; of repeated ids none if one is rejected."""
-    return without_ids(docs, quality_rules(docs).where(~F.col("kept")))
+    """The documents that ``quality_rules`` keeps, unchanged."""
+    return without(docs, quality_rules(identified(docs)).where(~F.col("kept")))
 
 
 def document_quality(spark, data_dir: str) -> DataFrame:

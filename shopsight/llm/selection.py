@@ -1,39 +1,43 @@
-"""Leaving a small share of the documents out without shuffling the texts of the rest."""
+"""Leaving documents out by the results of an operator.
 
-from __future__ import annotations
+An operator names documents by ``doc_id``, which may be missing or shared by
+different texts. ``identified`` gives every document a 64-bit hash of its id and text
+as ``doc_id``, so that each is judged by itself; only rows equal in both are one.
+
+Only these hashes are sent about while they fit a broadcast. With more than
+``MOST_KEYS`` of them the documents are joined by shuffle.
+"""
 
-from collections.abc import Iterator
+from __future__ import annotations
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shopsight.llm.hash_filter import HashFilter
 from shopsight.llm.stored import stored
+from shopsight.operators.facts import broadcast_if_small
+
+MOST_KEYS = 4_000_000
+
+
+def document_key() -> Column:
+    return F.xxhash64(F.coalesce(F.col("doc_id").cast("string"), F.lit("-")), F.col("text"))
 
-_KEY = "_selection_key"
 
+def identified(docs: DataFrame) -> DataFrame:
+    """``docs`` with each document's own key as its ``doc_id``."""
+    return docs.withColumn("doc_id", document_key())
 
-def split_by_id(docs: DataFrame, ids: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """``docs`` in two parts: those whose ``doc_id`` is surely not in ``ids``, and those where it may be."""
-    listed = HashFilter(ids.select(F.xxhash64(F.col("doc_id").cast("long")).alias("key")), "key")
-    keyed = docs.withColumn(_KEY, F.xxhash64(F.col("doc_id").cast("long")))
 
-    def part(wanted: bool) -> DataFrame:
-        def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                found = listed.may_contain(batch[_KEY].to_numpy().view(np.uint64))
-                yield batch.filter(pa.array(found == wanted)).drop_columns([_KEY])
+def _joined(docs: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+    keys = broadcast_if_small(stored(keys.select(F.col("doc_id").alias("_key")).distinct()), max_rows=MOST_KEYS)
+    return docs.join(keys, document_key() == F.col("_key"), how)
 
-        return keyed.mapInArrow(pick, docs.schema)
 
-    return part(False), part(True)
+def without(docs: DataFrame, keys: DataFrame) -> DataFrame:
+    """``docs`` but for those whose key is a ``doc_id`` of ``keys``, unchanged."""
+    return _joined(docs, keys, "left_anti")
 
 
-def without_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The documents whose ``doc_id`` is not in ``ids``, unchanged. Documents without an id stay."""
-    ids = stored(ids.select(F.col("doc_id").cast("long")).distinct())
-    others, listed = split_by_id(docs, ids)
-    gone = ids.select(F.col("doc_id").alias("_gone_id"))
-    return others.unionByName(listed.join(gone, F.col("doc_id") == F.col("_gone_id"), "left_anti"))
+def only(docs: DataFrame, keys: DataFrame) -> DataFrame:
+    """The ``docs`` whose key is a ``doc_id`` of ``keys``, unchanged."""
+    return _joined(docs, keys, "left_semi")

@@ -48,7 +48,8 @@ def test_hits_equal_those_of_a_full_search(spark, documents, prose):
     found = benchmark_overlap(documents(texts), benchmark).select("doc_id", "n_words", "n_hit", "item_ids").collect()
     assert sorted(map(tuple, found), key=str) == expected_overlap(texts, items)
     kept = without_benchmark(documents(texts), benchmark)
-    assert sorted(r.doc_id for r in kept.collect()) == [3, 6, 7]
+    # Two texts have the id 9; only the one that repeats an item goes.
+    assert sorted(r.doc_id for r in kept.collect()) == [3, 6, 7, 9]
 
 
 def test_without_items_nothing_is_repeated(spark, documents):
