@@ -4,8 +4,8 @@ A text is lower-cased and everything but letters becomes a space; its runs of
 one to three characters are hashed to ``BUCKETS`` buckets. Training adds up the
 buckets of every labelled document by language, in tasks and then by a grouped
 sum, and leaves one log-probability matrix (languages x buckets) on the driver,
-a size that does not depend on the number of documents. Prediction multiplies
-the sparse counts of a batch of texts with that matrix.
+a size that does not depend on the number of documents. Prediction adds up the
+log-probabilities of the n-grams that a text has, for a batch of texts at a time.
 
 A text that is null or has no letter is ``und`` with score 0. Training rows
 with a null language or text are left out. The score is the posterior
@@ -14,7 +14,6 @@ probability of the predicted language.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -32,7 +31,6 @@ SMOOTHING = 0.5
 UNKNOWN = "und"
 
 _SPACE = 32
-_LETTER = re.compile(r"[^\W\d_]")
 _FOLDED = np.array([b + 32 if 65 <= b < 91 else b if b >= 128 or 97 <= b < 123 else _SPACE for b in range(256)], np.uint32)
 
 
@@ -54,19 +52,25 @@ def _characters(block: Block) -> tuple[np.ndarray, np.ndarray]:
     return codes, np.searchsorted(leads, block.offsets)
 
 
-def gram_counts(block: Block) -> np.ndarray:
-    """Rows x buckets: how often each text has the n-grams of each bucket."""
+def grams(block: Block) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Row and bucket of every n-gram, repeated ones as often as they occur, one length at a time."""
     codes, offsets = _characters(block)
     rows = np.repeat(np.arange(block.rows, dtype=np.int64), np.diff(offsets))
-    counts = np.zeros(block.rows * BUCKETS, np.int64)
-    grams = np.zeros(len(codes), np.uint32)
+    hashes = np.zeros(len(codes), np.uint32)
     for length in range(1, LONGEST_GRAM + 1):
-        grams = grams[: len(codes) - length + 1] * np.uint32(0x9E3779B1) + codes[length - 1 :] + np.uint32(length)
-        if not len(grams):
+        hashes = hashes[: len(codes) - length + 1] * np.uint32(0x9E3779B1) + codes[length - 1 :] + np.uint32(length)
+        if not len(hashes):
             break
-        buckets = (grams * np.uint32(0x85EBCA6B)) >> np.uint32(32 - 15)
-        whole = rows[: len(grams)] == rows[length - 1 :]
-        counts += np.bincount((rows[: len(grams)] * BUCKETS + buckets)[whole], minlength=len(counts))
+        buckets = (hashes * np.uint32(0x85EBCA6B)) >> np.uint32(32 - 15)
+        whole = rows[: len(hashes)] == rows[length - 1 :]
+        yield rows[: len(hashes)][whole], buckets[whole]
+
+
+def gram_counts(block: Block) -> np.ndarray:
+    """Rows x buckets: how often each text has the n-grams of each bucket."""
+    counts = np.zeros(block.rows * BUCKETS, np.int64)
+    for rows, buckets in grams(block):
+        counts += np.bincount(rows * BUCKETS + buckets, minlength=len(counts))
     return counts.reshape(block.rows, BUCKETS)
 
 
@@ -82,10 +86,13 @@ class LanguageModel:
     log_prior: np.ndarray
     log_gram: np.ndarray
 
-    def scores(self, counts: np.ndarray) -> np.ndarray:
-        """Posterior probability of every language for every row of counts."""
-        joint = counts.astype(np.float32) @ self.log_gram.T.astype(np.float32) + self.log_prior
-        joint = np.exp((joint - joint.max(axis=1, keepdims=True)).astype(np.float64))
+    def scores(self, block: Block) -> np.ndarray:
+        """Posterior probability of every language for every text of the block."""
+        joint = np.tile(self.log_prior, (block.rows, 1))
+        for rows, buckets in grams(block):
+            for lang, log_gram in enumerate(self.log_gram):
+                joint[:, lang] += np.bincount(rows, log_gram[buckets], minlength=block.rows)
+        joint = np.exp(joint - joint.max(axis=1, keepdims=True))
         return joint / joint.sum(axis=1, keepdims=True)
 
 
@@ -139,11 +146,11 @@ def predict(docs: DataFrame, model: LanguageModel, keep: dict[str, Column]) -> D
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = shared.value
         for batch in batches:
-            lettered = np.array([bool(_LETTER.search(t or "")) for t in batch["text"].to_pylist()], bool)
+            lettered = np.array([any(map(str.isalpha, t.as_py() or "")) for t in batch["text"]], bool)
             best, scores = np.full(len(batch), -1), np.zeros(len(batch))
             if known.languages:
                 for block in _blocks(batch):
-                    posterior = known.scores(gram_counts(block))
+                    posterior = known.scores(block)
                     rows = slice(block.first, block.first + block.rows)
                     best[rows], scores[rows] = posterior.argmax(axis=1), posterior.max(axis=1)
             best[~lettered] = -1
