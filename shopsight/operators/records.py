@@ -80,9 +80,9 @@ def _variant_field(element: Column, name: str) -> Column:
 def _feature_from_variant(name: str, value: Column) -> Column:
     """Bind one JSON value to a feature.
 
-    JSON numbers give their value, except that an integer feature with a
-    fraction is NULL; a JSON string counts when it is a plain
-    number of the feature's kind. Anything else is NULL.
+    JSON numbers give their value, however they are written: ``63.0`` is 63, but
+    an integer feature with a fraction is NULL. A JSON string counts when it is a
+    plain number of the feature's kind. Anything else is NULL.
     """
     kind = F.schema_of_variant(value)
     text = F.try_variant_get(value, "$", "string")
@@ -111,23 +111,24 @@ def parse_batches(batches: DataFrame) -> DataFrame:
     JSON null give NULL; extra keys are ignored; an empty array gives no rows.
     An object that repeats a key has no defined values: all its fields are NULL.
     """
-    distinct = batches.dropDuplicates(["batch_id"])
     outer = F.from_json(F.concat(F.lit("["), "payload", F.lit("]")), "array<array<string>>")
     batch = ["batch_id", "received_at", "source"]
-    split = distinct.select(*batch, F.when(F.size(outer) == 1, F.get(outer, F.lit(0))).alias("elements"))
+    split = batches.select(*batch, F.when(F.size(outer) == 1, F.get(outer, F.lit(0))).alias("elements"))
     elements = split.select(
         *batch,
         F.col("elements").isNotNull().alias("parsable"),
         F.posexplode_outer("elements").alias("record_index", "element"),
     )
     kept = elements.where(~F.col("parsable") | F.col("element").startswith("{"))
-    return kept.withColumn("element", F.try_parse_json("element")).select(
+    typed = kept.withColumn("element", F.try_parse_json("element")).select(
         *batch,
         "parsable",
         F.col("record_index").cast("int").alias("record_index"),
         *[_feature_from_variant(name, _variant_field(F.col("element"), name)).alias(name)
           for name in FEATURES],
     )
+    # Copies go once the payload is numbers, which Spark groups by hash; payloads it would sort.
+    return typed.dropDuplicates(["batch_id", "source", "record_index"])
 
 
 def unparsable_batches(parsed: DataFrame) -> DataFrame:

@@ -133,6 +133,8 @@ def _json_feature(name: str) -> str:
         )
     return (
         f"CASE WHEN {kind} IN ('UBIGINT', 'BIGINT') THEN TRY_CAST({text} AS INTEGER) "
+        f"WHEN {kind} = 'DOUBLE' AND TRY_CAST({text} AS DOUBLE) = floor(TRY_CAST({text} AS DOUBLE)) "
+        f"THEN TRY_CAST(TRY_CAST({text} AS DOUBLE) AS INTEGER) "
         f"WHEN {kind} = 'VARCHAR' AND regexp_full_match({text}, '[+-]?[0-9]+') "
         f"THEN TRY_CAST({text} AS INTEGER) END"
     )

@@ -154,3 +154,12 @@ def test_batches_with_more_than_one_array_or_a_repeated_key(spark):
     assert sorted(r.batch_id for r in ops.unparsable_batches(parsed).collect()) == [1, 2, 3]
     ages = {(r.batch_id, r.record_index): r.age for r in ops.expand_batches(parsed).collect()}
     assert ages == {(4, 0): 1, (4, 1): None, (5, 0): 60, (6, 0): None}
+
+
+def test_batches_are_grouped_by_hash_and_numbers_count_by_their_value(spark):
+    payload = '[{"age": 63, "oldpeak": 1.0}, {"age": 63.0}, {"age": "63"}, {"age": "63.0"}, {"age": 6.3e1}]'
+    batches = spark.createDataFrame([(1, None, "s", payload)] * 2, "batch_id long, received_at timestamp_ntz, source string, payload string")
+    parsed = ops.parse_batches(batches)
+    assert [r.age for r in parsed.orderBy("record_index").collect()] == [63, 63, 63, None, 63]
+    plan = parsed._jdf.queryExecution().executedPlan().toString()
+    assert "HashAggregate" in plan and "SortAggregate" not in plan
