@@ -183,3 +183,29 @@ def approx_payment_type_summary(pay: DataFrame, lg_k: int = SKETCH_LG_K) -> Data
     return agg.withColumn(
         "approx_unique_orders", F.least("approx_unique_orders", "transaction_count")
     )
+
+
+def installment_receivables(fact: DataFrame) -> DataFrame:
+    """What falls due in each month when every payment is spread evenly over its instalment months.
+
+    The first part falls due in the month of the purchase. Payments without a
+    purchase time or with fewer than one instalment are left out. Payments are
+    added up by month, type and number of instalments first, so only those sums are
+    spread over months.
+    """
+    plans = (
+        fact.where(F.col("year_month").isNotNull() & (F.col("payment_installments") >= 1))
+        .groupBy("year_month", "payment_type", "payment_installments")
+        .agg(F.count(F.lit(1)).alias("payments"), F.sum("payment_value").cast("double").alias("value"))
+    )
+    part = F.col("value") / F.col("payment_installments")
+    due = plans.select(
+        "payment_type", "payments", part.alias("part"), F.to_date("year_month", "yyyy-MM").alias("bought"),
+        F.explode(F.sequence(F.lit(0), F.col("payment_installments") - 1)).alias("months_later"),
+    )
+    due_month = F.date_format(F.add_months("bought", F.col("months_later")), "yyyy-MM")
+    return due.groupBy(due_month.alias("due_month"), "payment_type").agg(
+        F.sum("payments").alias("instalments_due"),
+        F.sum("part").alias("amount_due"),
+        F.sum(F.when(F.col("months_later") > 0, F.col("part")).otherwise(0.0)).alias("from_earlier_months"),
+    )

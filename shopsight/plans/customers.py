@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shopsight.operators import customers, facts, source_checks
+from shopsight.operators import baskets, customers, facts, source_checks
 from shopsight.plans.inputs import load_commerce
 
 
@@ -16,6 +16,12 @@ def customer_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.customer_retention(facts.delivered_orders(load_commerce(spark, data_dir).orders))
 
 
+def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products that buyers take in the same order, to recommend them together, over delivered orders."""
+    c = load_commerce(spark, data_dir)
+    return baskets.products_bought_together(facts.delivered_orders(c.orders), facts.complete_items(c.items))
+
+
 def commerce_source_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts of the source rows and orders that would distort the reports, to read before they run."""
     c = load_commerce(spark, data_dir)
@@ -34,6 +40,22 @@ FROM bought JOIN cohorts USING (customer_id) JOIN sizes USING (c)
 GROUP BY c, m
 """
 
+PRODUCTS_BOUGHT_TOGETHER_SQL = """
+WITH b AS (
+  SELECT DISTINCT order_id, product_id FROM order_items
+  WHERE product_id IS NOT NULL AND price IS NOT NULL
+    AND order_id IN (SELECT order_id FROM shop_orders WHERE order_status = 'delivered')
+), c AS (SELECT product_id, count(*) AS n FROM b GROUP BY 1),
+p AS (
+  SELECT x.product_id AS product_a, y.product_id AS product_b, count(*) AS orders_together
+  FROM b x JOIN b y ON x.order_id = y.order_id AND x.product_id < y.product_id GROUP BY 1, 2
+)
+SELECT product_a, product_b, orders_together, orders_together / ca.n AS confidence_a,
+       orders_together / cb.n AS confidence_b,
+       orders_together * (SELECT count(DISTINCT order_id) FROM b) / (ca.n * cb.n) AS lift
+FROM p JOIN c ca ON ca.product_id = product_a JOIN c cb ON cb.product_id = product_b
+"""
+
 
 def _repeated(table: str) -> str:
     return f"(SELECT count(*) FROM {table}) - (SELECT count(*) FROM (SELECT DISTINCT * FROM {table}))"

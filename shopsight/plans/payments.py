@@ -104,6 +104,11 @@ def payment_growth_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.payment_growth_trends(_monthly(spark, data_dir))
 
 
+def installment_receivables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What falls due each month from accepted payments, later instalments included."""
+    return reports.installment_receivables(load_commerce(spark, data_dir).payment_fact())
+
+
 def sales_payment_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     c = load_commerce(spark, data_dir)
     return reconcile.sales_payment_reconciliation(c.sales_fact(), c.payment_fact())
