@@ -101,7 +101,13 @@ def _feature_from_variant(name: str, value: Column) -> Column:
 
 
 def parse_batches(batches: DataFrame) -> DataFrame:
-    """One typed row per JSON object of every distinct batch, and one row with
+    """The rows of ``parse_payloads`` for every distinct batch."""
+    # Copies go once the payload is numbers, which Spark groups by hash; payloads it would sort.
+    return parse_payloads(batches).dropDuplicates(["batch_id", "source", "record_index"])
+
+
+def parse_payloads(batches: DataFrame) -> DataFrame:
+    """One typed row per JSON object of every batch, and one row with
     ``parsable`` false for a batch whose payload is not a valid JSON array.
 
     The payload is read inside an outer array that must end up with one
@@ -120,15 +126,13 @@ def parse_batches(batches: DataFrame) -> DataFrame:
         F.posexplode_outer("elements").alias("record_index", "element"),
     )
     kept = elements.where(~F.col("parsable") | F.col("element").startswith("{"))
-    typed = kept.withColumn("element", F.try_parse_json("element")).select(
+    return kept.withColumn("element", F.try_parse_json("element")).select(
         *batch,
         "parsable",
         F.col("record_index").cast("int").alias("record_index"),
         *[_feature_from_variant(name, _variant_field(F.col("element"), name)).alias(name)
           for name in FEATURES],
     )
-    # Copies go once the payload is numbers, which Spark groups by hash; payloads it would sort.
-    return typed.dropDuplicates(["batch_id", "source", "record_index"])
 
 
 def unparsable_batches(parsed: DataFrame) -> DataFrame:

@@ -1,8 +1,9 @@
 """Category sales reports, each a function of (spark, data_dir).
 
 ``data_dir`` is a folder holding the sources as ``<table>.parquet``. Every
-function returns a lazy DataFrame; nothing is collected. The constants at the
-end of the module state the same results in SQL over views named like the
+function returns a lazy DataFrame; only counts that check a dimension's size
+before it is broadcast run while the query is built. The constants at the end
+of the module state the same results in SQL over views named like the
 sources, for checking the Spark plans against an independent engine.
 """
 

@@ -72,7 +72,7 @@ def batch_scoring_stream(
     Unparsable payloads and unscorable records are quarantined per batch.
     """
     batches = read_stream(spark, batches_path, SCORING_BATCHES, bytes_per_trigger)
-    parsed = rops.parse_batches(batches)
+    parsed = rops.parse_payloads(batches.dropDuplicates(["batch_id"]))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         rows = batch.persist(StorageLevel.MEMORY_AND_DISK)
