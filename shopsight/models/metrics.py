@@ -27,7 +27,8 @@ def _hit(target: str = "target", prediction: str = "prediction") -> Column:
     return (F.col(prediction) == F.col(target)).cast("double")
 
 
-def _cross_entropy(target: str = "target", probability: str = "probability") -> Column:
+def cross_entropy(target: str = "target", probability: str = "probability") -> Column:
+    """One row's binary cross-entropy."""
     p = F.least(F.greatest(F.col(probability), F.lit(EPSILON)), F.lit(1.0 - EPSILON))
     y = F.col(target).cast("double")
     return -(y * F.log(p) + (F.lit(1.0) - y) * F.log(F.lit(1.0) - p))
@@ -45,7 +46,7 @@ def accuracy(scored: DataFrame, by: Sequence[str] = ("model",)) -> DataFrame:
 
 
 def log_loss(scored: DataFrame, by: Sequence[str] = ("model",)) -> DataFrame:
-    return scored.groupBy(*by).agg(F.avg(_cross_entropy()).alias("loss"))
+    return scored.groupBy(*by).agg(F.avg(cross_entropy()).alias("loss"))
 
 
 def _confusion_counts() -> list[Column]:
@@ -78,7 +79,7 @@ def metrics_report(scored: DataFrame, specs) -> DataFrame:
     ``specs`` maps a model name to its ``ModelSpec`` (type and tree settings).
     """
     agg = scored.groupBy("model").agg(
-        F.avg(_hit()).alias("accuracy"), F.avg(_cross_entropy()).alias("loss"), *_confusion_counts()
+        F.avg(_hit()).alias("accuracy"), F.avg(cross_entropy()).alias("loss"), *_confusion_counts()
     )
     model = F.col("model")
 

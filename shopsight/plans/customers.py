@@ -1,4 +1,4 @@
-"""Reports on customers and on the state of the commerce sources, as queries of (spark, data_dir).
+"""Reports on customers, sellers, demand and the state of the commerce sources, as queries of (spark, data_dir).
 
 SQL constants state the same results over views named like the sources.
 """
@@ -6,8 +6,10 @@ SQL constants state the same results over views named like the sources.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from shopsight.operators import baskets, customers, facts, source_checks
+from shopsight.functions.commerce import reporting_category
+from shopsight.operators import baskets, customers, demand, facts, sellers, source_checks
 from shopsight.plans.inputs import load_commerce
 
 
@@ -22,6 +24,21 @@ def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
     return baskets.products_bought_together(facts.delivered_orders(c.orders), facts.complete_items(c.items))
 
 
+def seller_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sellers by revenue, with the share of their orders that reach the buyer late."""
+    c = load_commerce(spark, data_dir)
+    return sellers.seller_scorecard(facts.delivered_orders(c.orders), facts.complete_items(c.items))
+
+
+def category_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Items that each category will sell in the next three months, with the forecasts of the last twelve."""
+    c = load_commerce(spark, data_dir)
+    purchased = facts.payable_orders(c.orders).select("order_id", F.col("order_purchase_timestamp").alias("purchased"))
+    sold = facts.complete_items(c.items).select("order_id", "product_id").join(purchased, "order_id")
+    sold = sold.join(facts.product_dimension(c.products, c.translation), "product_id", "left")
+    return demand.demand_forecast(sold.select("purchased", reporting_category().alias("category_final")))
+
+
 def commerce_source_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts of the source rows and orders that would distort the reports, to read before they run."""
     c = load_commerce(spark, data_dir)
@@ -56,6 +73,45 @@ SELECT product_a, product_b, orders_together, orders_together / ca.n AS confiden
 FROM p JOIN c ca ON ca.product_id = product_a JOIN c cb ON cb.product_id = product_b
 """
 
+SELLER_SCORECARD_SQL = """
+WITH pairs AS (
+  SELECT i.order_id, seller_id, price + freight_value AS revenue, order_delivered_customer_date AS arrived,
+         CAST(order_delivered_customer_date AS DATE) > CAST(order_estimated_delivery_date AS DATE) AS late
+  FROM order_items i JOIN shop_orders o ON i.order_id = o.order_id
+  WHERE order_status = 'delivered' AND product_id IS NOT NULL AND price IS NOT NULL
+), sellers AS (
+  SELECT seller_id, CAST(sum(revenue) AS DECIMAL(38,2)) AS total_revenue,
+         count(DISTINCT order_id) AS delivered_orders,
+         count(DISTINCT order_id) FILTER (arrived IS NOT NULL) AS dated_orders,
+         count(DISTINCT order_id) FILTER (late) AS late_orders
+  FROM pairs GROUP BY 1
+)
+SELECT seller_id, total_revenue, CAST(rank() OVER (ORDER BY total_revenue DESC NULLS LAST) AS INTEGER) AS revenue_rank,
+       delivered_orders, dated_orders, late_orders, late_orders / nullif(dated_orders, 0) AS late_share
+FROM sellers
+"""
+
+CATEGORY_DEMAND_FORECAST_SQL = """
+WITH sold AS (
+  SELECT date_trunc('month', order_purchase_timestamp) AS m,
+         coalesce(product_category_name_english, p.product_category_name) AS category_final
+  FROM order_items i JOIN shop_orders o ON i.order_id = o.order_id
+  LEFT JOIN products p ON p.product_id = i.product_id
+  LEFT JOIN category_translation t ON t.product_category_name = p.product_category_name
+  WHERE i.product_id IS NOT NULL AND price IS NOT NULL AND order_purchase_timestamp IS NOT NULL
+    AND order_status IN ('delivered', 'invoiced', 'shipped')
+), ends AS (SELECT max(m) AS last_month FROM sold),
+wanted AS (
+  SELECT category_final, last_month, last_month + to_months(CAST(k AS INTEGER)) AS m
+  FROM (SELECT DISTINCT category_final FROM sold), ends, range(-11, 4) r(k)
+)
+SELECT strftime(w.m, '%Y-%m') AS year_month, w.category_final,
+       CASE WHEN w.m <= last_month THEN count(*) FILTER (s.m = w.m) END AS actual_items,
+       count(*) FILTER (s.m < w.m AND s.m >= least(w.m, last_month + INTERVAL 1 MONTH) - INTERVAL 6 MONTH) / 6 AS forecast_items
+FROM wanted w JOIN sold s ON s.category_final IS NOT DISTINCT FROM w.category_final
+GROUP BY w.m, w.category_final, last_month
+"""
+
 
 def _repeated(table: str) -> str:
     return f"(SELECT count(*) FROM {table}) - (SELECT count(*) FROM (SELECT DISTINCT * FROM {table}))"

@@ -19,7 +19,7 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from shopsight.operators import extracts, facts, reports, trends
+from shopsight.operators import extracts, facts, repairs, reports, trends
 from shopsight.plans import inputs
 from shopsight.plans.inputs import Commerce, load_commerce
 from shopsight.session import output_folder
@@ -286,8 +286,67 @@ def item_extract_ingest(spark: SparkSession, data_dir: str, out_root: str | None
     return spark.read.parquet(loaded)
 
 
+def restated_category_sales(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
+    """Repair the commerce sources and show how far that moves the monthly revenue of each category.
+
+    Misspelt statuses and categories are put right and repeated rows count once.
+    Orders whose rows contradict each other go to tables of their own, with their
+    lines. The repaired tables replace those of the last run; the sources stay as they are.
+    """
+    out_root = out_root or output_folder(spark, "repaired")
+    c = load_commerce(spark, data_dir)
+
+    def kept(df: DataFrame, name: str) -> DataFrame:
+        return spark.read.parquet(write_table(df, f"{out_root}/{name}"))
+
+    orders = repairs.repaired_orders(c.orders).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        sound = kept(orders.where("NOT conflicting").drop("conflicting"), "shop_orders")
+        aside = kept(orders.where("conflicting").drop("conflicting"), "conflicting_orders")
+    finally:
+        orders.unpersist()
+    lines = c.items.distinct()
+    of_conflicts = aside.select("order_id").distinct()
+    kept(lines.join(of_conflicts, "order_id", "left_semi").select(*c.items.columns), "lines_of_conflicting_orders")
+    items = kept(lines.join(of_conflicts, "order_id", "left_anti").select(*c.items.columns), "order_items")
+    products = kept(repairs.repaired_products(c.products), "products")
+    return repairs.revenue_change(
+        reports.monthly_category_sales(c.sales_fact()),
+        reports.monthly_category_sales(facts.sales_fact(sound, items, products, c.translation)),
+    )
+
+
 def overwrite_report_table(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Publish the all-time category report to ``target``, replacing it whole, and read it back."""
     target = target or output_folder(spark, "reports", "category_overall_performance_table")
     overall = reports.category_overall_performance(load_commerce(spark, data_dir).sales_fact())
     return spark.read.parquet(write_table(overall, target))
+
+
+RESTATED_CATEGORY_SALES_SQL = """
+WITH versions AS (
+  SELECT DISTINCT * REPLACE (translate(trim(order_status, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS order_status)
+  FROM shop_orders
+), orders AS (SELECT * FROM versions WHERE order_id IN (SELECT order_id FROM versions GROUP BY 1 HAVING count(*) = 1)),
+goods AS (
+  SELECT product_id, product_category_name AS old_name,
+         replace(translate(trim(product_category_name, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), ' ', '_') AS new_name
+  FROM products
+), names AS (SELECT product_category_name AS name, product_category_name_english AS english FROM category_translation),
+lines AS (
+  SELECT o.order_purchase_timestamp AS t, coalesce(english, old_name) AS category, price + freight_value AS published, 0 AS restated
+  FROM order_items i JOIN shop_orders o ON i.order_id = o.order_id
+  LEFT JOIN goods g ON g.product_id = i.product_id LEFT JOIN names ON name = old_name
+  WHERE order_status = 'delivered' AND i.product_id IS NOT NULL AND price IS NOT NULL
+  UNION ALL
+  SELECT o.order_purchase_timestamp, coalesce(english, new_name), 0, price + freight_value
+  FROM (SELECT DISTINCT * FROM order_items) i JOIN orders o ON i.order_id = o.order_id
+  LEFT JOIN goods g ON g.product_id = i.product_id LEFT JOIN names ON name = new_name
+  WHERE order_status = 'delivered' AND i.product_id IS NOT NULL AND price IS NOT NULL
+)
+SELECT strftime(t, '%Y-%m') AS year_month, category AS category_final,
+       CAST(coalesce(sum(published), 0) AS DECIMAL(38,2)) AS published_revenue,
+       CAST(coalesce(sum(restated), 0) AS DECIMAL(38,2)) AS restated_revenue,
+       CAST(coalesce(sum(restated), 0) - coalesce(sum(published), 0) AS DECIMAL(38,2)) AS difference
+FROM lines GROUP BY 1, 2
+"""

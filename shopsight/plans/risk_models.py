@@ -17,6 +17,7 @@ from shopsight.models import features as fe
 from shopsight.models import metrics as mx
 from shopsight.models import registry as reg
 from shopsight.models import training as tr
+from shopsight.models.importance import permutation_importance
 from shopsight.operators import records as rops
 from shopsight.plans.screening import EXPAND_SCORING_BATCHES_SQL
 from shopsight.session import run_folder
@@ -85,6 +86,13 @@ def train_boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
     return tr.score(model, rows.where(F.col("split") == "test"))
 
 
+def risk_factor_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much the boosted trees rely on each feature, measured on the test rows."""
+    rows = _with_split(spark, data_dir, three_way=True)
+    model = tr.fit_boosted_trees(rows.where(F.col("split") != "test"), scale=True)
+    return permutation_importance(model, rows.where(F.col("split") == "test"))
+
+
 def _holdout_scores(rows: DataFrame, models: dict[str, PipelineModel]) -> DataFrame:
     test = rows.where(F.col("split") == "test")
     parts = [_labelled_scores(m, test, name) for name, m in models.items()]

@@ -6,10 +6,10 @@ from __future__ import annotations
 
 import pytest
 
-from shopsight.plans import customers, payments, risk_models, sales, screening
+from shopsight.plans import customers, jobs, payments, risk_models, sales, screening
 from tests.conftest import assert_same_rows, duck_over
 
-MODULES = (sales, payments, customers, screening, risk_models)
+MODULES = (sales, payments, customers, jobs, screening, risk_models)
 
 CASES = [
     (module, name)
