@@ -155,35 +155,36 @@ def benchmark_overlap(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         .select("words", "rarest.shingle", "rarest.place")
     )
 
-    found = stored(_places(docs, sizes, HashFilter(rarest, "shingle")))
+    # Nulls match nothing in a join. Rows with equal texts have equal results, so any one id serves those without.
+    found = stored(_places(docs, sizes, HashFilter(rarest, "shingle"))).withColumn("row", F.coalesce("doc_id", F.lit(0)))
     around = WINDOW_WORDS - 1
     start = F.col("at") - F.col("place")
     hits = (
         found.where(F.col("places").isNotNull())
-        .select("doc_id", "text_key", "n_words", F.explode("places").alias("found"))
-        .select("doc_id", "text_key", "n_words", "found.*")
+        .select("row", "text_key", "n_words", F.explode("places").alias("found"))
+        .select("row", "text_key", "n_words", "found.*")
         .join(rarest, "shingle")
         .where((start >= 0) & (start + F.size("words") <= F.col("n_words")))
         .where(F.slice("around", F.lit(around + 1) - F.col("place"), F.size("words")) == F.col("words"))
-        .select("doc_id", "text_key", "words", start.alias("start"), F.size("words").alias("length"))
+        .select("row", "text_key", "words", start.alias("start"), F.size("words").alias("length"))
     )
     hits = stored(hits.distinct())
     covered = (
-        hits.select("doc_id", "text_key", F.explode(F.sequence("start", F.col("start") + F.col("length") - 1)).alias("word"))
+        hits.select("row", "text_key", F.explode(F.sequence("start", F.col("start") + F.col("length") - 1)).alias("word"))
         .distinct()
-        .groupBy("doc_id", "text_key")
+        .groupBy("row", "text_key")
         .agg(F.count("*").alias("n_hit"))
     )
     items = (
-        hits.select("doc_id", "text_key", "words")
+        hits.select("row", "text_key", "words")
         .distinct()
         .join(windows.select("words", "item_id").distinct(), "words")
-        .groupBy("doc_id", "text_key")
+        .groupBy("row", "text_key")
         .agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
     )
     return (
-        found.select("doc_id", "text_key", "n_words")
-        .join(covered.join(items, ["doc_id", "text_key"]), ["doc_id", "text_key"], "left")
+        found.select("doc_id", "row", "text_key", "n_words")
+        .join(covered.join(items, ["row", "text_key"]), ["row", "text_key"], "left")
         .select(
             "doc_id",
             "text_key",

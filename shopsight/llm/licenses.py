@@ -93,11 +93,13 @@ def license_notices(docs: DataFrame, notices: dict[str, str] = NOTICES) -> DataF
             "doc_id", "text_key", F.filter(placed, lambda p: p["shingle"].isin(known)).alias("found")
         )
     )
-    window = ["doc_id", "text_key", "window"]
+    # Nulls match nothing in a join. Rows with equal texts have equal results, so any one id serves those without.
+    kept = kept.withColumn("row", F.coalesce("doc_id", F.lit(0)))
+    window = ["row", "text_key", "window"]
     number = F.floor(F.col("at") / longest)
     windows = stored(
-        kept.select("doc_id", "text_key", F.explode("found").alias("found"))
-        .select("doc_id", "text_key", "found.*")
+        kept.select("row", "text_key", F.explode("found").alias("found"))
+        .select("row", "text_key", "found.*")
         .withColumn("window", F.explode(F.array(number - 1, number)))
         .select(*window, "shingle")
         .distinct()
@@ -111,13 +113,13 @@ def license_notices(docs: DataFrame, notices: dict[str, str] = NOTICES) -> DataF
         .groupBy(*window, "license", "template_size")
         .agg(F.count("*").alias("contained"))
         .where(F.col("contained") >= LEAST_CONTAINED * F.col("template_size"))
-        .groupBy("doc_id", "text_key")
+        .groupBy("row", "text_key")
         .agg(F.sort_array(F.collect_set("license")).alias("licenses"))
     )
     return (
-        kept.select("doc_id", "text_key")
-        .join(confirmed, ["doc_id", "text_key"], "left")
-        .withColumn("licenses", F.coalesce("licenses", F.array().cast("array<string>")))
+        kept.select("doc_id", "row", "text_key")
+        .join(confirmed, ["row", "text_key"], "left")
+        .select("doc_id", "text_key", F.coalesce("licenses", F.array().cast("array<string>")).alias("licenses"))
     )
 
 

@@ -43,13 +43,15 @@ def test_hits_equal_those_of_a_full_search(spark, documents, prose):
         (8, prose(60, 4000) + " " + prose(2, 10)),
         (9, prose(3, 7)),
         (9, prose(61, 9)),
+        (None, prose(3, 7)),
+        (None, prose(62, 9)),
     ]
     benchmark = spark.createDataFrame(items, "item_id long, text string")
     found = benchmark_overlap(documents(texts), benchmark).select("doc_id", "n_words", "n_hit", "item_ids").collect()
     assert sorted(map(tuple, found), key=str) == expected_overlap(texts, items)
     kept = without_benchmark(documents(texts), benchmark)
     # Two texts have the id 9; only the one that repeats an item goes.
-    assert sorted(r.doc_id for r in kept.collect()) == [3, 6, 7, 9]
+    assert sorted((r.doc_id for r in kept.collect()), key=str) == [3, 6, 7, 9, None]
 
 
 def test_without_items_nothing_is_repeated(spark, documents):
