@@ -36,9 +36,10 @@ from pyspark.sql import functions as F
 
 #: Contractions, then letters, digits or other marks with one space before them, then white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: A worker forgets its pieces once they have this many characters, and merges up to so many new ones together.
-REMEMBERED_CHARS = 6_000_000
-MERGED_AT_ONCE = 400_000
+#: A worker forgets its pieces once they have this many characters.
+REMEMBERED_CHARS = 4_000_000
+#: Bytes, about, of the new pieces that are merged together. The shared queue takes some 60 bytes of memory for each.
+MERGED_AT_ONCE = 1_000_000
 #: Bytes of a piece that shares a queue with others.
 SHORT_PIECE = 64
 #: A word of the queue's bitmap has a bit for each of 256 ranks.
@@ -77,13 +78,13 @@ class ByteBPE:
                     pairs[left * size + right] = rank
         keys = np.array(sorted(pairs), np.int64)
         # A pair that isn't in the table is looked up as the one after the last.
-        return np.append(keys, -1), np.array([*map(pairs.get, keys.tolist()), -1], np.int64)
+        return np.append(keys, -1), np.array([*map(pairs.get, keys.tolist()), -1], np.int32)
 
     def _pair_ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The rank of the token that each pair makes up, or -1."""
-        key = left * len(self.tokens) + right
+        key = left.astype(np.int64) * len(self.tokens) + right
         place = np.searchsorted(self._pairs[:-1], key)
-        return np.where((self._pairs[place] == key) & (left >= 0) & (right >= 0), self._merged[place], -1)
+        return np.where((self._pairs[place] == key) & (left >= 0) & (right >= 0), self._merged[place], np.int32(-1))
 
     def merge(self, piece: bytes) -> list[int]:
         """The ids of one piece."""
@@ -154,11 +155,11 @@ class ByteBPE:
         # One list for all pieces, with an end mark (-1) after each of them.
         codes = np.frombuffer(b"\0".join(pieces) + b"\0", np.uint8)
         lengths = np.fromiter(map(len, pieces), np.int64, len(pieces))
-        owner = np.repeat(np.arange(len(pieces)), lengths + 1)
-        token = np.array([self.ranks.get(bytes([b]), -1) for b in range(256)])[codes]
+        owner = np.repeat(np.arange(len(pieces), dtype=np.int32), lengths + 1)
+        token = np.array([self.ranks.get(bytes([b]), -1) for b in range(256)], np.int32)[codes]
         token[np.cumsum(lengths + 1) - 1] = -1
-        after, before = np.arange(1, len(token) + 1), np.arange(-1, len(token) - 1)
-        pair = np.append(self._pair_ranks(token[:-1], token[1:]), -1)
+        after, before = np.arange(1, len(token) + 1, dtype=np.int32), np.arange(-1, len(token) - 1, dtype=np.int32)
+        pair = np.append(self._pair_ranks(token[:-1], token[1:]), np.int32(-1))
 
         buckets: dict[int, list[np.ndarray]] = {}
         words, filled = self._words, 0
@@ -174,7 +175,7 @@ class ByteBPE:
                 buckets.setdefault(rank, []).append(places[begin:end])
                 yield rank
 
-        ranks = add(np.arange(len(pair)), pair)
+        ranks = add(np.arange(len(pair), dtype=np.int32), pair)
         while True:
             for rank in ranks:
                 words[rank >> WORD_BITS] |= 1 << (rank & WORD_MASK)
@@ -203,7 +204,7 @@ class ByteBPE:
             changed = np.concatenate([left, previous])
             pair[right] = -1
             pair[changed] = found = self._pair_ranks(token[changed], token[np.concatenate([end, left])])
-            ranks = add(np.concatenate([changed, waiting]), np.append(found, np.full(len(waiting), rank)))
+            ranks = add(np.concatenate([changed, waiting]), np.append(found, np.full(len(waiting), rank, np.int32)))
         left_over = token >= 0
         ids = token[left_over].astype("<u4").tobytes()
         ends = 4 * np.cumsum(np.bincount(owner[left_over], minlength=len(pieces)))
@@ -212,11 +213,14 @@ class ByteBPE:
     def _encode_new(self) -> None:
         """Merge the pieces that have a number but no ids yet."""
         new = [piece.encode() for piece in self._numbers.new]
-        self._numbers.new = []
+        self._numbers.new, self._numbers.new_chars = [], 0
         known = self.ranks.get
         ids = {i: struct.pack("<I", rank) for i, rank in enumerate(map(known, new)) if rank is not None}
         short = [i for i, piece in enumerate(new) if i not in ids and len(piece) <= SHORT_PIECE]
-        ids |= zip(short, self.merge_short([new[i] for i in short]), strict=True)
+        groups = np.cumsum([len(new[i]) for i in short]) // MERGED_AT_ONCE
+        for group in np.split(np.array(short, np.int64), np.flatnonzero(np.diff(groups)) + 1):
+            own = group.tolist()
+            ids |= zip(own, self.merge_short([new[i] for i in own]), strict=True)
         for i, piece in enumerate(new):
             if i not in ids:
                 own = self.merge(piece)
@@ -228,7 +232,7 @@ class ByteBPE:
         waiting = []
         for text in texts:
             waiting.append(np.fromiter(map(self._numbers.__getitem__, self._split(text)), np.int32))
-            if len(self._numbers.new) > MERGED_AT_ONCE or self._numbers.chars > REMEMBERED_CHARS:
+            if self._numbers.new_chars > MERGED_AT_ONCE or self._numbers.chars > REMEMBERED_CHARS:
                 yield from self._joined(waiting)
                 waiting = []
         yield from self._joined(waiting)
@@ -254,12 +258,13 @@ class _Numbers(dict):
 
     def __init__(self):
         self.new: list[str] = []
-        self.chars = 0
+        self.chars = self.new_chars = 0
 
     def __missing__(self, piece: str) -> int:
         self[piece] = number = len(self)
         self.new.append(piece)
         self.chars += len(piece)
+        self.new_chars += len(piece)
         return number
 
 

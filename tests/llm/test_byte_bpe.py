@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+import random
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -37,6 +39,18 @@ def test_a_very_long_piece(coders):
     assert np.frombuffer(own.encode(text), "<u4").tolist() == library.encode_ordinary(text)
 
 
+def test_many_new_pieces_take_little_memory(coders):
+    own, letters = ByteBPE(coders[0].ranks), random.Random(1)
+    texts = [" ".join("".join(letters.choices("abcdefghijklmnopqrstuvwxyz", k=9)) for _ in range(100)) for _ in range(2000)]
+    tracemalloc.start()
+    try:
+        for text, ids in zip(texts, own.encode_all(texts), strict=True):
+            assert own.decode(ids) == text.encode()
+        assert tracemalloc.get_traced_memory()[1] < 130_000_000
+    finally:
+        tracemalloc.stop()
+
+
 def test_tables_round_trip(documents, prose):
     texts = {1: None, 2: "", 3: "<|endoftext|> naïve 日本", 4: prose(1, 500)}
     encoded = encode_documents(documents(list(texts.items())), RANKS_PATH)
