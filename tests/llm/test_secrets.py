@@ -46,6 +46,24 @@ def test_the_network_tells_held_out_findings_apart(documents, prose):
     assert (scores[100:] >= network.threshold).mean() <= 0.03
 
 
+def test_the_network_learns_from_every_finding(spark):
+    # Keys and numbers made up for the test. The keys of capital letters come last.
+    def told(before, value):
+        return window(f"{before}{value} and more", len(before))
+
+    def capitals(seed):
+        return "".join(random.Random(seed).choices("ABCDEFGHIJKLMNOPQRSTUVWXYZ234567", k=40))
+
+    rows = [(told("the key is ", hexadecimal(i, 40)), 1) for i in range(2000)]
+    rows += [(told("the key is ", capitals(i)), 1) for i in range(900)]
+    rows += [(told("the number is ", 10**15 + i * 7919), 0) for i in range(2500)]
+    network = train(spark.createDataFrame(rows, "window string, label int").coalesce(1))
+    keys = network.score([told("the key is ", capitals(i)) for i in range(10_000, 10_200)])
+    numbers = network.score([told("the number is ", 2 * 10**15 + i * 7919) for i in range(200)])
+    assert (keys >= network.threshold).mean() >= 0.95
+    assert (numbers >= network.threshold).mean() <= 0.05
+
+
 def test_the_network_reads_long_candidates_to_their_end(documents, prose):
     # Paths and keys made up for the test. Keys of 23 digits are too short for the patterns.
     folders = "/".join(["srv", "data", "archive", "reports", "quarterly", "summaries"] * 5)
