@@ -38,7 +38,7 @@ from pyspark.sql import functions as F
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: A worker forgets its pieces once they have this many characters.
 REMEMBERED_CHARS = 4_000_000
-#: Bytes, about, of the new pieces that are merged together. The shared queue takes some 60 bytes of memory for each.
+#: Bytes, about, of the new pieces that are merged together. The shared queue takes some 50 bytes of memory for each.
 MERGED_AT_ONCE = 1_000_000
 #: Bytes of a piece that shares a queue with others.
 SHORT_PIECE = 64
