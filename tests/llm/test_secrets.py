@@ -4,8 +4,18 @@ from __future__ import annotations
 
 import random
 import re
-
-from shopsight.llm.secrets import labelled_findings, pattern_spans, redact, secret_spans, train, window, window_starts
+from collections import Counter
+
+from shopsight.llm.secrets import (
+    ROUNDS,
+    labelled_findings,
+    pattern_spans,
+    redact,
+    secret_spans,
+    train,
+    window,
+    window_starts,
+)
 
 PATTERNS = [
     (re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A), 2, 6),
@@ -64,6 +74,28 @@ def test_the_network_learns_from_every_finding(spark):
     assert (numbers >= network.threshold).mean() <= 0.05
 
 
+def test_training_tasks_go_by_the_findings_not_by_shuffle_partitions(spark):
+    # Keys and numbers made up for the test.
+    rows = [(window(f"the key is {hexadecimal(i, 40)}", 11), 1) for i in range(1200)]
+    rows += [(window(f"the number is {10**15 + i * 7919}", 14), 0) for i in range(1200)]
+    settings = {"spark.sql.shuffle.partitions": "40", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {key: spark.conf.get(key) for key in settings}
+    context, group = spark.sparkContext, "training of the secret network"
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        context.setJobGroup(group, group)
+        assert train(spark.createDataFrame(rows, "window string, label int")) is not None
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+        for key, value in before.items():
+            spark.conf.set(key, value)
+    told = context.statusTracker()
+    stages = [told.getStageInfo(stage) for job in told.getJobIdsForGroup(group) for stage in told.getJobInfo(job).stageIds]
+    [(tasks, times)] = Counter(stage.numTasks for stage in stages if stage).most_common(1)
+    assert tasks == 3 and times >= ROUNDS
+
+
 def test_the_network_reads_long_candidates_to_their_end(documents, prose):
     # Paths and keys made up for the test. Keys of 23 digits are too short for the patterns.
     folders = "/".join(["srv", "data", "archive", "reports", "quarterly", "summaries"] * 5)
